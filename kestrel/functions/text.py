@@ -33,11 +33,6 @@ def trim_ctl(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), rf"\A{_CTL}+|{_CTL}+\z", "")
 
 
-def trim_ctl_sql(x: str) -> str:
-    """SQL form of :func:`trim_ctl` for use inside higher-order lambdas."""
-    return f"regexp_replace({x}, '\\\\A[\\\\x00-\\\\x20]+|[\\\\x00-\\\\x20]+\\\\z', '')"
-
-
 def is_numeric_text(c: Column | str) -> Column:
     """True when the trimmed text parses as a double (NaN and Infinity included)."""
     return trim_ctl(c).rlike(NUMERIC_TEXT_PATTERN)
