@@ -37,7 +37,8 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time
               version_key: str, version_time: str, version_tiebreak: Sequence[str],
               values: Sequence[str], fact_tiebreak: Sequence[str] = (),
               drop_fact_copies: bool = False,
-              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+              fact_source: DataFrame | None = None) -> DataFrame:
     """Left as-of join of ``facts`` with ``versions``.
 
     A fact takes the version with the same key and the greatest ``(version_time,
@@ -48,6 +49,11 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time
 
     ``drop_fact_copies`` drops facts equal in ``fact_tiebreak`` (rows landed twice),
     which sort next to each other here, so no separate shuffle is needed for it.
+
+    ``fact_source`` may name a cheaper DataFrame holding the same ``(fact_key,
+    fact_time)`` pairs as ``facts`` -- typically the raw input of an earlier join in a
+    chain -- so the set of (key, bucket) pairs is read from it instead of recomputing
+    ``facts``.
     """
     fact_cols = list(facts.columns)
     vt = [f"__aj_vt{i}" for i in range(len(version_tiebreak))]
@@ -75,7 +81,10 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time
                 .agg(F.max_by(_V, F.struct(_T, *vt)).alias(_LAST))
                 .withColumn(_ISF, F.lit(0)))
     vstruct = v.schema[_V].dataType
-    f_buckets = (f.where(F.col(_K).isNotNull()).select(_K, _B).distinct()
+    src = fact_source if fact_source is not None else facts
+    f_buckets = (src.select(F.col(fact_key).alias(_K),
+                            time_bucket(F.col(fact_time), bucket_seconds).alias(_B))
+                    .where(F.col(_K).isNotNull()).distinct()
                   .withColumn(_LAST, F.lit(None).cast(vstruct)).withColumn(_ISF, F.lit(1)))
     per_key = (Window.partitionBy(_K).orderBy(F.col(_B), F.col(_ISF).desc())
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -88,7 +88,7 @@ def enrich(events: DataFrame, *, drivers: DataFrame | None, riders: DataFrame |
                         version_key=key, version_time="version_ts",
                         version_tiebreak=["log_offset", "log_partition"], values=values,
                         fact_tiebreak=["log_partition", "log_offset"],
-                        drop_fact_copies=drop_copies and not dropped)
+                        drop_fact_copies=drop_copies and not dropped, fact_source=events)
         dropped = dropped or drop_copies
     if drop_copies and not dropped:
         out = out.dropDuplicates(["log_partition", "log_offset"])
