@@ -26,3 +26,45 @@ def test_flush_stream_survives_restart(spark, tmp_path):
     batch = lines.flush_segments(_words(spark, rows))
     assert got == [(2, 2), (6, 3), (7, 0), (10, 2)]
     assert batch.where("is_marker").count() == 4
+
+
+def _land(spark, df_rows, schema, folder):
+    spark.createDataFrame(df_rows, schema).coalesce(1).write.parquet(folder)
+
+
+def test_enrichment_stream_releases_when_an_input_is_idle(spark, tmp_path):
+    from kestrel.streaming.enrichment import (DRIVER_SCHEMA, RIDE_SCHEMA, RIDER_SCHEMA, EnrichmentJob,
+                                              last_batch_id, start_enrichment_stream)
+
+    t0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+
+    def ts(s):
+        return t0 + dt.timedelta(seconds=s)
+
+    def ride(i, s):
+        return (f"r{i}", "u1", "d1", "L1", 10.0, "Booked", None, None, None, None, ts(s), 0, i, ts(s + 1))
+
+    locations = spark.createDataFrame([("L1", "Town", "Land")], "location_id string, city string, country string")
+    results = {}
+    for idle in (dt.timedelta(seconds=1), None):
+        root = tmp_path / ("idle" if idle else "strict")
+        # Made-up logs: drivers land once at the start, then fall silent.
+        _land(spark, [ride(0, 10)], RIDE_SCHEMA, str(root / "rides" / "f0"))
+        _land(spark, [ride(1, 100), ride(2, 200)], RIDE_SCHEMA, str(root / "rides" / "f1"))
+        _land(spark, [ride(3, 300)], RIDE_SCHEMA, str(root / "rides" / "f2"))
+        _land(spark, [("u1", ("Ann", "member", ts(0)), 0, 0, ts(1))], RIDER_SCHEMA, str(root / "riders" / "f0"))
+        _land(spark, [("u1", ("Ann", "member", ts(250)), 0, 1, ts(251))], RIDER_SCHEMA, str(root / "riders" / "f1"))
+        _land(spark, [("u1", ("Ann", "member", ts(400)), 0, 2, ts(401))], RIDER_SCHEMA, str(root / "riders" / "f2"))
+        _land(spark, [("d1", ("Bo", "SUV", ts(5)), 0, 0, ts(6))], DRIVER_SCHEMA, str(root / "drivers" / "f0"))
+        job = EnrichmentJob(spark, str(root / "state"), locations, idle_timeout=idle)
+        q = start_enrichment_stream(job, str(root / "rides" / "*"), str(root / "riders" / "*"),
+                                    str(root / "drivers" / "*"), str(root / "ckpt"))
+        q.awaitTermination()
+        job.finish(last_batch_id(q))
+        results[idle is not None] = {r.ride_id: (r.released_batch, r.driver_name, r.city)
+                                     for r in job.output().collect()}
+    # With the idle timeout, rides flow while drivers are silent; without it they wait
+    # for the end of the input.  Either way every ride comes out once, enriched.
+    assert results[True] == {"r0": (1, "Bo", "Town"), "r1": (1, "Bo", "Town"),
+                             "r2": (1, "Bo", "Town"), "r3": (2, "Bo", "Town")}
+    assert {k: v[0] for k, v in results[False].items()} == {"r0": 3, "r1": 3, "r2": 3, "r3": 3}
