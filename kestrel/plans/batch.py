@@ -53,7 +53,9 @@ def bulk_load_users(spark: SparkSession, users: DataFrame, staging_path: str, ta
     """Stage users as headerless CSV, then append the staged rows into ``table``, whose
     columns are all required.  A null in a staged row fails the load."""
     cols = ["first_name", "last_name", "country", "username", "password", "email"]
-    users.select(*cols).write.mode("errorifexists").option("header", False).csv(staging_path)
+    (users.select(*cols).write.mode("errorifexists").option("header", False)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .csv(staging_path))
     schema = ", ".join(f"{c} string" for c in cols)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(f'{c} string NOT NULL' for c in cols)}) USING parquet")
     staged = spark.read.schema(schema).option("header", False).csv(staging_path)
@@ -97,8 +99,14 @@ def quote_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_quotes_csv(quotes: DataFrame, path: str) -> None:
-    """CSV with one header line; earlier output in the folder is replaced."""
-    quotes.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """CSV where every part file starts with one header line; earlier output in the
+    folder is replaced.  Parts are written in parallel, never through one task."""
+    (quotes.write.mode("overwrite").option("header", True)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def read_quotes_csv(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("symbol string, price double, prev_close double").option("header", True).csv(path)
 
 
 RATING_COLUMNS = ["strong_buy", "buy", "sell", "strong_sell"]

@@ -82,9 +82,12 @@ def ingest_producer_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def publish_records(records: DataFrame, path: str, quarantine_path: str) -> None:
     """Write ok records per topic in line order and rejected lines to a quarantine
-    folder.  Each topic is a partition; inside it rows are sorted by file and line."""
+    folder.  Each topic is a folder; rows are range-partitioned on (topic, file, line)
+    and sorted inside each file, so a busy topic is written by many tasks while the
+    files still hold consecutive runs of lines."""
     ok = records.where(F.col("status") == "ok")
-    (ok.repartition("topic").sortWithinPartitions("topic", "file_name", "line_no")
+    (ok.repartitionByRange("topic", "file_name", "line_no")
+       .sortWithinPartitions("topic", "file_name", "line_no")
        .write.mode("overwrite").partitionBy("topic").parquet(path))
     records.where(F.col("status") == "rejected").write.mode("overwrite").parquet(quarantine_path)
 
