@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.geo import geo_point, within_radius
 from kestrel.operators.asof import asof_join
-from kestrel.operators.joins import lookup_join
+from kestrel.operators.joins import broadcast_if_bounded, lookup_join
 from kestrel.operators.latest import latest_by_key
 from kestrel.sources.tables import read_table
 
@@ -143,17 +143,42 @@ def latest_ride_events(events: DataFrame) -> DataFrame:
                           F.col("log_partition")])
 
 
+ORDER_COLUMNS = ["ride_id", "request_time", "ingested_at", "log_offset", "log_partition"]
+
+
 def serving_rows(spark: SparkSession, base: str, *, drivers: bool = True, riders: bool = True,
-                 locations: bool = True) -> DataFrame:
-    """Serving rows (latest enriched row per ride) with only the enrichments asked for."""
-    latest = latest_ride_events(read_table(spark, base, "ride_events").select(*RIDE_COLUMNS))
+                 locations: bool = True, columns: list[str] | None = None,
+                 candidates: Column | None = None) -> DataFrame:
+    """Serving rows (latest enriched row per ride) with only the enrichments asked for.
+
+    ``columns`` limits the event columns carried (the latest-row aggregate takes its
+    row as a struct, which the optimizer cannot prune by itself).  ``candidates`` is a
+    predicate on events that every qualifying ride must satisfy on at least one event
+    -- for instance "updated within the period", since a ride's latest update is in the
+    period exactly when one of its events is.  Only rides with such an event are then
+    reduced: their ids are matched with a semi join, broadcast when the id set is
+    small, so the bulk of the log is filtered where it is read instead of shuffled.
+    """
+    events = read_table(spark, base, "ride_events")
+    keep = RIDE_COLUMNS if columns is None else [c for c in RIDE_COLUMNS if c in set(columns) | set(ORDER_COLUMNS)
+                                                 | ({"driver_id"} if drivers else set())
+                                                 | ({"rider_id"} if riders else set())
+                                                 | ({"location_id"} if locations else set())]
+    events = events.select(*keep)
+    if candidates is not None:
+        ids = events.where(candidates).select("ride_id").distinct()
+        events = events.join(broadcast_if_bounded(ids), "ride_id", "left_semi")
+    latest = latest_ride_events(events)
     out = enrich(latest,
                  drivers=driver_versions(read_table(spark, base, "driver_updates")) if drivers else None,
                  riders=rider_versions(read_table(spark, base, "rider_updates")) if riders else None,
                  locations=read_table(spark, base, "locations") if locations else None,
                  drop_copies=False)
-    return out.withColumn("location_start", geo_point("start_lng", "start_lat")) \
-              .withColumn("location_dest", geo_point("dest_lng", "dest_lat"))
+    if {"start_lng", "start_lat"} <= set(out.columns):
+        out = out.withColumn("location_start", geo_point("start_lng", "start_lat"))
+    if {"dest_lng", "dest_lat"} <= set(out.columns):
+        out = out.withColumn("location_dest", geo_point("dest_lng", "dest_lat"))
+    return out
 
 
 def serve_rides_latest(spark: SparkSession, base: str) -> DataFrame:
@@ -294,46 +319,64 @@ def dashboard_all_time_of(serving: DataFrame) -> DataFrame:
 
 # --- registered forms over the landed tables -----------------------------------
 
-def _serving_for_kpis(spark, base, **dims) -> DataFrame:
-    return serving_rows(spark, base, drivers=dims.get("drivers", False),
-                        riders=dims.get("riders", False), locations=dims.get("locations", False))
+KPI_COLUMNS = ["ride_status", "amount", "request_time"]
+
+
+def _recent_serving(spark, base, as_of: Column, lookback=DEFAULT_LOOKBACK, extra=(), **dims) -> DataFrame:
+    """Serving rows of rides updated within the period, with the KPI columns."""
+    recent = F.col("request_time") > as_of - F.lit(lookback)
+    return serving_rows(spark, base, drivers=dims.get("drivers", False), riders=dims.get("riders", False),
+                        locations=dims.get("locations", False), columns=KPI_COLUMNS + list(extra),
+                        candidates=recent)
+
+
+def _all_serving(spark, base, extra=(), candidates: Column | None = None, **dims) -> DataFrame:
+    return serving_rows(spark, base, drivers=dims.get("drivers", False), riders=dims.get("riders", False),
+                        locations=dims.get("locations", False), columns=KPI_COLUMNS + list(extra),
+                        candidates=candidates)
 
 
 def completed_rides(spark: SparkSession, base: str) -> DataFrame:
     """Completed rides whose latest update is within the last hour of the log."""
-    return completed_rides_of(_serving_for_kpis(spark, base), latest_request_time(spark, base))
+    as_of = latest_request_time(spark, base)
+    return completed_rides_of(_recent_serving(spark, base, as_of), as_of)
 
 
 def rides_by_status(spark: SparkSession, base: str) -> DataFrame:
     """Recently updated rides by current status."""
-    return rides_by_of(_serving_for_kpis(spark, base), "ride_status", latest_request_time(spark, base))
+    as_of = latest_request_time(spark, base)
+    return rides_by_of(_recent_serving(spark, base, as_of), "ride_status", as_of)
 
 
 def total_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Fare total of recently updated live rides."""
-    return total_revenue_of(_serving_for_kpis(spark, base), latest_request_time(spark, base))
+    as_of = latest_request_time(spark, base)
+    return total_revenue_of(_recent_serving(spark, base, as_of), as_of)
 
 
 def cancelled_rides(spark: SparkSession, base: str) -> DataFrame:
     """Recently updated rides whose current status is 'Cancelled'."""
-    return cancelled_rides_of(_serving_for_kpis(spark, base), latest_request_time(spark, base))
+    as_of = latest_request_time(spark, base)
+    return cancelled_rides_of(_recent_serving(spark, base, as_of), as_of)
 
 
 def rides_by_membership(spark: SparkSession, base: str) -> DataFrame:
     """Recent live rides by the rider's membership status."""
-    return rides_by_of(_serving_for_kpis(spark, base, riders=True), "membership_status",
-                       latest_request_time(spark, base), live_only=True)
+    as_of = latest_request_time(spark, base)
+    return rides_by_of(_recent_serving(spark, base, as_of, riders=True), "membership_status", as_of,
+                       live_only=True)
 
 
 def city_rides_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Rides and revenue per city over the last hour of the log, cancelled rides out."""
-    return city_rides_revenue_of(_serving_for_kpis(spark, base, locations=True),
-                                 latest_request_time(spark, base))
+    as_of = latest_request_time(spark, base)
+    return city_rides_revenue_of(_recent_serving(spark, base, as_of, locations=True), as_of)
 
 
 def average_fare(spark: SparkSession, base: str) -> DataFrame:
     """Average fare per recent live ride."""
-    return average_fare_of(_serving_for_kpis(spark, base), latest_request_time(spark, base))
+    as_of = latest_request_time(spark, base)
+    return average_fare_of(_recent_serving(spark, base, as_of), as_of)
 
 
 # Centre and radius of the registered radius query: the busiest location's area.
@@ -342,8 +385,10 @@ NEAR_POINT_LNG, NEAR_POINT_LAT, NEAR_POINT_RADIUS_M = 2.1638, 41.2240, 1000.0
 
 def revenue_near_point(spark: SparkSession, base: str) -> DataFrame:
     """Revenue and rides of live rides ending within a radius of a point, all time."""
-    return revenue_near_point_of(_serving_for_kpis(spark, base), NEAR_POINT_LNG, NEAR_POINT_LAT,
-                                 NEAR_POINT_RADIUS_M)
+    near = within_radius(F.col("dest_lng"), F.col("dest_lat"), NEAR_POINT_LNG, NEAR_POINT_LAT,
+                         NEAR_POINT_RADIUS_M)
+    serving = _all_serving(spark, base, extra=["dest_lng", "dest_lat"], candidates=near)
+    return revenue_near_point_of(serving, NEAR_POINT_LNG, NEAR_POINT_LAT, NEAR_POINT_RADIUS_M)
 
 
 # Driver of the registered per-driver query: the busiest driver id in the tables.
@@ -352,13 +397,15 @@ DRIVER_OF_INTEREST = "2000000001"
 
 def driver_totals(spark: SparkSession, base: str) -> DataFrame:
     """Completed rides and revenue of one driver over all time."""
-    return driver_totals_of(_serving_for_kpis(spark, base), DRIVER_OF_INTEREST, None, None)
+    serving = _all_serving(spark, base, extra=["driver_id"],
+                           candidates=F.col("driver_id") == F.lit(DRIVER_OF_INTEREST))
+    return driver_totals_of(serving, DRIVER_OF_INTEREST, None, None)
 
 
 def rides_by_vehicle(spark: SparkSession, base: str) -> DataFrame:
     """Recently updated rides by vehicle type, cancelled ones included."""
-    return rides_by_of(_serving_for_kpis(spark, base, drivers=True), "vehicle_type",
-                       latest_request_time(spark, base))
+    as_of = latest_request_time(spark, base)
+    return rides_by_of(_recent_serving(spark, base, as_of, drivers=True), "vehicle_type", as_of)
 
 
 def dashboard_all_time(spark: SparkSession, base: str) -> DataFrame:
@@ -373,9 +420,9 @@ def fill_serving_defaults(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_city_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Live rides and revenue per city per hour of latest update."""
-    return hourly_city_kpis_of(_serving_for_kpis(spark, base, locations=True))
+    return hourly_city_kpis_of(_all_serving(spark, base, locations=True))
 
 
 def top_drivers_by_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Daily top-10 drivers by completed-ride revenue."""
-    return top_drivers_by_revenue_of(_serving_for_kpis(spark, base))
+    return top_drivers_by_revenue_of(_all_serving(spark, base, extra=["driver_id"]))
