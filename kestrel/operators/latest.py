@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the row whose ``order`` tuple is greatest, taken whole.
+    """One row per key: the row whose ``order`` tuple is greatest, taken whole; a null
+    order value loses to any other.
 
-    Written as a ``max_by`` aggregate, so each task combines its rows before the
-    shuffle: a hot key costs one row per task, not a task of its own.  Order columns
-    compare as a struct, where null sorts lowest, so a null loses to any value.
+    Written as ``row_number() = 1`` over the key, which Spark plans with a partial
+    group limit before the shuffle: each task keeps one row per key, so a hot key
+    costs one row per task, not a task of its own.  Columns unused downstream are
+    pruned through it.
     """
-    others = [c for c in df.columns if c not in keys]
-    rank = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
-    return (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*others), rank).alias("_row"))
-              .select(*keys, *[F.col("_row")[c].alias(c) for c in others]))
+    w = Window.partitionBy(*keys).orderBy(*[o.desc_nulls_last() for o in order])
+    return df.withColumn("_latest_rn", F.row_number().over(w)).where(F.col("_latest_rn") == 1) \
+             .drop("_latest_rn")
 
 
 def dedupe_log(df: DataFrame, id_cols: Sequence[str] = ("log_partition", "log_offset")) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.latest import latest_by_key, upsert_merge
 from kestrel.operators.ordered import running_aggregates, time_bucket
 from kestrel.sources.producer import is_json_object, json_type
+from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
 DAY_SECONDS = 86400
@@ -266,16 +267,19 @@ def _sql_literal(v) -> str:
     return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def load_location_table(spark: SparkSession, rows: DataFrame, table: str = LOCATION_TABLE) -> DataFrame:
+def load_location_table(spark: SparkSession, rows: DataFrame, table: str = LOCATION_TABLE,
+                        location: str | None = None) -> DataFrame:
     """Drop and create the lookup table, insert the rows as literal values, read it back.
 
     The lookup table is small and fixed; the literal statement is only built behind a
-    row bound."""
+    row bound.  With ``location`` the table is created there (an external table in a
+    folder of this run) instead of in the warehouse."""
     small = rows.select("location_id", "city", "country").limit(MAX_LITERAL_ROWS + 1).collect()
     if len(small) > MAX_LITERAL_ROWS:
         raise ValueError("too many rows for a literal load; write the DataFrame instead")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} (location_id string, city string, country string) USING parquet")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE {table} (location_id string, city string, country string) USING parquet{where}")
     if small:
         values = ", ".join("(" + ", ".join(_sql_literal(x) for x in r) + ")" for r in small)
         spark.sql(f"INSERT INTO {table} VALUES {values}")
@@ -284,4 +288,5 @@ def load_location_table(spark: SparkSession, rows: DataFrame, table: str = LOCAT
 
 def location_table_load(spark: SparkSession, base: str) -> DataFrame:
     """The location lookup table created and loaded from literal values."""
-    return load_location_table(spark, read_table(spark, base, "locations"))
+    return load_location_table(spark, read_table(spark, base, "locations"),
+                               location=scratch_path(spark, "location-table"))

@@ -53,11 +53,13 @@ _counter = _count()
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "kestrel",
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, warehouse_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs expect (UTC, AQE, no UI)."""
     builder = SparkSession.builder
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     spark = (
         builder.master(f"local[{cores}]")
         .appName(app)
