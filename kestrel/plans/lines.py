@@ -16,6 +16,7 @@ from kestrel.functions.text import (WORD_PATTERN, decimal_or_null, field, intege
                                     is_decimal, is_numeric_text, split_dropping_trailing_empty,
                                     trim_ctl)
 from kestrel.operators.ordered import running_aggregates, time_bucket
+from kestrel.operators.sessions import gap_sessions
 from kestrel.sources.producer import is_json_object, json_type
 from kestrel.sources.tables import stream_source
 
@@ -348,12 +349,13 @@ def sliding_country_count(spark: SparkSession, base: str, size: str = "30 second
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "country", "count")
 
 
-def session_country_count(spark: SparkSession, base: str, gap: str = "10 seconds") -> DataFrame:
-    """Signups per country in processing-time sessions closed by a gap."""
+def session_country_count(spark: SparkSession, base: str, gap_seconds: float = 10.0) -> DataFrame:
+    """Signups per country in processing-time sessions closed by a gap; rows exactly one
+    gap apart stay in one session, which ends one gap after its last row."""
     s = signup_countries(stream_source(spark, base, "signups"))
-    return s.groupBy("country", F.session_window("arrival_time", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("count")).select(
-        "country", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "count")
+    sessions = gap_sessions(s, key="country", time="arrival_time", gap_seconds=gap_seconds)
+    end = F.col("session_last") + F.make_dt_interval(secs=F.lit(gap_seconds))
+    return sessions.select("country", "session_start", end.alias("session_end"), F.col("count").cast("bigint"))
 
 
 def tumbling_word_count(spark: SparkSession, base: str, size: str = "10 seconds") -> DataFrame:

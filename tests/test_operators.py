@@ -103,3 +103,31 @@ def test_radius_filter_across_antimeridian_and_pole(spark):
     assert near_dateline == 2 and near_pole == 2
     d = df.select(great_circle_m(F.lit(0.0), F.lit(0.0), F.lit(1.0), F.lit(0.0)).alias("d")).first().d
     assert math.isclose(d, 2 * math.pi * 6371008.8 / 360, rel_tol=1e-9)
+
+
+times_st = st.lists(st.tuples(st.sampled_from(["u", "v", None]), st.integers(0, 60)), min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(rows=times_st)
+def test_gap_sessions_match_brute_force(spark, rows):
+    from kestrel.operators.sessions import gap_sessions
+
+    df = spark.createDataFrame([(k, T0 + dt.timedelta(seconds=t)) for k, t in rows], "k string, ts timestamp")
+    out = gap_sessions(df, key="k", time="ts", gap_seconds=3, bucket_seconds=5)
+    got = sorted(((r.k or ""), (r.session_start - T0).seconds, (r.session_last - T0).seconds, r["count"])
+                 for r in out.collect())
+    want = []
+    for k in {k for k, _ in rows}:
+        ts = sorted(t for kk, t in rows if kk == k)
+        start = last = ts[0]
+        n = 1
+        for t in ts[1:]:
+            if t - last <= 3:
+                last, n = t, n + 1
+            else:
+                want.append((k or "", start, last, n))
+                start = last = t
+                n = 1
+        want.append((k or "", start, last, n))
+    assert got == sorted(want)
