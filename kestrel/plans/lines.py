@@ -325,6 +325,11 @@ def signup_rejects(parsed: DataFrame, fail_fast: bool = False) -> DataFrame:
     return rejects
 
 
+def signup_rejects_table(spark: SparkSession, base: str) -> DataFrame:
+    """The rejects table of the signup parser: malformed lines with their text."""
+    return signup_rejects(parse_signup_lines(stream_source(spark, base, "signups")))
+
+
 def signup_countries(lines: DataFrame) -> DataFrame:
     """Signup lines with a comma: course and country, the first two comma fields, trimmed."""
     f = F.split(F.col("line"), ",")

@@ -225,3 +225,13 @@ SELECT {_win('arrival_time', 10)} AS window_start,
             ELSE CAST(json_extract(line, '$.user.location') AS VARCHAR) END AS location,
        count(*) AS count
 FROM p GROUP BY ALL"""
+
+SIGNUP_REJECTS_SQL = f"""
+WITH s AS (SELECT line_id, line, {_jsplit('line', ',')} AS f FROM {_src('signups')})
+SELECT line_id, line FROM s WHERE NOT (len(f) = 3 AND {_int(_trim('f[3]'))})"""
+
+DROPPED_LATE_SIGNUPS_SQL = f"""
+WITH w AS (SELECT *, max(et) OVER (ORDER BY arrival_time, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm,
+                  {_win('et', 10)} AS ws
+           FROM {_EVENT_TIMES})
+SELECT count(*) FILTER (WHERE coalesce(wm >= ws + INTERVAL 10 SECOND, false)) AS dropped_rows FROM w"""

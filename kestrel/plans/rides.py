@@ -426,3 +426,15 @@ def hourly_city_kpis(spark: SparkSession, base: str) -> DataFrame:
 def top_drivers_by_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Daily top-10 drivers by completed-ride revenue."""
     return top_drivers_by_revenue_of(_all_serving(spark, base, extra=["driver_id"]))
+
+
+def driver_daily_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day and driver: events in the raw log (copies counted once), distinct
+    rides, and distinct rides with a 'Completed' event.  Reads only four columns."""
+    events = (read_table(spark, base, "ride_events")
+              .select("log_partition", "log_offset", "driver_id", "ride_id", "ride_status", "request_time")
+              .where(F.col("driver_id").isNotNull())
+              .dropDuplicates(["log_partition", "log_offset"]))
+    return events.groupBy(F.to_date("request_time").alias("day"), "driver_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("ride_id").alias("rides"),
+        F.count_distinct(F.when(F.col("ride_status") == "Completed", F.col("ride_id"))).alias("completed_rides"))

@@ -133,3 +133,11 @@ daily AS (
 SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY revenue DESC NULLS LAST, driver_id) AS INTEGER) AS rank,
        driver_id, completed_rides, revenue
 FROM daily QUALIFY rank <= 10"""
+
+DRIVER_DAILY_ACTIVITY_SQL = """
+WITH e AS (SELECT DISTINCT log_partition, log_offset, driver_id, ride_id, ride_status, request_time
+           FROM ride_events WHERE driver_id IS NOT NULL)
+SELECT CAST(timezone('UTC', request_time) AS DATE) AS day, driver_id, count(*) AS events,
+       count(DISTINCT ride_id) AS rides,
+       count(DISTINCT ride_id) FILTER (WHERE ride_status = 'Completed') AS completed_rides
+FROM e GROUP BY ALL"""

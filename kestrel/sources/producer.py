@@ -71,7 +71,7 @@ def producer_records(lines: DataFrame) -> DataFrame:
               .when(has_sep, F.substring(F.col("line"), pos + len(KEY_SEPARATOR), F.lit(1 << 30))))
     status = F.when(keyed & ~has_sep, F.lit("rejected")).otherwise(F.lit("ok"))
     return d.select("line_id", "topic", key.alias("msg_key"), value.alias("msg_value"),
-                    status.alias("status"), "file_name", "line_no")
+                    status.alias("status"), "file_name", "line_no", "line")
 
 
 def ingest_producer_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -80,6 +80,12 @@ def ingest_producer_lines(spark: SparkSession, base: str) -> DataFrame:
         "line_id", "topic", "msg_key", "msg_value", "status")
 
 
+def producer_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed-topic lines without the key separator, with their file and line number."""
+    recs = producer_records(read_table(spark, base, "producer_lines"))
+    return recs.where(F.col("status") == "rejected").select("line_id", "topic", "file_name", "line_no", "line")
+
+
 def publish_records(records: DataFrame, path: str, quarantine_path: str) -> None:
     """Write ok records per topic in line order and rejected lines to a quarantine
     folder.  Each topic is a folder; rows are range-partitioned on (topic, file, line)
@@ -89,7 +95,8 @@ def publish_records(records: DataFrame, path: str, quarantine_path: str) -> None
     (ok.repartitionByRange("topic", "file_name", "line_no")
        .sortWithinPartitions("topic", "file_name", "line_no")
        .write.mode("overwrite").partitionBy("topic").parquet(path))
-    records.where(F.col("status") == "rejected").write.mode("overwrite").parquet(quarantine_path)
+    (records.where(F.col("status") == "rejected").select("line_id", "topic", "file_name", "line_no", "line")
+            .write.mode("overwrite").parquet(quarantine_path))
 
 
 # --- ride messages ---------------------------------------------------------------

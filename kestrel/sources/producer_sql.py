@@ -1,9 +1,9 @@
 """DuckDB SQL stating what the producer-file jobs return, used to test them."""
 
 PRODUCER_RECORDS_CTE = r"""
-pl AS (SELECT line_id, topic, regexp_replace(line, '\r$', '') AS line FROM producer_lines),
+pl AS (SELECT line_id, topic, file_name, line_no, regexp_replace(line, '\r$', '') AS line FROM producer_lines),
 rec AS (
-  SELECT line_id, topic,
+  SELECT line_id, topic, file_name, line_no, line,
          CASE WHEN topic IN ('rides', 'riders', 'drivers') AND strpos(line, '@@@') > 0
               THEN substr(line, 1, strpos(line, '@@@') - 1) END AS msg_key,
          CASE WHEN topic NOT IN ('rides', 'riders', 'drivers') THEN line
@@ -13,7 +13,11 @@ rec AS (
   FROM pl
   WHERE NOT regexp_matches(line, '^[ \t]*$') AND NOT starts_with(line, '#'))"""
 
-INGEST_PRODUCER_LINES_SQL = "WITH" + PRODUCER_RECORDS_CTE + "\nSELECT * FROM rec"
+INGEST_PRODUCER_LINES_SQL = "WITH" + PRODUCER_RECORDS_CTE + """
+SELECT line_id, topic, msg_key, msg_value, status FROM rec"""
+
+PRODUCER_QUARANTINE_SQL = "WITH" + PRODUCER_RECORDS_CTE + """
+SELECT line_id, topic, file_name, line_no, line FROM rec WHERE status = 'rejected'"""
 
 DECODE_RIDE_MESSAGES_SQL = "WITH" + PRODUCER_RECORDS_CTE + r""",
 r AS (SELECT line_id, msg_value AS j FROM rec WHERE topic = 'rides' AND status = 'ok'),
@@ -51,3 +55,15 @@ SELECT line_id, topic, json_extract_string(k, kp) AS entity_id,
        timezone('UTC', ts) AS last_updated_at, is_delete
 FROM t
 WHERE is_delete OR (o IS NOT NULL AND (coalesce(tt, 'NULL') = 'NULL' OR (tt = 'VARCHAR' AND ts IS NOT NULL)))"""
+
+RIDE_MESSAGE_REJECTS_SQL = "WITH" + PRODUCER_RECORDS_CTE + r""",
+r AS (SELECT line_id, msg_value AS j FROM rec WHERE topic = 'rides' AND status = 'ok'),
+t AS (SELECT line_id, j,
+             CASE WHEN NOT json_valid(j) THEN 'not valid JSON'
+                  WHEN json_type(j) <> 'OBJECT' THEN 'not a JSON object'
+                  WHEN NOT list_bool_and([coalesce(json_type(j, '$.' || f), 'NULL')
+                           IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT', 'INTEGER')
+                           FOR f IN ['amount', 'start_lat', 'start_lng', 'dest_lat', 'dest_lng']])
+                  THEN 'non-numeric value in a number field' END AS reject_reason
+      FROM r)
+SELECT line_id, j AS msg_value, reject_reason FROM t WHERE reject_reason IS NOT NULL"""

@@ -9,6 +9,8 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 CASES = [
+    (lines.dropped_late_signups, lines_sql.DROPPED_LATE_SIGNUPS_SQL),
+    (lines.signup_rejects_table, lines_sql.SIGNUP_REJECTS_SQL),
     (lines.specialties_export, lines_sql.SPECIALTIES_EXPORT_SQL),
     (lines.non_numeric_lines, lines_sql.NON_NUMERIC_LINES_SQL),
     (lines.normalize_text_lines, lines_sql.NORMALIZE_TEXT_LINES_SQL),

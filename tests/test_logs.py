@@ -11,6 +11,8 @@ from tests.compare import assert_same, duck, duck_rows, spark_rows
 from tests.conftest import data_dir
 
 CASES = [
+    (producer.producer_quarantine, producer_sql.PRODUCER_QUARANTINE_SQL),
+    (producer.ride_message_rejects, producer_sql.RIDE_MESSAGE_REJECTS_SQL),
     (producer.ingest_producer_lines, producer_sql.INGEST_PRODUCER_LINES_SQL),
     (producer.decode_ride_messages, producer_sql.DECODE_RIDE_MESSAGES_SQL),
     (producer.decode_dimension_changelog, producer_sql.DECODE_DIMENSION_CHANGELOG_SQL),

@@ -9,6 +9,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 CASES = [
+    (rides.driver_daily_activity, rides_sql.DRIVER_DAILY_ACTIVITY_SQL),
     (rides.enrich_rides, rides_sql.ENRICH_RIDES_SQL),
     (rides.enrich_rides_matched, rides_sql.ENRICH_RIDES_MATCHED_SQL),
     (rides.serve_rides_latest, rides_sql.SERVE_RIDES_LATEST_SQL),
