@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.latest import latest_by_key, upsert_merge
 from kestrel.operators.ordered import running_aggregates, time_bucket
-from kestrel.sources.producer import is_json_object, json_type
+from kestrel.sources.producer import is_json_object, json_type, parsed_once
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
@@ -27,12 +27,11 @@ USER_FIELDS = {"first_name": "$.results[0].name.first", "last_name": "$.results[
 def flatten_user_responses(responses: DataFrame) -> DataFrame:
     """The first result of each fetched response flattened to six string fields, with a
     ``reject_reason`` (null for loaded rows)."""
-    v = F.try_parse_json(F.col("body"))
-    d = responses.select("response_id", "http_status", v.alias("_v"))
+    d = responses.select("response_id", "http_status", parsed_once(F.col("body")).alias("_v"))
     vv = F.col("_v")
     results_type = json_type(vv, "$.results")
     has_first = F.variant_get(vv, "$.results[0]", "variant").isNotNull()
-    fields = {k: F.variant_get(vv, p, "string") for k, p in USER_FIELDS.items()}
+    fields = {k: F.try_variant_get(vv, p, "string") for k, p in USER_FIELDS.items()}
     missing = F.lit(False)
     for c in fields.values():
         missing = missing | c.isNull()

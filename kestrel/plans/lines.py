@@ -17,7 +17,7 @@ from kestrel.functions.text import (WORD_PATTERN, decimal_or_null, field, intege
                                     trim_ctl)
 from kestrel.operators.ordered import running_aggregates, time_bucket
 from kestrel.operators.sessions import gap_sessions
-from kestrel.sources.producer import is_json_object, json_type
+from kestrel.sources.producer import is_json_object, json_type, parsed_once
 from kestrel.sources.tables import stream_source
 
 ARRIVAL = ["arrival_time", "line_id"]
@@ -450,8 +450,7 @@ UNKNOWN_LOCATION = "unknown"
 def post_locations(lines: DataFrame) -> DataFrame:
     """JSON posts with the author location, 'unknown' when the user or the location is
     absent or null; lines that are not a JSON object are dropped."""
-    v = F.try_parse_json(F.col("line"))
-    d = lines.select(*ARRIVAL, v.alias("_v")).where(is_json_object(F.col("_v")))
+    d = lines.select(*ARRIVAL, parsed_once(F.col("line")).alias("_v")).where(is_json_object(F.col("_v")))
     t = json_type(F.col("_v"), "$.user.location")
     loc = F.when(t == "STRING", F.variant_get(F.col("_v"), "$.user.location", "string")) \
            .when(t.isNull() | (t == "VOID"), F.lit(UNKNOWN_LOCATION)) \

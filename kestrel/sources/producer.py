@@ -38,6 +38,15 @@ def json_type(v: Column, path: str | None = None) -> Column:
     return F.schema_of_variant(x)
 
 
+def parsed_once(json_text: Column) -> Column:
+    """Parse JSON text into a VARIANT as a generated column.
+
+    Predicates that test the parsed value (type checks per field) are not pushed
+    below a generator, so the text is parsed once per row instead of once per test.
+    Invalid JSON gives a null value; the row is kept."""
+    return F.explode(F.array(F.try_parse_json(json_text)))
+
+
 def is_json_object(v: Column) -> Column:
     return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
 
@@ -109,8 +118,7 @@ def decode_ride_values(records: DataFrame) -> DataFrame:
     their text; number fields take JSON numbers only.  Absent fields and JSON null give
     null; unknown fields are ignored.
     """
-    v = F.try_parse_json(F.col("msg_value"))
-    d = records.select("line_id", "msg_value", v.alias("_v"))
+    d = records.select("line_id", "msg_value", parsed_once(F.col("msg_value")).alias("_v"))
     vv = F.col("_v")
     bad_number = F.lit(False)
     for f in RIDE_NUMBER_FIELDS:
@@ -119,8 +127,8 @@ def decode_ride_values(records: DataFrame) -> DataFrame:
     reason = (F.when(vv.isNull(), F.lit("not valid JSON"))
                .when(~is_json_object(vv), F.lit("not a JSON object"))
                .when(bad_number, F.lit("non-numeric value in a number field")))
-    cols = {f: F.get_json_object(F.col("msg_value"), f"$.{f}") for f in RIDE_STRING_FIELDS}
-    cols.update({f: F.variant_get(vv, f"$.{f}", "double") for f in RIDE_NUMBER_FIELDS})
+    cols = {f: F.try_variant_get(vv, f"$.{f}", "string") for f in RIDE_STRING_FIELDS}
+    cols.update({f: F.try_variant_get(vv, f"$.{f}", "double") for f in RIDE_NUMBER_FIELDS})
     return d.select("line_id", *[cols[c].alias(c) for c in RIDE_MESSAGE_COLUMNS[1:]],
                     reason.alias("reject_reason"), "msg_value")
 
@@ -152,22 +160,21 @@ def decode_dimension_values(records: DataFrame) -> DataFrame:
     any other value must be a JSON object whose ``last_updated_at``, when present, reads
     as ``yyyy-MM-dd HH:mm:ss`` in UTC.
     """
-    kv = F.try_parse_json(F.col("msg_key"))
-    vv = F.try_parse_json(F.col("msg_value"))
-    d = records.select("line_id", "topic", "msg_key", "msg_value", kv.alias("_k"), vv.alias("_v"))
+    d = records.select("line_id", "topic", "msg_key", "msg_value", parsed_once(F.col("msg_key")).alias("_k"))
+    d = d.select("*", parsed_once(F.col("msg_value")).alias("_v"))
     k, v = F.col("_k"), F.col("_v")
     key_type = F.schema_of_variant(F.variant_get(k, "$.rider_id", "variant"))
     key_type = F.when(F.col("topic") == "riders", key_type).otherwise(
         F.schema_of_variant(F.variant_get(k, "$.driver_id", "variant")))
-    entity = F.when(F.col("topic") == "riders", F.variant_get(k, "$.rider_id", "string")) \
-              .otherwise(F.variant_get(k, "$.driver_id", "string"))
+    entity = F.when(F.col("topic") == "riders", F.try_variant_get(k, "$.rider_id", "string")) \
+              .otherwise(F.try_variant_get(k, "$.driver_id", "string"))
     is_delete = F.trim(F.col("msg_value")) == "null"
     ts_type = json_type(v, "$.last_updated_at")
-    ts_text = F.variant_get(v, "$.last_updated_at", "string")
+    ts_text = F.try_variant_get(v, "$.last_updated_at", "string")
     ts = F.try_to_timestamp(ts_text, F.lit(DIMENSION_TIME_FORMAT))
     ts_ok = is_absent_or_null(ts_type) | ((ts_type == "STRING") & ts.isNotNull())
-    attribute = F.when(F.col("topic") == "riders", F.variant_get(v, "$.membership_status", "string")) \
-                 .otherwise(F.variant_get(v, "$.vehicle_type", "string"))
+    attribute = F.when(F.col("topic") == "riders", F.try_variant_get(v, "$.membership_status", "string")) \
+                 .otherwise(F.try_variant_get(v, "$.vehicle_type", "string"))
     reason = (F.when(~is_json_object(k) | ~F.coalesce(key_type == "STRING", F.lit(False)), F.lit("bad key"))
                .when(is_delete, F.lit(None))
                .when(~is_json_object(v), F.lit("value is not a JSON object"))
@@ -175,7 +182,7 @@ def decode_dimension_values(records: DataFrame) -> DataFrame:
     live = ~is_delete
     return d.select(
         "line_id", "topic", entity.alias("entity_id"),
-        F.when(live, F.variant_get(v, "$.name", "string")).alias("name"),
+        F.when(live, F.try_variant_get(v, "$.name", "string")).alias("name"),
         F.when(live, attribute).alias("attribute"),
         F.when(live, ts).alias("last_updated_at"),
         is_delete.alias("is_delete"), reason.alias("reject_reason"), "msg_key", "msg_value")
