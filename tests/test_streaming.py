@@ -68,3 +68,59 @@ def test_enrichment_stream_releases_when_an_input_is_idle(spark, tmp_path):
     assert results[True] == {"r0": (1, "Bo", "Town"), "r1": (1, "Bo", "Town"),
                              "r2": (1, "Bo", "Town"), "r3": (2, "Bo", "Town")}
     assert {k: v[0] for k, v in results[False].items()} == {"r0": 3, "r1": 3, "r2": 3, "r3": 3}
+
+
+def test_windowed_count_stream_equals_batch(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from kestrel.streaming.windows import windowed_counts, write_append
+
+    t = dt.datetime(2025, 3, 1)
+    # Made-up word lines over a minute, then a far-future line to close every window.
+    rows = [(i, "words", t + dt.timedelta(seconds=3 * i), w)
+            for i, w in enumerate(["a", "b", "a", " a", "a", "", "b", "b", "a", "c"] * 2)]
+    rows.append((99, "words", t + dt.timedelta(days=1), "end"))
+    landing = tmp_path / "in"
+    for n in range(3):
+        _words(spark, rows[n * 7:(n + 1) * 7]).coalesce(1).write.parquet(str(landing / f"f{n}"))
+    schema = "line_id bigint, source string, arrival_time timestamp, line string"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(landing / "*"))
+    q = write_append(windowed_counts(stream, time="arrival_time", keys=["line"], size="10 seconds"),
+                     str(tmp_path / "out"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).select("window_start", "line", "count")
+    batch = (_words(spark, rows).groupBy(F.window("arrival_time", "10 seconds").start.alias("window_start"), "line")
+             .agg(F.count(F.lit(1)).alias("count")).where(F.col("line") != "end"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_serving_ingest_upserts_and_replays(spark, tmp_path):
+    from kestrel.plans import rides
+    from kestrel.streaming.serving import compact, serving_table, start_serving_ingest
+    from tests.conftest import data_dir
+
+    enriched = rides.enrich_rides(spark, data_dir("odd"))
+    landing = tmp_path / "enriched"
+    halves = enriched.randomSplit([0.5, 0.5], seed=7)
+    halves[0].write.parquet(str(landing / "f0"))
+    root, ck = str(tmp_path / "serving"), str(tmp_path / "ck")
+    start_serving_ingest(spark, str(landing / "*"), root, ck).awaitTermination()
+    compact(spark, root, 1)
+    halves[1].write.parquet(str(landing / "f1"))
+    start_serving_ingest(spark, str(landing / "*"), root, ck).awaitTermination()
+    table = serving_table(spark, root)
+    want = rides.serve_rides_latest(spark, data_dir("odd"))
+    from pyspark.sql import functions as F
+
+    # Ties in request_time are broken by arrival in the stream and by ingest time in
+    # the batch form, so rides whose newest request_time repeats are compared by key only.
+    assert table.count() == want.count()
+    assert table.select("ride_id").exceptAll(want.select("ride_id")).count() == 0
+    top = enriched.dropDuplicates(["log_partition", "log_offset"]).groupBy("ride_id", "request_time").count()
+    newest = top.groupBy("ride_id").agg(F.max_by("count", "request_time").alias("n"))
+    clear = newest.where("n = 1").select("ride_id")
+    cols = [c for c in table.columns]
+    a = table.join(clear, "ride_id", "left_semi").select(*cols)
+    b = want.join(clear, "ride_id", "left_semi").select(*cols)
+    assert a.count() > 0.9 * table.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
