@@ -124,3 +124,60 @@ def test_serving_ingest_upserts_and_replays(spark, tmp_path):
     b = want.join(clear, "ride_id", "left_semi").select(*cols)
     assert a.count() > 0.9 * table.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_running_aggregate_stream_equals_batch(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.ordered import time_bucket
+    from kestrel.plans import lines
+    from kestrel.streaming.keyed import RunningAggregateStream, run_keyed_stream
+    from tests.conftest import data_dir
+
+    base = data_dir("odd")
+    src = spark.read.parquet(f"{base}/stream_lines.parquet").where("source = 'produced'")
+    landing = tmp_path / "in"
+    bounds = src.agg(F.min("arrival_time"), F.max("arrival_time")).first()
+    step = (bounds[1] - bounds[0]) / 3
+    for i in range(3):
+        lo, hi = bounds[0] + step * i, bounds[0] + step * (i + 1)
+        part = src.where((F.col("arrival_time") >= lo) & ((F.col("arrival_time") < hi) if i < 2 else F.lit(True)))
+        part.write.parquet(str(landing / f"f{i}"))
+    stream = (spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1).parquet(str(landing / "*")))
+    measures = {"running_min": ("min", F.col("value")), "running_max": ("max", F.col("value")),
+                "running_sum": ("sum", F.col("value"))}
+    job = RunningAggregateStream(spark, str(tmp_path / "state"), by=["key"], order=lines.ARRIVAL,
+                                 bucket=time_bucket("arrival_time", 3600), measures=measures)
+    run_keyed_stream(job, lines.key_values(stream), str(tmp_path / "ck")).awaitTermination()
+    got = job.output().select("line_id", "key", "value", "running_min", "running_max", "running_sum")
+    want = lines.running_min(spark, base)
+    g = sorted(map(tuple, got.collect()))
+    w = sorted(map(tuple, want.collect()))
+    assert len(g) == len(w)
+    for a, b in zip(g, w):
+        assert a[:5] == b[:5] and abs(a[5] - b[5]) < 1e-6
+
+
+def test_first_seen_stream_equals_batch(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from kestrel.functions.text import field, split_dropping_trailing_empty
+    from kestrel.plans import lines
+    from kestrel.streaming.keyed import FirstSeenStream, run_keyed_stream
+    from tests.conftest import data_dir
+
+    base = data_dir("odd")
+    src = spark.read.parquet(f"{base}/stream_lines.parquet").where("source = 'signups'")
+    landing = tmp_path / "in"
+    t_mid = src.agg(F.percentile_approx(F.unix_micros("arrival_time"), 0.5)).first()[0]
+    src.where(F.unix_micros("arrival_time") < t_mid).write.parquet(str(landing / "f0"))
+    src.where(F.unix_micros("arrival_time") >= t_mid).write.parquet(str(landing / "f1"))
+    stream = spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1).parquet(str(landing / "*"))
+    p = split_dropping_trailing_empty(F.col("line"), ", ")
+    rows = stream.select("arrival_time", "line_id", field(p, 2).alias("ts_key"), field(p, 0).alias("course"),
+                         F.size(p).alias("_n")).where("_n >= 3").drop("_n")
+    job = FirstSeenStream(spark, str(tmp_path / "state"), key="ts_key", order=lines.ARRIVAL)
+    run_keyed_stream(job, rows, str(tmp_path / "ck")).awaitTermination()
+    got = sorted(map(tuple, job.output().select("ts_key", "line_id", "course").collect()))
+    want = sorted(map(tuple, lines.first_seen_dedup(spark, base).collect()))
+    assert got == want
