@@ -112,22 +112,27 @@ def enrich_rides_matched(spark: SparkSession, base: str) -> DataFrame:
     driver record with a name pairs with each event of the same ids, whatever the times.
 
     Equi-joins on the ids; AQE splits a busy driver's or rider's partition across
-    tasks.  Name filters are applied to the dimension sides before joining.
+    tasks.  Name filters are applied to the dimension sides before joining.  Copies of
+    events and records are removed after each join on keys that include the join key,
+    which the join's partitioning already satisfies, so no shuffle is spent on them.
     """
-    events = read_table(spark, base, "ride_events").dropDuplicates(["log_partition", "log_offset"])
+    events = read_table(spark, base, "ride_events")
 
-    def side(table: str, key: str, attr: str, name_col: str, attr_col: str, prefix: str):
-        d = read_table(spark, base, table).dropDuplicates(["log_partition", "log_offset"])
+    def side(table: str, key: str, attr: str, name_col: str, prefix: str):
+        d = read_table(spark, base, table)
         return (d.where(F.col("payload").isNotNull() & F.col("payload.name").isNotNull())
                  .select(F.col(key), F.col("log_partition").alias(f"{prefix}_log_partition"),
                          F.col("log_offset").alias(f"{prefix}_log_offset"),
-                         F.col("payload.name").alias(name_col), F.col(f"payload.{attr}").alias(attr_col)))
-
-    riders = side("rider_updates", "rider_id", "membership_status", "rider_name",
-                  "membership_status", "rider")
-    drivers = side("driver_updates", "driver_id", "vehicle_type", "driver_name",
-                   "vehicle_type", "driver")
-    out = events.join(riders, "rider_id", "inner").join(drivers, "driver_id", "inner")
+                         F.col("payload.name").alias(name_col), F.col(f"payload.{attr}").alias(attr)))
+
+    ids = ["log_partition", "log_offset"]
+    riders = side("rider_updates", "rider_id", "membership_status", "rider_name", "rider")
+    drivers = side("driver_updates", "driver_id", "vehicle_type", "driver_name", "driver")
+    out = (events.join(riders, "rider_id", "inner")
+                 .dropDuplicates(["rider_id", *ids, "rider_log_partition", "rider_log_offset"])
+                 .join(drivers, "driver_id", "inner")
+                 .dropDuplicates(["driver_id", *ids, "rider_log_partition", "rider_log_offset",
+                                  "driver_log_partition", "driver_log_offset"]))
     out = lookup_join(out, read_table(spark, base, "locations"), "location_id", ["city", "country"])
     return out.select("log_partition", "log_offset", "rider_log_partition", "rider_log_offset",
                       "driver_log_partition", "driver_log_offset", *ENRICHED_COLUMNS[2:])
