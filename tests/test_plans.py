@@ -75,8 +75,8 @@ def test_kpi_scans_are_pruned_and_filtered(spark):
     scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "ride_events" in ln]
     assert scans
     for s in scans:
-        schema = re.search(r"ReadSchema: struct<([^>]*)>", s).group(1)
-        assert "start_lat" not in schema and "rider_id" not in schema, s
+        columns = re.search(r"FileScan parquet \[([^\]]*)\]", s).group(1)
+        assert "start_lat" not in columns and "rider_id" not in columns, s
 
 
 def test_source_filter_reaches_the_scan(spark):
