@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.buckets import DEFAULT_MAX_BUCKET_ROWS, apply_splits, hot_splits
+
 DEFAULT_BUCKET_SECONDS = 3600
 NULL_KEY_SPREAD = 4096
 
@@ -38,7 +40,8 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time
               values: Sequence[str], fact_tiebreak: Sequence[str] = (),
               drop_fact_copies: bool = False,
               bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-              fact_source: DataFrame | None = None) -> DataFrame:
+              fact_source: DataFrame | None = None,
+              max_bucket_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
     """Left as-of join of ``facts`` with ``versions``.
 
     A fact takes the version with the same key and the greatest ``(version_time,
@@ -54,6 +57,10 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time
     fact_time)`` pairs as ``facts`` -- typically the raw input of an earlier join in a
     chain -- so the set of (key, bucket) pairs is read from it instead of recomputing
     ``facts``.
+
+    A (key, bucket) holding more than ``max_bucket_rows`` facts and versions is cut
+    further at quantiles of time (``operators/buckets.py``), so a key that is busy
+    within one bucket is not handled by one task either.
     """
     fact_cols = list(facts.columns)
     vt = [f"__aj_vt{i}" for i in range(len(version_tiebreak))]
@@ -75,16 +82,24 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time
     ).where(F.col(_K).isNotNull() & F.col(_T).isNotNull())
     v = v.withColumn(_B, time_bucket(F.col(_T), bucket_seconds))
 
+    src = fact_source if fact_source is not None else facts
+    src_kb = (src.select(F.col(fact_key).alias(_K), F.col(fact_time).alias(_T))
+                 .where(F.col(_K).isNotNull())
+                 .withColumn(_B, time_bucket(F.col(_T), bucket_seconds)))
+    micros = F.unix_micros(F.col(_T))
+    splits = hot_splits(src_kb.unionByName(v.select(_K, _T, _B)), by=[_K], bucket=_B,
+                        value=micros, max_rows=max_bucket_rows)
+    f = apply_splits(f, splits, by=[_K], bucket=_B, value=micros)
+    v = apply_splits(v, splits, by=[_K], bucket=_B, value=micros)
+    src_kb = apply_splits(src_kb, splits, by=[_K], bucket=_B, value=micros)
+
     # The last version of each (key, bucket), then for every bucket holding facts the
     # last version of the key's earlier buckets.
     v_last = (v.groupBy(_K, _B)
                 .agg(F.max_by(_V, F.struct(_T, *vt)).alias(_LAST))
                 .withColumn(_ISF, F.lit(0)))
     vstruct = v.schema[_V].dataType
-    src = fact_source if fact_source is not None else facts
-    f_buckets = (src.select(F.col(fact_key).alias(_K),
-                            time_bucket(F.col(fact_time), bucket_seconds).alias(_B))
-                    .where(F.col(_K).isNotNull()).distinct()
+    f_buckets = (src_kb.select(_K, _B).distinct()
                   .withColumn(_LAST, F.lit(None).cast(vstruct)).withColumn(_ISF, F.lit(1)))
     per_key = (Window.partitionBy(_K).orderBy(F.col(_B), F.col(_ISF).desc())
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -1,0 +1,109 @@
+"""Finer buckets for the (key, bucket) pairs that hold too many rows.
+
+The order-dependent operators cut each key's rows into buckets along the order and give
+every (key, bucket) its own window.  A fixed bucket width bounds the rows of one window
+only while rows are spread along the order; a key that holds a third of all rows can
+still put a huge number of them into one time range, and so into one task.
+
+``hot_splits`` counts the rows of every (key, bucket) -- a map-side combined aggregate
+-- and, for the pairs over ``max_rows``, takes approximate quantiles of the order value
+as split points, about one per ``max_rows`` rows.  ``apply_splits`` then renumbers the
+bucket as ``bucket * SPLITS + i``, where ``i`` counts the split points at or below the
+row's value.  The new bucket never decreases along the order and rows with equal values
+stay together, so the carries between buckets work unchanged.  Pairs under the bound
+keep their bucket (times ``SPLITS``), and when no pair is over it the input is returned
+as it is.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Sub-buckets a bucket may be cut into, and the rows one (key, bucket) window may hold
+# before it is cut.
+SPLITS = 1024
+DEFAULT_MAX_BUCKET_ROWS = 2_000_000
+# Relative rank error of the quantile sketch is about 1 / QUANTILE_ACCURACY.
+QUANTILE_ACCURACY = 10_000
+# Hot pairs are broadcast up to this many; beyond it they are joined by a shuffle.
+SPLIT_TABLE_BROADCAST_ROWS = 100_000
+
+_B, _N, _Q, _SP, _V = "__bk_b", "__bk_n", "__bk_q", "__bk_splits", "__bk_v"
+
+
+def order_value(df: DataFrame, column: str) -> Column | None:
+    """A long that follows ``column``'s order: microseconds for a timestamp, the value
+    itself for an integer column; None for types that are not split on."""
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(column).cast("timestamp"))
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return F.col(column).cast("bigint")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(F.col(column)).cast("bigint")
+    return None
+
+
+def _key_names(by: Sequence[str]) -> list[str]:
+    return [f"__bk_k{i}" for i in range(len(by))]
+
+
+def hot_splits(rows: DataFrame, *, by: Sequence[str], bucket: str, value: Column,
+               max_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame | None:
+    """Split points for every (``by``, ``bucket``) with more than ``max_rows`` rows, or
+    None when there is no such pair.
+
+    The result has one row per such pair: the key columns, the bucket and a sorted array
+    of distinct split values.  There are at most (rows / ``max_rows``) pairs; the one
+    count that proves there are any also decides whether the table is broadcast.  Null
+    keys count as a key of their own.
+    """
+    keys = _key_names(by)
+    d = rows.select(*[F.col(c).alias(k) for c, k in zip(by, keys)], F.col(bucket).alias(_B),
+                    value.alias(_V))
+    counts = d.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias(_N)).where(F.col(_N) > max_rows)
+    n_hot = counts.limit(SPLIT_TABLE_BROADCAST_ROWS + 1).count()
+    if n_hot == 0:
+        return None
+    hot = counts.select(*[F.col(k).alias(f"{k}h") for k in keys], F.col(_B).alias(f"{_B}h"), _N)
+    if n_hot <= SPLIT_TABLE_BROADCAST_ROWS:
+        hot = F.broadcast(hot)
+    cond = [F.col(k).eqNullSafe(F.col(f"{k}h")) for k in keys] + [F.col(_B) == F.col(f"{_B}h")]
+    matched = d.join(hot, on=cond, how="inner").select(*keys, _B, _V, _N)
+    pct = [i / SPLITS for i in range(1, SPLITS)]
+    q = (matched.groupBy(*keys, _B)
+                .agg(F.percentile_approx(_V, pct, QUANTILE_ACCURACY).alias(_Q),
+                     F.max(_N).alias(_N)))
+    # Keep about one split point per max_rows rows: every step-th quantile.
+    step = F.greatest(F.lit(1), F.floor(F.lit(SPLITS) * F.lit(max_rows) / F.col(_N))).cast("int")
+    splits = q.select(*keys, _B, F.array_distinct(F.filter(_Q, lambda x, i: (i + 1) % step == 0)).alias(_SP))
+    return F.broadcast(splits) if n_hot <= SPLIT_TABLE_BROADCAST_ROWS else splits
+
+
+def apply_splits(df: DataFrame, splits: DataFrame | None, *, by: Sequence[str], bucket: str,
+                 value: Column) -> DataFrame:
+    """Renumber ``bucket`` in ``df`` with the split points from ``hot_splits``.  With no
+    splits ``df`` is returned unchanged."""
+    if splits is None:
+        return df
+    keys = _key_names(by)
+    cols = list(df.columns)
+    d = df.withColumn(_V, value)
+    cond = [d[c].eqNullSafe(splits[k]) for c, k in zip(by, keys)] + [d[bucket] == splits[_B]]
+    joined = d.join(splits, on=cond, how="left")
+    sub = F.coalesce(F.size(F.filter(splits[_SP], lambda s: s <= d[_V])), F.lit(0))
+    renumbered = (d[bucket] * F.lit(SPLITS) + sub).alias(bucket)
+    return joined.select(*[renumbered if c == bucket else d[c] for c in cols])
+
+
+def refine_buckets(df: DataFrame, *, by: Sequence[str], bucket: str, value: Column | None,
+                   max_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+    """``apply_splits`` with the split points of ``df`` itself."""
+    if value is None:
+        return df
+    return apply_splits(df, hot_splits(df, by=by, bucket=bucket, value=value, max_rows=max_rows),
+                        by=by, bucket=bucket, value=value)

@@ -45,11 +45,13 @@ def test_asof_join_matches_brute_force(spark, facts, versions):
     f2 = f.unionAll(f)
     v = spark.createDataFrame([(k, T0 + dt.timedelta(seconds=t), o, val) for k, t, o, val in versions],
                               "k string, vts timestamp, off int, val string")
-    out = asof_join(f2, v, fact_key="k", fact_time="ts", version_key="k", version_time="vts",
-                    version_tiebreak=["off"], values=["val"], fact_tiebreak=["id"],
-                    drop_fact_copies=True, bucket_seconds=7)
-    got = sorted((r.id, r.val) for r in out.collect())
-    assert got == brute_asof(facts, versions)
+    # A bound of two rows per (key, bucket) forces busy buckets to be cut further.
+    for max_rows in (2, 1_000_000):
+        out = asof_join(f2, v, fact_key="k", fact_time="ts", version_key="k", version_time="vts",
+                        version_tiebreak=["off"], values=["val"], fact_tiebreak=["id"],
+                        drop_fact_copies=True, bucket_seconds=7, max_bucket_rows=max_rows)
+        got = sorted((r.id, r.val) for r in out.collect())
+        assert got == brute_asof(facts, versions)
 
 
 rows_st = st.lists(st.tuples(st.sampled_from(["p", "q", None]), st.integers(-5, 5)), min_size=1, max_size=30)
@@ -59,32 +61,38 @@ rows_st = st.lists(st.tuples(st.sampled_from(["p", "q", None]), st.integers(-5,
 @given(rows=rows_st)
 def test_running_aggregates_match_brute_force(spark, rows):
     df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "seq long, k string, v int")
-    out = running_aggregates(df, by=["k"], order=["seq"], bucket=int_bucket("seq", 4),
-                             measures={"s": ("sum", F.col("v")), "n": ("count", F.col("v")),
-                                       "lo": ("min", F.col("v")), "hi": ("max", F.col("v"))})
-    excl = running_aggregates(df, by=[], order=["seq"], bucket=int_bucket("seq", 3),
-                              measures={"hi": ("max", F.col("v"))}, inclusive=False)
-    got = sorted((r.seq, r.s, r.n, r.lo, r.hi) for r in out.collect())
     want = []
     for i, (k, _) in enumerate(rows):
         vals = [v for (kk, v) in rows[: i + 1] if kk == k]
         want.append((i, sum(vals), len(vals), min(vals), max(vals)))
-    assert got == want
-    got_x = sorted((r.seq, r.hi) for r in excl.collect())
-    assert got_x == [(i, max(v for _, v in rows[:i]) if i else None) for i in range(len(rows))]
+    # A bound of two rows per (key, bucket) forces busy buckets to be cut further.
+    for max_rows in (2, 1_000_000):
+        out = running_aggregates(df, by=["k"], order=["seq"], bucket=int_bucket("seq", 4),
+                                 measures={"s": ("sum", F.col("v")), "n": ("count", F.col("v")),
+                                           "lo": ("min", F.col("v")), "hi": ("max", F.col("v"))},
+                                 max_bucket_rows=max_rows)
+        excl = running_aggregates(df, by=[], order=["seq"], bucket=int_bucket("seq", 3),
+                                  measures={"hi": ("max", F.col("v"))}, inclusive=False,
+                                  max_bucket_rows=max_rows)
+        got = sorted((r.seq, r.s, r.n, r.lo, r.hi) for r in out.collect())
+        assert got == want
+        got_x = sorted((r.seq, r.hi) for r in excl.collect())
+        assert got_x == [(i, max(v for _, v in rows[:i]) if i else None) for i in range(len(rows))]
 
 
 @SETTINGS
 @given(rows=rows_st)
 def test_previous_value_matches_brute_force(spark, rows):
     df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "seq long, k string, v int")
-    out = previous_value(df, by=["k"], order=["seq"], bucket=int_bucket("seq", 3), value=F.col("v"), out="prev")
-    got = sorted((r.seq, r.prev) for r in out.collect())
     want = []
     for i, (k, _) in enumerate(rows):
         earlier = [v for (kk, v) in rows[:i] if kk == k]
         want.append((i, earlier[-1] if earlier else None))
-    assert got == want
+    for max_rows in (1, 1_000_000):
+        out = previous_value(df, by=["k"], order=["seq"], bucket=int_bucket("seq", 3), value=F.col("v"),
+                             out="prev", max_bucket_rows=max_rows)
+        got = sorted((r.seq, r.prev) for r in out.collect())
+        assert got == want
 
 
 def test_latest_by_key_takes_the_whole_row(spark):
