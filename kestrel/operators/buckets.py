@@ -65,6 +65,9 @@ def hot_splits(rows: DataFrame, *, by: Sequence[str], bucket: str, value: Column
     keys = _key_names(by)
     d = rows.select(*[F.col(c).alias(k) for c, k in zip(by, keys)], F.col(bucket).alias(_B),
                     value.alias(_V))
+    # No pair can be over the bound when all rows together are not.
+    if d.limit(max_rows + 1).count() <= max_rows:
+        return None
     counts = d.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias(_N)).where(F.col(_N) > max_rows)
     n_hot = counts.limit(SPLIT_TABLE_BROADCAST_ROWS + 1).count()
     if n_hot == 0:
