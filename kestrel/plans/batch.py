@@ -78,6 +78,11 @@ def top_k(df: DataFrame, k: int, order: list, partition: list | None = None) ->
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
+def category_sales_report(spark: SparkSession, base: str) -> DataFrame:
+    """Quantity and sales total of every category in the headerless sales file."""
+    return category_sales(read_table(spark, base, "retail_rows"))
+
+
 def top_categories(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The k categories with the largest sales totals from the headerless sales file."""
     sales = category_sales(read_table(spark, base, "retail_rows"))

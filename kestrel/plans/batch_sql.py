@@ -18,6 +18,10 @@ SELECT * FROM f
 WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND country IS NOT NULL
   AND username IS NOT NULL AND password IS NOT NULL AND email IS NOT NULL"""
 
+CATEGORY_SALES_SQL = """
+SELECT category, coalesce(sum(quantity), 0)::BIGINT AS quantity, coalesce(sum(price * quantity), 0.0) AS total
+FROM retail_rows WHERE category IS NOT NULL GROUP BY category"""
+
 TOP_CATEGORIES_SQL = """
 WITH s AS (SELECT category, coalesce(sum(quantity), 0)::BIGINT AS quantity,
                   coalesce(sum(price * quantity), 0.0) AS total

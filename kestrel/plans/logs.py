@@ -18,14 +18,26 @@ OFFSET_BUCKET = 1 << 20
 DAY_SECONDS = 86400
 
 
+def dimension_changelog(updates: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """A dimension upsert log as +I / -U / +U / -D rows in log order per key, with the
+    image's ``fields`` as columns.  Copies of a record (equal log partition and offset)
+    count once."""
+    updates = updates.dropDuplicates(["log_partition", "log_offset"])
+    view = changelog_view(updates, key=key, order=["log_time", "log_partition", "log_offset"],
+                          bucket=time_bucket("log_time", DAY_SECONDS), image=F.col("payload"))
+    return view.select(key, "change_seq", "op", *[F.col(f"image.{f}").alias(f) for f in fields])
+
+
 def rider_changelog_view(spark: SparkSession, base: str) -> DataFrame:
     """The rider upsert log as +I / -U / +U / -D rows in log order per rider."""
-    updates = read_table(spark, base, "rider_updates").dropDuplicates(["log_partition", "log_offset"])
-    view = changelog_view(updates, key="rider_id", order=["log_time", "log_partition", "log_offset"],
-                          bucket=time_bucket("log_time", DAY_SECONDS), image=F.col("payload"))
-    return view.select("rider_id", "change_seq", "op", F.col("image.name").alias("name"),
-                       F.col("image.membership_status").alias("membership_status"),
-                       F.col("image.last_updated_at").alias("last_updated_at"))
+    return dimension_changelog(read_table(spark, base, "rider_updates"), "rider_id",
+                               ["name", "membership_status", "last_updated_at"])
+
+
+def driver_changelog_view(spark: SparkSession, base: str) -> DataFrame:
+    """The driver upsert log as +I / -U / +U / -D rows in log order per driver."""
+    return dimension_changelog(read_table(spark, base, "driver_updates"), "driver_id",
+                               ["name", "vehicle_type", "last_updated_at"])
 
 
 def event_watermarks(events: DataFrame, delay: dt.timedelta = dt.timedelta(seconds=1)) -> DataFrame:

@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 
 CASES = [
     (batch.api_user_load, batch_sql.API_USER_LOAD_SQL),
+    (batch.category_sales_report, batch_sql.CATEGORY_SALES_SQL),
     (batch.top_categories, batch_sql.TOP_CATEGORIES_SQL),
     (batch.quote_export, batch_sql.QUOTE_EXPORT_SQL),
     (batch.most_frequent_ratings, batch_sql.MOST_FREQUENT_RATINGS_SQL),

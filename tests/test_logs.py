@@ -17,6 +17,7 @@ CASES = [
     (producer.decode_ride_messages, producer_sql.DECODE_RIDE_MESSAGES_SQL),
     (producer.decode_dimension_changelog, producer_sql.DECODE_DIMENSION_CHANGELOG_SQL),
     (logs.rider_changelog_view, logs_sql.RIDER_CHANGELOG_VIEW_SQL),
+    (logs.driver_changelog_view, logs_sql.DRIVER_CHANGELOG_VIEW_SQL),
     (logs.ride_event_watermark, logs_sql.RIDE_EVENT_WATERMARK_SQL),
 ]
 

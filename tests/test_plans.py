@@ -18,8 +18,8 @@ JOBS = [
     rides.top_drivers_by_revenue, rides.driver_daily_activity,
     producer.ingest_producer_lines, producer.decode_ride_messages, producer.decode_dimension_changelog,
     producer.producer_quarantine, producer.ride_message_rejects,
-    logs.rider_changelog_view, logs.ride_event_watermark, logs.encode_enriched_changelog,
-    batch.api_user_load, batch.top_categories, batch.quote_export, batch.most_frequent_ratings,
+    logs.rider_changelog_view, logs.driver_changelog_view, logs.ride_event_watermark, logs.encode_enriched_changelog,
+    batch.api_user_load, batch.category_sales_report, batch.top_categories, batch.quote_export, batch.most_frequent_ratings,
     batch.upsert_partners, batch.partner_count_gate, batch.partner_point_lookup, batch.partner_snapshot,
     batch.total_followers, batch.step_to_multiple, batch.append_report_serial,
     calendar.holiday_anti_join, calendar.calendar_filter, calendar.business_day_bucket,
