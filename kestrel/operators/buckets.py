@@ -29,8 +29,9 @@ SPLITS = 1024
 DEFAULT_MAX_BUCKET_ROWS = 2_000_000
 # Relative rank error of the quantile sketch is about 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Hot pairs are broadcast up to this many; beyond it they are joined by a shuffle.
-SPLIT_TABLE_BROADCAST_ROWS = 100_000
+# Busy pairs are broadcast up to this many (arrays of fewer than SPLITS longs each, so
+# at most about 80 MB); beyond it they are joined by a shuffle.
+SPLIT_TABLE_BROADCAST_ROWS = 10_000
 
 _B, _N, _Q, _SP, _V = "__bk_b", "__bk_n", "__bk_q", "__bk_splits", "__bk_v"
 
