@@ -41,7 +41,7 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time
               drop_fact_copies: bool = False,
               bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
               fact_source: DataFrame | None = None,
-              max_bucket_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+              max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
     """Left as-of join of ``facts`` with ``versions``.
 
     A fact takes the version with the same key and the greatest ``(version_time,
@@ -60,7 +60,8 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time
 
     A (key, bucket) holding more than ``max_bucket_rows`` facts and versions is cut
     further at quantiles of time (``operators/buckets.py``), so a key that is busy
-    within one bucket is not handled by one task either.
+    within one bucket is not handled by one task either.  ``None`` skips that count, for
+    callers that have shown all facts and versions together are within the bound.
     """
     fact_cols = list(facts.columns)
     vt = [f"__aj_vt{i}" for i in range(len(version_tiebreak))]
@@ -87,11 +88,13 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time
                  .where(F.col(_K).isNotNull())
                  .withColumn(_B, time_bucket(F.col(_T), bucket_seconds)))
     micros = F.unix_micros(F.col(_T))
-    splits = hot_splits(src_kb.unionByName(v.select(_K, _T, _B)), by=[_K], bucket=_B,
-                        value=micros, max_rows=max_bucket_rows)
-    f = apply_splits(f, splits, by=[_K], bucket=_B, value=micros)
-    v = apply_splits(v, splits, by=[_K], bucket=_B, value=micros)
-    src_kb = apply_splits(src_kb, splits, by=[_K], bucket=_B, value=micros)
+    splits = (hot_splits(src_kb.unionByName(v.select(_K, _T, _B)), by=[_K], bucket=_B,
+                         value=micros, max_rows=max_bucket_rows)
+              if max_bucket_rows is not None else None)
+    if splits is not None:
+        f = apply_splits(f, splits, by=[_K], bucket=_B, value=micros)
+        v = apply_splits(v, splits, by=[_K], bucket=_B, value=micros)
+        src_kb = apply_splits(src_kb, splits, by=[_K], bucket=_B, value=micros)
 
     # The last version of each (key, bucket), then for every bucket holding facts the
     # last version of the key's earlier buckets.

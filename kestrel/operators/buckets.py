@@ -49,6 +49,17 @@ def order_value(df: DataFrame, column: str) -> Column | None:
     return None
 
 
+def within_row_bound(frames: Sequence[DataFrame], max_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> bool:
+    """Whether ``frames`` hold at most ``max_rows`` rows together.  Reads at most
+    ``max_rows + 1`` rows and no columns beyond what their filters need.  When it holds,
+    no (key, bucket) over their rows can be busy, and the split count can be skipped."""
+    ones = [f.select(F.lit(1).alias("__bk_one")) for f in frames]
+    union = ones[0]
+    for o in ones[1:]:
+        union = union.unionAll(o)
+    return union.limit(max_rows + 1).count() <= max_rows
+
+
 def _key_names(by: Sequence[str]) -> list[str]:
     return [f"__bk_k{i}" for i in range(len(by))]
 
@@ -67,7 +78,7 @@ def hot_splits(rows: DataFrame, *, by: Sequence[str], bucket: str, value: Column
     d = rows.select(*[F.col(c).alias(k) for c, k in zip(by, keys)], F.col(bucket).alias(_B),
                     value.alias(_V))
     # No pair can be over the bound when all rows together are not.
-    if d.limit(max_rows + 1).count() <= max_rows:
+    if within_row_bound([d], max_rows):
         return None
     counts = d.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias(_N)).where(F.col(_N) > max_rows)
     n_hot = counts.limit(SPLIT_TABLE_BROADCAST_ROWS + 1).count()

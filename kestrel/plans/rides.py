@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.geo import geo_point, within_radius
 from kestrel.operators.asof import asof_join
+from kestrel.operators.buckets import DEFAULT_MAX_BUCKET_ROWS, within_row_bound
 from kestrel.operators.joins import broadcast_if_bounded, lookup_join
 from kestrel.operators.latest import latest_by_key
 from kestrel.sources.tables import read_table
@@ -71,15 +72,26 @@ def rider_versions(rider_updates: DataFrame) -> DataFrame:
 # --- enrichment ------------------------------------------------------------------
 
 def enrich(events: DataFrame, *, drivers: DataFrame | None, riders: DataFrame | None,
-           locations: DataFrame | None, drop_copies: bool) -> DataFrame:
+           locations: DataFrame | None, drop_copies: bool,
+           size_source: DataFrame | None = None) -> DataFrame:
     """Add driver, rider and location attributes to each event (left joins throughout).
 
     ``drivers`` and ``riders`` are version histories from :func:`dimension_versions`;
     any of the three may be ``None`` to skip that enrichment.  With ``drop_copies``,
     events landed twice are reduced to one inside the first as-of join.
+
+    One count over the inputs decides whether the as-of joins need to look for busy
+    (key, time bucket) pairs at all: if events and versions together are within the
+    row bound, none can be busy.  ``size_source`` may name a cheaper DataFrame with at
+    least as many rows as ``events`` (the raw log when ``events`` is derived from it).
     """
     out = events
     dropped = False
+    histories = [v for v in (drivers, riders) if v is not None]
+    max_rows = DEFAULT_MAX_BUCKET_ROWS
+    if histories and within_row_bound([size_source if size_source is not None else events, *histories],
+                                      max_rows):
+        max_rows = None
     for versions, key, values in ((drivers, "driver_id", ["driver_name", "vehicle_type"]),
                                   (riders, "rider_id", ["rider_name", "membership_status"])):
         if versions is None:
@@ -88,7 +100,8 @@ def enrich(events: DataFrame, *, drivers: DataFrame | None, riders: DataFrame |
                         version_key=key, version_time="version_ts",
                         version_tiebreak=["log_offset", "log_partition"], values=values,
                         fact_tiebreak=["log_partition", "log_offset"],
-                        drop_fact_copies=drop_copies and not dropped, fact_source=events)
+                        drop_fact_copies=drop_copies and not dropped, fact_source=events,
+                        max_bucket_rows=max_rows)
         dropped = dropped or drop_copies
     if drop_copies and not dropped:
         out = out.dropDuplicates(["log_partition", "log_offset"])
@@ -174,7 +187,7 @@ def serving_rows(spark: SparkSession, base: str, *, drivers: bool = True, riders
         ids = events.where(candidates).select("ride_id").distinct()
         events = events.join(broadcast_if_bounded(ids), "ride_id", "left_semi")
     latest = latest_ride_events(events)
-    out = enrich(latest,
+    out = enrich(latest, size_source=read_table(spark, base, "ride_events"),
                  drivers=driver_versions(read_table(spark, base, "driver_updates")) if drivers else None,
                  riders=rider_versions(read_table(spark, base, "rider_updates")) if riders else None,
                  locations=read_table(spark, base, "locations") if locations else None,

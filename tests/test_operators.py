@@ -45,8 +45,9 @@ def test_asof_join_matches_brute_force(spark, facts, versions):
     f2 = f.unionAll(f)
     v = spark.createDataFrame([(k, T0 + dt.timedelta(seconds=t), o, val) for k, t, o, val in versions],
                               "k string, vts timestamp, off int, val string")
-    # A bound of two rows per (key, bucket) forces busy buckets to be cut further.
-    for max_rows in (2, 1_000_000):
+    # A bound of two rows per (key, bucket) forces busy buckets to be cut further; None
+    # skips the count.
+    for max_rows in (2, 1_000_000, None):
         out = asof_join(f2, v, fact_key="k", fact_time="ts", version_key="k", version_time="vts",
                         version_tiebreak=["off"], values=["val"], fact_tiebreak=["id"],
                         drop_fact_copies=True, bucket_seconds=7, max_bucket_rows=max_rows)
