@@ -140,3 +140,29 @@ def test_gap_sessions_match_brute_force(spark, rows):
                 n = 1
         want.append((k or "", start, last, n))
     assert got == sorted(want)
+
+
+def test_busy_bucket_is_cut_in_order(spark):
+    from kestrel.operators.buckets import order_value, refine_buckets
+
+    # One key holds 3,000 of 3,300 rows, all in one bucket; the other key and a null key
+    # hold 150 each.
+    df = (spark.range(0, 3300)
+               .select(F.col("id").alias("seq"),
+                       F.when(F.col("id") < 3000, "hot").when(F.col("id") < 3150, "cold")
+                        .otherwise(None).alias("k"))
+               .withColumn("b", F.lit(7).cast("bigint")))
+    out = refine_buckets(df, by=["k"], bucket="b", value=order_value(df, "seq"), max_rows=100)
+    rows = out.collect()
+    assert len(rows) == 3300
+    per = {}
+    for r in rows:
+        per.setdefault((r.k, r.b), []).append(r.seq)
+    hot = sorted((b, min(v), max(v), len(v)) for (k, b), v in per.items() if k == "hot")
+    assert len(hot) >= 20
+    assert all(n <= 300 for *_, n in hot)
+    # Later sub-buckets hold later rows only.
+    assert all(hot[i][2] < hot[i + 1][1] for i in range(len(hot) - 1))
+    assert all(7 * 1024 <= b < 8 * 1024 for b, *_ in hot)
+    assert len([1 for (k, _b) in per if k == "cold"]) >= 2
+    assert len([1 for (k, _b) in per if k is None]) >= 2
