@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.buckets import DEFAULT_MAX_BUCKET_ROWS, within_row_bound
 from kestrel.operators.ordered import previous_value, running_aggregates
 
 
@@ -27,7 +28,10 @@ def changelog_view(df: DataFrame, *, key: str, order: Sequence[str], bucket: Col
     with very many records is not confined to one task.
     """
     d = df.select(F.col(key), *[F.col(c) for c in order], image.alias("_img"))
-    d = previous_value(d, by=[key], order=order, bucket=bucket, value=F.col("_img"), out="_prev")
+    # One row count serves both ordered steps: they see the same records.
+    max_rows = None if within_row_bound([d]) else DEFAULT_MAX_BUCKET_ROWS
+    d = previous_value(d, by=[key], order=order, bucket=bucket, value=F.col("_img"), out="_prev",
+                       max_bucket_rows=max_rows)
     cur, prev = F.col("_img"), F.col("_prev")
 
     def ev(op: str, img: Column) -> Column:
@@ -39,7 +43,8 @@ def changelog_view(df: DataFrame, *, key: str, order: Sequence[str], bucket: Col
               .otherwise(F.filter(F.array(ev("+I", cur)), lambda e: F.lit(False))))
     d = d.withColumn("_emits", emits).withColumn("_n", F.size("_emits"))
     d = running_aggregates(d, by=[key], order=order, bucket=bucket,
-                           measures={"_base": ("sum", F.col("_n"))}, inclusive=False)
+                           measures={"_base": ("sum", F.col("_n"))}, inclusive=False,
+                           max_bucket_rows=max_rows)
     out = d.select(F.col(key), F.coalesce(F.col("_base"), F.lit(0)).alias("_base"),
                    F.posexplode("_emits").alias("_pos", "_e"))
     return out.select(F.col(key), (F.col("_base") + F.col("_pos") + 1).cast("int").alias("change_seq"),
