@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,19 +37,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new folder below the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, f"{name}-{os.getpid()}-{next(_counter)}")
+    """A new folder below the checkpoint root for one run of one job.
 
-
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_counter = _count()
+    Processes on different machines share the root, so the name holds a random UUID.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "kestrel",
