@@ -16,7 +16,7 @@ from kestrel.sources.tables import read_table
 
 WINDOW_WORDS = 13
 #: Terms of a window, from the rarest on, whose postings must agree.
-RAREST = 3
+RAREST = 2
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: ASCII other than digits and lower-case letters, once A-Z are lower-cased.
@@ -61,44 +61,42 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
                   .select("text_key", "position", "term", "n_words"), "postings")
 
 
-def _rare_terms(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """(item, start, place, term, needed): the rarest terms of each window that can occur."""
+def rare_terms(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """(item, place, term, n_terms): the RAREST terms of every window that can occur at all."""
     counts = index.where("term IS NOT NULL").groupBy("term").agg(F.count("*").alias("n"))
     counted = terms.join(counts, "term", "left").fillna(0, ["n"])
     last = F.greatest(F.lit(0), F.col("n_terms") - WINDOW_WORDS)
     first = F.greatest(F.lit(0), F.col("place") - (WINDOW_WORDS - 1))
     members = counted.where(first <= last).select(
-        "item", "place", "term", "n", F.explode(F.sequence(first, F.least(last, F.col("place")))).alias("start"))
+        "item", "place", "term", "n_terms", "n", F.explode(F.sequence(first, F.least(last, F.col("place")))).alias("start"))
     window = Window.partitionBy("item", "start")
-    return (members.withColumn("rank", F.row_number().over(window.orderBy("n", "place")))
-            .withColumn("least", F.min("n").over(window)).withColumn("size", F.count("*").over(window))
-            .where(f"rank <= {RAREST} AND least > 0")
-            .select("item", "start", "place", "term", F.least(F.lit(RAREST), "size").alias("needed")))
+    return stored(members.withColumn("rank", F.row_number().over(window.orderBy("n", "place")))
+                  .withColumn("least", F.min("n").over(window)).where(f"rank <= {RAREST} AND least > 0")
+                  .select("item", "place", "term", "n_terms").distinct(), "rare-terms")
 
 
-def aligned(index: DataFrame, terms: DataFrame, slack: int = 0) -> DataFrame:
-    """(text_key, item, start, position): places where a window's rarest terms stand together.
+def aligned(index: DataFrame, rare: DataFrame, slack: int = 0) -> DataFrame:
+    """(text_key, item, shift): where two rare terms of an item, or its only one, stand together.
 
-    With ``slack`` 0 the terms keep their distances exactly, and position is that of the
-    window's first word.  Otherwise each may be off by fewer than ``slack`` words, and
-    position is the lowest such place: a proximity match.
+    ``shift`` is the text's position less the term's place.  With ``slack`` 0 all terms must
+    have the same; otherwise shifts may differ by up to ``slack`` words: a proximity match,
+    given with its lowest shift.
     """
-    rare = _rare_terms(index, terms)
-    shifted = index.where("term IS NOT NULL").join(rare, "term").withColumn(
-        "position", F.col("position") - F.col("place") + F.col("start"))
-    keys = ["text_key", "item", "start"]
-    if not slack:
-        return (shifted.groupBy(*keys, "position").agg(F.count_distinct("place").alias("n"), F.first("needed").alias("needed"))
-                .where("n >= needed").select(*keys, "position"))
-    band = F.floor(F.col("position") / slack)
-    near = shifted.select("*", F.explode(F.array(band, band - 1)).alias("band"))
-    return (near.groupBy(*keys, "band").agg(F.count_distinct("place").alias("n"), F.first("needed").alias("needed"),
-                                            F.min("position").alias("position"))
-            .where("n >= needed").select(*keys, "position").distinct())
+    shifted = index.where("term IS NOT NULL").join(rare, "term").select(
+        "text_key", "item", "place", "n_terms", (F.col("position") - F.col("place")).alias("shift"))
+    keys = ["text_key", "item", "shift"]
+    if slack:
+        band = F.floor(F.col("shift") / (slack + 1))
+        shifted = shifted.select("*", F.explode(F.array(band, band - 1)).alias("band"))
+        keys[2] = "band"
+    found = shifted.groupBy(*keys).agg(F.min("place").alias("low"), F.max("place").alias("high"),
+                                       F.first("n_terms").alias("n_terms"), F.min("shift").alias("lowest"))
+    return (found.where("low < high OR n_terms = 1")
+            .select("text_key", "item", F.col("lowest").alias("shift")).distinct())
 
 
 def exact_windows(docs: DataFrame, terms: DataFrame, places: DataFrame) -> DataFrame:
-    """The aligned places whose whole window equals the text's words: (text_key, item_id, position, length)."""
+    """Whole windows of items that texts hold at aligned places: (text_key, item_id, position, length)."""
     items = terms.groupBy("item", "item_id").agg(F.array_sort(F.collect_list(F.struct("place", "term"))).alias("t"))
     items = items.select("item", "item_id", F.col("t.term").alias("item_words"))
     found = stored(places, "aligned")
@@ -106,9 +104,14 @@ def exact_windows(docs: DataFrame, terms: DataFrame, places: DataFrame) -> DataF
              .join(found.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
              .select("text_key", split_words(F.col("text")).alias("words")))
     length = F.least(F.lit(WINDOW_WORDS), F.size("item_words"))
-    return (found.where("position >= 0").join(items, "item").join(texts, "text_key")
-            .where(F.slice("words", F.col("position") + 1, length) == F.slice("item_words", F.col("start") + 1, length))
-            .select("text_key", "item_id", "position", length.alias("length")))
+    windows = found.join(items, "item").select(
+        "text_key", "item_id", "item_words", "shift", length.alias("length"),
+        F.explode(F.sequence(F.lit(0), F.size("item_words") - length)).alias("start"))
+    return (windows.withColumn("position", F.col("shift") + F.col("start")).where("position >= 0")
+            .join(texts, "text_key")
+            .where(F.slice("words", F.col("position") + 1, F.col("length"))
+                   == F.slice("item_words", F.col("start") + 1, F.col("length")))
+            .select("text_key", "item_id", "position", "length"))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, share: int = 20) -> DataFrame:
@@ -122,7 +125,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, share: int = 20) -> Dat
     added = ["text_key", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
     terms = stored(item_terms(benchmark), "items")
     index = build_index(docs, terms)
-    hits = stored(exact_windows(docs, terms, aligned(index, terms)), "hits")
+    hits = stored(exact_windows(docs, terms, aligned(index, rare_terms(index, terms))), "hits")
     covered = (hits.select("text_key", F.explode(F.sequence("position", F.expr("position + length - 1"))).alias("p"))
                .distinct().groupBy("text_key").agg(F.count("*").alias("n_hit")))
     items = hits.groupBy("text_key").agg(F.collect_set(F.col("item_id").cast("string")).alias("ids"))

@@ -54,7 +54,7 @@ class Words(NamedTuple):
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts, one after the other, and len + 1 offsets; null is empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -119,3 +119,11 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * np.uint64(_BASE) + hashes[k:len(hashes) - size + 1 + k]
     return mix(out + np.uint64(size))
+
+
+def runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the ``size`` words from each word on, and which of them lie within one text."""
+    n = max(len(words.hashes) - size + 1, 0)
+    if not n:
+        return np.zeros(0, np.uint64), np.zeros(0, bool)
+    return shingles(words.hashes, size), words.rows[:n] == words.rows[size - 1:]
