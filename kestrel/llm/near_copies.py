@@ -7,7 +7,8 @@ number it is estimated to meet, so that hot prefixes must agree on more before a
 compared.
 
 Only groups are asked for, so links inside a group that is already connected are not
-looked for.  Every posting list first links its members to one pivot.  Then pairs that a
+looked for.  Every posting list first links its members to one pivot, the document with the
+fewest rarer shingles, which is nearest to what a group has in common.  Then pairs that a
 list joins across two groups are compared, all of them.
 """
 
@@ -27,8 +28,10 @@ from kestrel.llm.words import mix, row_bounds, shingles, slices, words_of
 from kestrel.sources.tables import read_table
 
 MOST_MATCHES = 8
-#: Other documents that a prefix may meet before another match is asked for; doubles each time.
-CHEAP_PREFIX = 64
+#: From so many members on, each member of a posting list is compared with the pivot first.
+BUSY_LIST = 16
+#: What comparing two documents costs, in entries of posting lists read.
+COMPARING = 1
 
 
 def text_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -44,15 +47,19 @@ def set_key(own: np.ndarray) -> int:
     return int(mix(np.array([mix(own).sum(), len(own)], np.uint64)).sum().astype(np.int64))
 
 
-def _prefix(own: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
-    """The rarest shingles of a set, and how many of them a similar set must share."""
+def _prefix(own: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int, int]:
+    """The rarest shingles of a set, how many of them a similar set must share, and how many are rare.
+
+    Asking for L matches costs reading the posting lists of the prefix for L, and comparing
+    with about one in L of the documents met there.  The cheapest L is taken.
+    """
     n = len(own)
     met = counts[cells(own)]
     order = np.lexsort((own, met))
     least = n - -(-percent * n // 100)
-    cost = np.maximum(met[order[:least + 1]] - usual, 0).sum() / CHEAP_PREFIX
-    matches = int(min(MOST_MATCHES, 1 + np.log2(1 + cost)))
-    return own[order[:least + matches]], matches
+    lists = np.cumsum(np.maximum(met[order[:least + MOST_MATCHES]] - usual, 0))[least:]
+    matches = int(np.argmin(lists * (1 + COMPARING / np.arange(1, len(lists) + 1)))) + 1 if len(lists) else 1
+    return own[order[:least + matches]], matches, int((met[order[:least + 1]] <= usual).sum())
 
 
 def row_key() -> Column:
@@ -75,11 +82,11 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), batch.column("row_key"), pa.array([set_key(s) for s in sets], pa.int64()),
                  pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([p.view(np.int64) for p, _ in found], pa.list_(pa.int64())),
-                 pa.array([m for _, m in found], pa.int32())],
-                ["doc_id", "text_key", "row_key", "set_key", "n", "prefix", "matches"])
+                 pa.array([p.view(np.int64) for p, _, _ in found], pa.list_(pa.int64())),
+                 pa.array([m for _, m, _ in found], pa.int32()), pa.array([r for _, _, r in found], pa.int32())],
+                ["doc_id", "text_key", "row_key", "set_key", "n", "prefix", "matches", "rare"])
 
-    return stored(texts.mapInArrow(run, "doc_id long, text_key long, row_key long, set_key long, n long, prefix array<long>, matches int"),
+    return stored(texts.mapInArrow(run, "doc_id long, text_key long, row_key long, set_key long, n long, prefix array<long>, matches int, rare int"),
                   "shingle-sets")
 
 
@@ -116,22 +123,24 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     link others; its component is null only if no linked row has an id.
     """
     sets = _sets(docs, size, percent)
-    distinct = sets.where("n > 0").select("set_key", "n", "matches", "prefix").dropDuplicates(["set_key"])
-    tokens = distinct.select("set_key", "n", "matches", F.posexplode("prefix").alias("place", "token"))
-    pivots = (tokens.groupBy("token").agg(F.min(F.struct("place", "n", "set_key")).alias("pivot"), F.count("*").alias("met"))
-              .where("met > 1").select("token", "pivot"))
+    distinct = sets.where("n > 0").select("set_key", "n", "matches", "rare", "prefix").dropDuplicates(["set_key"])
+    tokens = distinct.select("set_key", "n", "matches", "rare", F.posexplode("prefix").alias("place", "token"))
+    pivots = (tokens.groupBy("token").agg(F.min(F.struct("place", "rare", "set_key", "n")).alias("pivot"), F.count("*").alias("met"))
+              .where("met > 1").select("token", "pivot", "met"))
     shared = stored(tokens.join(pivots, "token"), "shared-prefixes")
 
     need = lambda n, m: F.ceil((n + m) * percent / (100 + percent))
     fits = lambda n, m: (100 * F.least(n, m) >= percent * F.greatest(n, m))
     n, m = F.col("n"), F.col("pivot.n")
-    star = shared.where(fits(n, m) & (F.col("set_key") != F.col("pivot.set_key"))
-                        & (F.col("place") <= n - need(n, m)) & (F.col("pivot.place") <= m - need(n, m)))
-    star = star.select(F.least("set_key", "pivot.set_key").alias("a"), F.greatest("set_key", "pivot.set_key").alias("b"))
+    star = shared.where(fits(n, m) & (F.col("set_key") != F.col("pivot.set_key")))
+    # pairs of short lists that share few of the shingles that they could are left to the second step
+    star = (star.groupBy(F.least("set_key", "pivot.set_key").alias("a"), F.greatest("set_key", "pivot.set_key").alias("b"))
+            .agg(F.count("*").alias("common"), F.min(n - need(n, m)).alias("room"), F.max("met").alias("met"))
+            .where(f"4 * common >= room OR met >= {BUSY_LIST}").select("a", "b"))
     links = _linked(docs, sets, star, size, percent)
 
     groups = components(links).withColumnRenamed("node", "set_key")
-    side = stored(shared.drop("pivot").join(groups, "set_key", "left")
+    side = stored(shared.drop("pivot", "met").join(groups, "set_key", "left")
                   .withColumn("component", F.coalesce("component", "set_key")), "shared-groups")
     x, y = side.alias("x"), side.alias("y")
     n, m = F.col("x.n"), F.col("y.n")

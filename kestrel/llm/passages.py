@@ -25,7 +25,7 @@ MIN_WORDS = 50
 #: Share of a passage's words that must agree.
 ALIKE = 0.8
 #: What a chain pays for each word that it skips, in matched words.
-GAP_COST = 0.2
+GAP_COST = 0.05
 #: Bytes read on both sides of a chain, for the words before its first and after its last seed.
 MARGIN_BYTES = 512
 #: An extension ends where it has fallen this far behind its best point.

@@ -68,7 +68,7 @@ def _hashed(nodes: DataFrame, tables: int) -> DataFrame:
             for width in np.unique(widths):
                 rows = batch.filter(pa.array(widths == width))
                 x = _matrix(rows.column("embedding"), int(width))
-                x /= np.abs(x).max(axis=1, keepdims=True)
+                x = x / np.abs(x).max(axis=1, keepdims=True)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
                 ids, labels = np.asarray(rows.column("node")), np.asarray(rows.column("label"))
                 for table in range(tables):
