@@ -19,10 +19,10 @@ DECIMAL_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 # What the JVM's double parser accepts as a number once trimmed, without type
 # suffixes or hex: a decimal number, or a signed NaN or Infinity.
-NUMERIC_TEXT_PATTERN = r"^([+-]?(NaN|Infinity)|" + DECIMAL_PATTERN + r")$"
+NUMERIC_TEXT_PATTERN = r"^([+-]?(NaN|Infinity)|" + DECIMAL_PATTERN + r")\z"
 
 # An integer: optional sign and decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A word: a maximal run of Unicode letters and decimal digits.
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
@@ -39,7 +39,7 @@ def is_numeric_text(c: Column | str) -> Column:
 
 
 def is_decimal(c: Column | str) -> Column:
-    return _col(c).rlike("^" + DECIMAL_PATTERN + "$")
+    return _col(c).rlike("^" + DECIMAL_PATTERN + r"\z")
 
 
 def decimal_or_null(c: Column | str) -> Column:
@@ -57,7 +57,7 @@ def integer_or_null(c: Column | str, type_: str = "bigint") -> Column:
 def split_dropping_trailing_empty(c: Column | str, sep: str) -> Column:
     """Split at a literal separator and drop trailing empty fields, as the JVM's
     ``String.split`` does.  ``sep`` must be free of regex metacharacters."""
-    stripped = F.regexp_replace(_col(c), f"({sep})+$", "")
+    stripped = F.regexp_replace(_col(c), rf"({sep})+\z", "")
     return F.split(stripped, sep)
 
 

@@ -1,27 +1,11 @@
-"""Join helpers: a broadcast that is taken only behind a proven size bound."""
+"""Joins with keyed lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the size.
-    Beyond the bound the plain DataFrame is returned and the planner (with AQE) picks a
-    shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, columns: list[str],
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Left join a keyed lookup table; facts without a match (or with a null key) keep
-    nulls.  The lookup must hold each key once."""
-    side = lookup.select(F.col(key), *[F.col(c) for c in columns])
-    return facts.join(broadcast_if_bounded(side, max_rows), on=key, how="left")
+    nulls.  The lookup must hold each key once.  Spark broadcasts it where its size allows."""
+    return facts.join(lookup.select(key, *columns), on=key, how="left")

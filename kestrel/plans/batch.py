@@ -146,7 +146,10 @@ def upsert_partners(spark: SparkSession, base: str) -> DataFrame:
 
 def apply_partner_load(table: DataFrame, load: DataFrame) -> DataFrame:
     """One load merged into an existing partner table (partner_id, name, status,
-    last_load_id).  Applying the same load again gives the same table."""
+    last_load_id).  A load that a partner's row already holds, or a newer one than it,
+    changes nothing, so loads may be applied again in any order."""
+    held = table.select("partner_id", F.col("last_load_id").alias("held"))
+    load = load.join(held, "partner_id", "left").where("held IS NULL OR load_id >= held")
     updates = load.select("partner_id", "name", "status", F.col("load_id").alias("last_load_id"),
                           "row_no")
     return upsert_merge(table, updates, ["partner_id"], [F.col("row_no")])
@@ -262,35 +265,22 @@ def append_reports(spark: SparkSession, table: str, updates: DataFrame) -> None:
 # --- location table --------------------------------------------------------------
 
 LOCATION_TABLE = "kestrel_locations"
-MAX_LITERAL_ROWS = 10_000
-
-
-def _sql_literal(v) -> str:
-    if v is None:
-        return "NULL"
-    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def load_location_table(spark: SparkSession, rows: DataFrame, table: str = LOCATION_TABLE,
                         location: str | None = None) -> DataFrame:
-    """Drop and create the lookup table, insert the rows as literal values, read it back.
-
-    The lookup table is small and fixed; the literal statement is only built behind a
-    row bound.  With ``location`` the table is created there (an external table in a
-    folder of this run) instead of in the warehouse."""
-    small = rows.select("location_id", "city", "country").limit(MAX_LITERAL_ROWS + 1).collect()
-    if len(small) > MAX_LITERAL_ROWS:
-        raise ValueError("too many rows for a literal load; write the DataFrame instead")
+    """Drop and create the lookup table, insert the rows, read it back.
+
+    With ``location`` the table is created there (an external table in a folder of this
+    run) instead of in the warehouse."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE {table} (location_id string, city string, country string) USING parquet{where}")
-    if small:
-        values = ", ".join("(" + ", ".join(_sql_literal(x) for x in r) + ")" for r in small)
-        spark.sql(f"INSERT INTO {table} VALUES {values}")
+    rows.select("location_id", "city", "country").write.insertInto(table)
     return spark.table(table)
 
 
 def location_table_load(spark: SparkSession, base: str) -> DataFrame:
-    """The location lookup table created and loaded from literal values."""
+    """The location lookup table created, loaded and read back."""
     return load_location_table(spark, read_table(spark, base, "locations"),
                                location=scratch_path(spark, "location-table"))

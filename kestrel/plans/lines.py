@@ -394,7 +394,7 @@ def signup_event_times(lines: DataFrame) -> DataFrame:
     """Signups with event time from the third comma field (epoch seconds)."""
     f = split_dropping_trailing_empty(F.col("line"), ",")
     epoch = integer_or_null(trim_ctl(field(f, 2)))
-    epoch = F.when(F.abs(epoch) <= MAX_EPOCH_SECONDS, epoch)
+    epoch = F.when(epoch.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), epoch)
     return lines.select(*ARRIVAL, trim_ctl(field(f, 1)).alias("country"),
                         F.timestamp_seconds(epoch).alias("event_time"), F.size(f).alias("_n")) \
                 .where((F.col("_n") >= 3) & F.col("event_time").isNotNull()).drop("_n")

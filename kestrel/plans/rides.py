@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.geo import geo_point, within_radius
 from kestrel.operators.asof import asof_join
 from kestrel.operators.buckets import DEFAULT_MAX_BUCKET_ROWS, within_row_bound
-from kestrel.operators.joins import broadcast_if_bounded, lookup_join
+from kestrel.operators.joins import lookup_join
 from kestrel.operators.latest import latest_by_key
 from kestrel.sources.tables import read_table
 
@@ -174,8 +174,8 @@ def serving_rows(spark: SparkSession, base: str, *, drivers: bool = True, riders
     predicate on events that every qualifying ride must satisfy on at least one event
     -- for instance "updated within the period", since a ride's latest update is in the
     period exactly when one of its events is.  Only rides with such an event are then
-    reduced: their ids are matched with a semi join, broadcast when the id set is
-    small, so the bulk of the log is filtered where it is read instead of shuffled.
+    reduced: their ids are matched with a semi join, which Spark broadcasts when the id
+    set is small, so the bulk of the log is filtered where it is read instead of shuffled.
     """
     events = read_table(spark, base, "ride_events")
     keep = RIDE_COLUMNS if columns is None else [c for c in RIDE_COLUMNS if c in set(columns) | set(ORDER_COLUMNS)
@@ -185,7 +185,7 @@ def serving_rows(spark: SparkSession, base: str, *, drivers: bool = True, riders
     events = events.select(*keep)
     if candidates is not None:
         ids = events.where(candidates).select("ride_id").distinct()
-        events = events.join(broadcast_if_bounded(ids), "ride_id", "left_semi")
+        events = events.join(ids, "ride_id", "left_semi")
     latest = latest_ride_events(events)
     out = enrich(latest, size_source=read_table(spark, base, "ride_events"),
                  drivers=driver_versions(read_table(spark, base, "driver_updates")) if drivers else None,
@@ -284,7 +284,7 @@ def fill_serving_defaults_of(serving: DataFrame) -> DataFrame:
     coords = ["start_lat", "start_lng", "dest_lat", "dest_lng"]
     out = serving.select(*[c for c in SERVING_COLUMNS if not c.startswith("location_")])
     strings = [f.name for f in out.schema.fields if f.dataType.simpleString() == "string"]
-    out = out.na.fill("null", subset=strings).na.fill(0.0, subset=["amount"])
+    out = out.na.fill("null", subset=strings).withColumn("amount", F.coalesce("amount", F.lit(0.0)))
     return out.select(*[F.coalesce(F.col(c), F.lit(float("-inf"))).alias(c) if c in coords else F.col(c)
                         for c in out.columns])
 

@@ -71,7 +71,7 @@ def producer_records(lines: DataFrame) -> DataFrame:
     """
     line = F.regexp_replace(F.col("line"), r"\r\z", "")
     d = lines.select("line_id", "topic", "file_name", "line_no", line.alias("line"))
-    d = d.where(~F.col("line").rlike(r"^[ \t]*$") & ~F.col("line").startswith("#"))
+    d = d.where(~F.col("line").rlike(r"^[ \t]*\z") & ~F.col("line").startswith("#"))
     keyed = F.col("topic").isin(*KEYED_TOPICS)
     pos = F.instr(F.col("line"), KEY_SEPARATOR)
     has_sep = pos > 0
