@@ -22,9 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.buckets import DEFAULT_MAX_BUCKET_ROWS, apply_splits, hot_splits
-
-DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_BUCKET_SECONDS = 60
 NULL_KEY_SPREAD = 4096
 
 _K, _B, _T, _G, _S, _H = "__aj_k", "__aj_b", "__aj_t", "__aj_g", "__aj_s", "__aj_h"
@@ -40,8 +38,7 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time
               values: Sequence[str], fact_tiebreak: Sequence[str] = (),
               drop_fact_copies: bool = False,
               bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-              fact_source: DataFrame | None = None,
-              max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+              fact_source: DataFrame | None = None) -> DataFrame:
     """Left as-of join of ``facts`` with ``versions``.
 
     A fact takes the version with the same key and the greatest ``(version_time,
@@ -53,15 +50,10 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time
     ``drop_fact_copies`` drops facts equal in ``fact_tiebreak`` (rows landed twice),
     which sort next to each other here, so no separate shuffle is needed for it.
 
-    ``fact_source`` may name a cheaper DataFrame holding the same ``(fact_key,
-    fact_time)`` pairs as ``facts`` -- typically the raw input of an earlier join in a
-    chain -- so the set of (key, bucket) pairs is read from it instead of recomputing
-    ``facts``.
-
-    A (key, bucket) holding more than ``max_bucket_rows`` facts and versions is cut
-    further at quantiles of time (``operators/buckets.py``), so a key that is busy
-    within one bucket is not handled by one task either.  ``None`` skips that count, for
-    callers that have shown all facts and versions together are within the bound.
+    ``fact_source`` may name a cheaper DataFrame holding all ``(fact_key, fact_time)``
+    pairs of ``facts``, and maybe others -- typically the raw input that ``facts`` is
+    derived from -- so the set of (key, bucket) pairs is read from it instead of
+    recomputing ``facts``.
     """
     fact_cols = list(facts.columns)
     vt = [f"__aj_vt{i}" for i in range(len(version_tiebreak))]
@@ -87,14 +79,6 @@ def asof_join(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time
     src_kb = (src.select(F.col(fact_key).alias(_K), F.col(fact_time).alias(_T))
                  .where(F.col(_K).isNotNull())
                  .withColumn(_B, time_bucket(F.col(_T), bucket_seconds)))
-    micros = F.unix_micros(F.col(_T))
-    splits = (hot_splits(src_kb.unionByName(v.select(_K, _T, _B)), by=[_K], bucket=_B,
-                         value=micros, max_rows=max_bucket_rows)
-              if max_bucket_rows is not None else None)
-    if splits is not None:
-        f = apply_splits(f, splits, by=[_K], bucket=_B, value=micros)
-        v = apply_splits(v, splits, by=[_K], bucket=_B, value=micros)
-        src_kb = apply_splits(src_kb, splits, by=[_K], bucket=_B, value=micros)
 
     # The last version of each (key, bucket), then for every bucket holding facts the
     # last version of the key's earlier buckets.

@@ -9,10 +9,8 @@ total, minimum, maximum or the last row -- comes from a small table with one row
 (key, bucket), whose own window is bounded by the number of buckets, not by the rows.
 That value enters the bucket as a leading "carry" row, so no join is needed.
 
-The bucket expression must never decrease along the order.  A (key, bucket) holding
-more than ``max_bucket_rows`` rows is cut further at quantiles of the first order column
-(``operators/buckets.py``) when that column is a timestamp, date or integer;
-``max_bucket_rows=None`` skips that, for callers that have shown the input is within it.
+The bucket expression must never decrease along the order.  Buckets should be narrow
+(a minute, or some ten thousand offsets), since one task handles all rows of a bucket.
 """
 
 from __future__ import annotations
@@ -22,8 +20,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.buckets import DEFAULT_MAX_BUCKET_ROWS, order_value, refine_buckets
-
 _B, _G = "__ro_b", "__ro_g"
 
 _PARTIAL = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
@@ -42,8 +38,7 @@ def int_bucket(c: Column | str, width: int) -> Column:
 
 def running_aggregates(df: DataFrame, *, by: Sequence[str], order: Sequence[str], bucket: Column,
                        measures: Mapping[str, tuple[str, Column]],
-                       inclusive: bool = True,
-                       max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+                       inclusive: bool = True) -> DataFrame:
     """Add running aggregates per ``by`` key along ``order``.
 
     ``measures`` maps an output column to ``(kind, expression)`` with kind ``sum``,
@@ -54,8 +49,6 @@ def running_aggregates(df: DataFrame, *, by: Sequence[str], order: Sequence[str]
     cols = list(df.columns)
     ins = {name: f"__ro_in_{name}" for name in measures}
     d = df.withColumn(_B, bucket)
-    if max_bucket_rows is not None:
-        d = refine_buckets(d, by=by, bucket=_B, value=order_value(d, order[0]), max_rows=max_bucket_rows)
     for name, (kind, expr) in measures.items():
         value = F.when(expr.isNotNull(), F.lit(1)).otherwise(F.lit(0)) if kind == "count" else expr
         d = d.withColumn(ins[name], value)
@@ -81,15 +74,12 @@ def running_aggregates(df: DataFrame, *, by: Sequence[str], order: Sequence[str]
 
 
 def previous_value(df: DataFrame, *, by: Sequence[str], order: Sequence[str], bucket: Column,
-                   value: Column, out: str,
-                   max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+                   value: Column, out: str) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key along ``order``, or
     null for a key's first row.  ``value`` may itself be null."""
     cols = list(df.columns)
     wrapped = "__ro_wrap"
     d = df.withColumn(_B, bucket)
-    if max_bucket_rows is not None:
-        d = refine_buckets(d, by=by, bucket=_B, value=order_value(d, order[0]), max_rows=max_bucket_rows)
     d = d.withColumn(wrapped, F.struct(value.alias("v")))
     last = (d.groupBy(*by, _B)
              .agg(F.max_by(wrapped, F.struct(*[F.col(c) for c in order])).alias(wrapped)))

@@ -19,7 +19,7 @@ _B = "__ss_b"
 
 
 def gap_sessions(df: DataFrame, *, key: str, time: str, gap_seconds: float,
-                 bucket_seconds: int = 3600) -> DataFrame:
+                 bucket_seconds: int = 60) -> DataFrame:
     """Sessions per ``key``: consecutive rows whose times differ by at most the gap
     belong together.  Returns ``(key, session_start, session_last, count)`` where
     ``session_last`` is the time of the session's last row."""

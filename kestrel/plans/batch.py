@@ -14,7 +14,7 @@ from kestrel.sources.producer import is_json_object, json_type, parsed_once
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
-DAY_SECONDS = 86400
+LOG_BUCKET_SECONDS = 60
 
 # --- API user load ---------------------------------------------------------------
 
@@ -242,7 +242,7 @@ def report_rows(updates: DataFrame, start: int | F.Column = 0) -> DataFrame:
     d = updates.dropDuplicates(["log_partition", "log_offset"]).select(
         "user_id", "log_time", "log_partition", "log_offset")
     d = running_aggregates(d, by=[], order=["log_time", "log_partition", "log_offset"],
-                           bucket=time_bucket("log_time", DAY_SECONDS),
+                           bucket=time_bucket("log_time", LOG_BUCKET_SECONDS),
                            measures={"_n": ("count", F.lit(1))})
     start_col = start if isinstance(start, F.Column) else F.lit(start)
     return d.select((start_col.cast("bigint") + F.col("_n")).alias("sn"),

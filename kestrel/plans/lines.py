@@ -22,7 +22,7 @@ from kestrel.sources.tables import stream_source
 
 ARRIVAL = ["arrival_time", "line_id"]
 # Seconds per bucket for running results along arrival time.
-ARRIVAL_BUCKET_SECONDS = 3600
+ARRIVAL_BUCKET_SECONDS = 60
 
 
 def arrival_bucket() -> Column:

@@ -13,9 +13,9 @@ from kestrel.plans import rides
 from kestrel.sources.tables import read_table
 
 # Offsets per bucket for order-dependent work along a log partition.
-OFFSET_BUCKET = 1 << 20
+OFFSET_BUCKET = 1 << 14
 # Seconds per bucket for order-dependent work along log time.
-DAY_SECONDS = 86400
+LOG_BUCKET_SECONDS = 60
 
 
 def dimension_changelog(updates: DataFrame, key: str, fields: list[str]) -> DataFrame:
@@ -24,7 +24,7 @@ def dimension_changelog(updates: DataFrame, key: str, fields: list[str]) -> Data
     count once."""
     updates = updates.dropDuplicates(["log_partition", "log_offset"])
     view = changelog_view(updates, key=key, order=["log_time", "log_partition", "log_offset"],
-                          bucket=time_bucket("log_time", DAY_SECONDS), image=F.col("payload"))
+                          bucket=time_bucket("log_time", LOG_BUCKET_SECONDS), image=F.col("payload"))
     return view.select(key, "change_seq", "op", *[F.col(f"image.{f}").alias(f) for f in fields])
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.geo import geo_point, within_radius
 from kestrel.operators.asof import asof_join
-from kestrel.operators.buckets import DEFAULT_MAX_BUCKET_ROWS, within_row_bound
 from kestrel.operators.joins import lookup_join
 from kestrel.operators.latest import latest_by_key
 from kestrel.sources.tables import read_table
@@ -73,25 +72,18 @@ def rider_versions(rider_updates: DataFrame) -> DataFrame:
 
 def enrich(events: DataFrame, *, drivers: DataFrame | None, riders: DataFrame | None,
            locations: DataFrame | None, drop_copies: bool,
-           size_source: DataFrame | None = None) -> DataFrame:
+           source: DataFrame | None = None) -> DataFrame:
     """Add driver, rider and location attributes to each event (left joins throughout).
 
     ``drivers`` and ``riders`` are version histories from :func:`dimension_versions`;
     any of the three may be ``None`` to skip that enrichment.  With ``drop_copies``,
     events landed twice are reduced to one inside the first as-of join.
 
-    One count over the inputs decides whether the as-of joins need to look for busy
-    (key, time bucket) pairs at all: if events and versions together are within the
-    row bound, none can be busy.  ``size_source`` may name a cheaper DataFrame with at
-    least as many rows as ``events`` (the raw log when ``events`` is derived from it).
+    ``source`` may name the raw log that ``events`` is derived from; the as-of joins then
+    read ids and times from it instead of deriving ``events`` again.
     """
     out = events
     dropped = False
-    histories = [v for v in (drivers, riders) if v is not None]
-    max_rows = DEFAULT_MAX_BUCKET_ROWS
-    if histories and within_row_bound([size_source if size_source is not None else events, *histories],
-                                      max_rows):
-        max_rows = None
     for versions, key, values in ((drivers, "driver_id", ["driver_name", "vehicle_type"]),
                                   (riders, "rider_id", ["rider_name", "membership_status"])):
         if versions is None:
@@ -100,8 +92,8 @@ def enrich(events: DataFrame, *, drivers: DataFrame | None, riders: DataFrame |
                         version_key=key, version_time="version_ts",
                         version_tiebreak=["log_offset", "log_partition"], values=values,
                         fact_tiebreak=["log_partition", "log_offset"],
-                        drop_fact_copies=drop_copies and not dropped, fact_source=events,
-                        max_bucket_rows=max_rows)
+                        drop_fact_copies=drop_copies and not dropped,
+                        fact_source=events if source is None else source)
         dropped = dropped or drop_copies
     if drop_copies and not dropped:
         out = out.dropDuplicates(["log_partition", "log_offset"])
@@ -124,28 +116,23 @@ def enrich_rides_matched(spark: SparkSession, base: str) -> DataFrame:
     """The variant enrichment with unbounded regular joins: every rider record and every
     driver record with a name pairs with each event of the same ids, whatever the times.
 
-    Equi-joins on the ids; AQE splits a busy driver's or rider's partition across
-    tasks.  Name filters are applied to the dimension sides before joining.  Copies of
-    events and records are removed after each join on keys that include the join key,
-    which the join's partitioning already satisfies, so no shuffle is spent on them.
+    Equi-joins on the ids.  Name filters and the removal of copies come before the joins
+    and nothing that needs a partitioning follows them, so that Spark can split a busy
+    driver or rider across tasks.
     """
-    events = read_table(spark, base, "ride_events")
+    ids = ["log_partition", "log_offset"]
+    events = read_table(spark, base, "ride_events").dropDuplicates(ids)
 
     def side(table: str, key: str, attr: str, name_col: str, prefix: str):
         d = read_table(spark, base, table)
-        return (d.where(F.col("payload").isNotNull() & F.col("payload.name").isNotNull())
+        return (d.where(F.col("payload").isNotNull() & F.col("payload.name").isNotNull()).dropDuplicates(ids)
                  .select(F.col(key), F.col("log_partition").alias(f"{prefix}_log_partition"),
                          F.col("log_offset").alias(f"{prefix}_log_offset"),
                          F.col("payload.name").alias(name_col), F.col(f"payload.{attr}").alias(attr)))
 
-    ids = ["log_partition", "log_offset"]
     riders = side("rider_updates", "rider_id", "membership_status", "rider_name", "rider")
     drivers = side("driver_updates", "driver_id", "vehicle_type", "driver_name", "driver")
-    out = (events.join(riders, "rider_id", "inner")
-                 .dropDuplicates(["rider_id", *ids, "rider_log_partition", "rider_log_offset"])
-                 .join(drivers, "driver_id", "inner")
-                 .dropDuplicates(["driver_id", *ids, "rider_log_partition", "rider_log_offset",
-                                  "driver_log_partition", "driver_log_offset"]))
+    out = events.join(riders, "rider_id", "inner").join(drivers, "driver_id", "inner")
     out = lookup_join(out, read_table(spark, base, "locations"), "location_id", ["city", "country"])
     return out.select("log_partition", "log_offset", "rider_log_partition", "rider_log_offset",
                       "driver_log_partition", "driver_log_offset", *ENRICHED_COLUMNS[2:])
@@ -166,16 +153,17 @@ ORDER_COLUMNS = ["ride_id", "request_time", "ingested_at", "log_offset", "log_pa
 
 def serving_rows(spark: SparkSession, base: str, *, drivers: bool = True, riders: bool = True,
                  locations: bool = True, columns: list[str] | None = None,
-                 candidates: Column | None = None) -> DataFrame:
+                 candidates: Column | None = None, recent: Column | None = None) -> DataFrame:
     """Serving rows (latest enriched row per ride) with only the enrichments asked for.
 
     ``columns`` limits the event columns carried (the latest-row aggregate takes its
     row as a struct, which the optimizer cannot prune by itself).  ``candidates`` is a
-    predicate on events that every qualifying ride must satisfy on at least one event
-    -- for instance "updated within the period", since a ride's latest update is in the
-    period exactly when one of its events is.  Only rides with such an event are then
-    reduced: their ids are matched with a semi join, which Spark broadcasts when the id
-    set is small, so the bulk of the log is filtered where it is read instead of shuffled.
+    predicate on events that every qualifying ride must satisfy on at least one event,
+    such as "ends near a point".  Only rides with such an event are then reduced: their ids
+    are matched with a semi join, which Spark broadcasts when the id set is small, so the
+    bulk of the log is filtered where it is read instead of shuffled.  ``recent`` is a
+    lower bound on request_time as a predicate: it holds for a ride's latest event if it
+    holds for any, so older events are left out where the log is read.
     """
     events = read_table(spark, base, "ride_events")
     keep = RIDE_COLUMNS if columns is None else [c for c in RIDE_COLUMNS if c in set(columns) | set(ORDER_COLUMNS)
@@ -183,11 +171,13 @@ def serving_rows(spark: SparkSession, base: str, *, drivers: bool = True, riders
                                                  | ({"rider_id"} if riders else set())
                                                  | ({"location_id"} if locations else set())]
     events = events.select(*keep)
+    if recent is not None:
+        events = events.where(recent)
     if candidates is not None:
         ids = events.where(candidates).select("ride_id").distinct()
         events = events.join(ids, "ride_id", "left_semi")
     latest = latest_ride_events(events)
-    out = enrich(latest, size_source=read_table(spark, base, "ride_events"),
+    out = enrich(latest, source=events,
                  drivers=driver_versions(read_table(spark, base, "driver_updates")) if drivers else None,
                  riders=rider_versions(read_table(spark, base, "rider_updates")) if riders else None,
                  locations=read_table(spark, base, "locations") if locations else None,
@@ -308,12 +298,16 @@ def top_drivers_by_revenue_of(serving: DataFrame, k: int = 10) -> DataFrame:
 
 def dashboard_all_time_of(serving: DataFrame) -> DataFrame:
     """Every dashboard tile over the whole serving table from one scan and one
-    aggregation (grouping sets), as (tile, label, value) rows."""
-    live = is_live()
-    g = (serving.withColumn("_live", live)
+    aggregation (grouping sets), as (tile, label, value) rows.
+
+    One row that stands for no ride is added, so that the totals exist without rides.
+    """
+    nothing = serving.sparkSession.range(1).select(F.lit(0).alias("_ride"))
+    rows = serving.withColumn("_ride", F.lit(1)).unionByName(nothing, allowMissingColumns=True)
+    g = (rows.withColumn("_live", is_live())
                 .groupingSets([[], ["city"], ["ride_status"], ["vehicle_type"], ["membership_status"]],
                               "city", "ride_status", "vehicle_type", "membership_status")
-                .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_rows"),
+                .agg(F.grouping_id().alias("_gid"), F.sum("_ride").alias("_rows"),
                      F.count_if("_live").alias("_live_rows"),
                      F.sum(F.when(F.col("_live"), F.col("amount"))).alias("_revenue"),
                      F.avg(F.when(F.col("_live"), F.col("amount"))).alias("_avg")))
@@ -331,7 +325,7 @@ def dashboard_all_time_of(serving: DataFrame) -> DataFrame:
                                                               value.cast("double").alias("value")))
                         for gid, t, label, value in tiles])
     out = g.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")).select("e.*")
-    counted = F.col("tile").isin("city", "membership_status")
+    counted = F.col("tile").isin("city", "ride_status", "vehicle_type", "membership_status")
     return out.where(~counted | (F.col("value") > 0))
 
 
@@ -345,7 +339,7 @@ def _recent_serving(spark, base, as_of: Column, lookback=DEFAULT_LOOKBACK, extra
     recent = F.col("request_time") > as_of - F.lit(lookback)
     return serving_rows(spark, base, drivers=dims.get("drivers", False), riders=dims.get("riders", False),
                         locations=dims.get("locations", False), columns=KPI_COLUMNS + list(extra),
-                        candidates=recent)
+                        recent=recent)
 
 
 def _all_serving(spark, base, extra=(), candidates: Column | None = None, **dims) -> DataFrame:

@@ -45,12 +45,10 @@ def test_asof_join_matches_brute_force(spark, facts, versions):
     f2 = f.unionAll(f)
     v = spark.createDataFrame([(k, T0 + dt.timedelta(seconds=t), o, val) for k, t, o, val in versions],
                               "k string, vts timestamp, off int, val string")
-    # A bound of two rows per (key, bucket) forces busy buckets to be cut further; None
-    # skips the count.
-    for max_rows in (2, 1_000_000, None):
+    for seconds in (1, 7):
         out = asof_join(f2, v, fact_key="k", fact_time="ts", version_key="k", version_time="vts",
                         version_tiebreak=["off"], values=["val"], fact_tiebreak=["id"],
-                        drop_fact_copies=True, bucket_seconds=7, max_bucket_rows=max_rows)
+                        drop_fact_copies=True, bucket_seconds=seconds)
         got = sorted((r.id, r.val) for r in out.collect())
         assert got == brute_asof(facts, versions)
 
@@ -66,15 +64,12 @@ def test_running_aggregates_match_brute_force(spark, rows):
     for i, (k, _) in enumerate(rows):
         vals = [v for (kk, v) in rows[: i + 1] if kk == k]
         want.append((i, sum(vals), len(vals), min(vals), max(vals)))
-    # A bound of two rows per (key, bucket) forces busy buckets to be cut further.
-    for max_rows in (2, 1_000_000):
-        out = running_aggregates(df, by=["k"], order=["seq"], bucket=int_bucket("seq", 4),
+    for width in (1, 4):
+        out = running_aggregates(df, by=["k"], order=["seq"], bucket=int_bucket("seq", width),
                                  measures={"s": ("sum", F.col("v")), "n": ("count", F.col("v")),
-                                           "lo": ("min", F.col("v")), "hi": ("max", F.col("v"))},
-                                 max_bucket_rows=max_rows)
+                                           "lo": ("min", F.col("v")), "hi": ("max", F.col("v"))})
         excl = running_aggregates(df, by=[], order=["seq"], bucket=int_bucket("seq", 3),
-                                  measures={"hi": ("max", F.col("v"))}, inclusive=False,
-                                  max_bucket_rows=max_rows)
+                                  measures={"hi": ("max", F.col("v"))}, inclusive=False)
         got = sorted((r.seq, r.s, r.n, r.lo, r.hi) for r in out.collect())
         assert got == want
         got_x = sorted((r.seq, r.hi) for r in excl.collect())
@@ -89,9 +84,8 @@ def test_previous_value_matches_brute_force(spark, rows):
     for i, (k, _) in enumerate(rows):
         earlier = [v for (kk, v) in rows[:i] if kk == k]
         want.append((i, earlier[-1] if earlier else None))
-    for max_rows in (1, 1_000_000):
-        out = previous_value(df, by=["k"], order=["seq"], bucket=int_bucket("seq", 3), value=F.col("v"),
-                             out="prev", max_bucket_rows=max_rows)
+    for width in (1, 3):
+        out = previous_value(df, by=["k"], order=["seq"], bucket=int_bucket("seq", width), value=F.col("v"), out="prev")
         got = sorted((r.seq, r.prev) for r in out.collect())
         assert got == want
 
@@ -140,29 +134,3 @@ def test_gap_sessions_match_brute_force(spark, rows):
                 n = 1
         want.append((k or "", start, last, n))
     assert got == sorted(want)
-
-
-def test_busy_bucket_is_cut_in_order(spark):
-    from kestrel.operators.buckets import order_value, refine_buckets
-
-    # One key holds 3,000 of 3,300 rows, all in one bucket; the other key and a null key
-    # hold 150 each.
-    df = (spark.range(0, 3300)
-               .select(F.col("id").alias("seq"),
-                       F.when(F.col("id") < 3000, "hot").when(F.col("id") < 3150, "cold")
-                        .otherwise(None).alias("k"))
-               .withColumn("b", F.lit(7).cast("bigint")))
-    out = refine_buckets(df, by=["k"], bucket="b", value=order_value(df, "seq"), max_rows=100)
-    rows = out.collect()
-    assert len(rows) == 3300
-    per = {}
-    for r in rows:
-        per.setdefault((r.k, r.b), []).append(r.seq)
-    hot = sorted((b, min(v), max(v), len(v)) for (k, b), v in per.items() if k == "hot")
-    assert len(hot) >= 20
-    assert all(n <= 300 for *_, n in hot)
-    # Later sub-buckets hold later rows only.
-    assert all(hot[i][2] < hot[i + 1][1] for i in range(len(hot) - 1))
-    assert all(7 * 1024 <= b < 8 * 1024 for b, *_ in hot)
-    assert len([1 for (k, _b) in per if k == "cold"]) >= 2
-    assert len([1 for (k, _b) in per if k is None]) >= 2
