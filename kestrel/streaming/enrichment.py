@@ -12,7 +12,7 @@ handled in ``foreachBatch``:
   among the inputs that are not idle -- an input that has landed nothing for
   ``idle_timeout`` of processing time no longer holds output back;
 * released rides are enriched with the batch as-of join over the histories and written
-  once, never revised.
+  once, never revised; a copy of a ride message that lands after its release is dropped.
 
 Every write is keyed by ``batch_id`` (overwriting that batch's folder), and the carried
 progress is a small per-batch document, so a batch replayed after a restart changes
@@ -146,6 +146,8 @@ class EnrichmentJob:
             released = pending.where(F.lit(False))
         else:
             released = pending.where((rt <= F.lit(bound)) & not_yet)
+        if prev_bound is not None:
+            released = self._first_release(released, batch_id, prev_bound)
         out = enrich(released.select(*RIDE_COLUMNS),
                      drivers=driver_versions(self._history("drivers", batch_id)),
                      riders=rider_versions(self._history("riders", batch_id)),
@@ -155,6 +157,18 @@ class EnrichmentJob:
             waiting = pending.where(rt > F.lit(bound)).agg(F.min("batch_id")).first()[0]
             state["oldest_pending"] = int(waiting) if waiting is not None else batch_id + 1
 
+    def _first_release(self, released: DataFrame, batch_id: int, prev_bound: int) -> DataFrame:
+        """``released`` without messages that an earlier batch wrote.  Only late rides can be
+        such copies, so written rides older than all of those are not read."""
+        message = ["log_partition", "log_offset", "request_time"]
+        oldest = released.where(F.unix_micros("request_time") <= F.lit(prev_bound)).agg(F.min("request_time")).first()[0]
+        if oldest is None:
+            return released
+        written = self.spark.read.schema(
+            "log_partition int, log_offset bigint, request_time timestamp, batch_id bigint").parquet(self.path("out"))
+        written = written.where((F.col("batch_id") < batch_id) & (F.col("request_time") >= F.lit(oldest)))
+        return released.join(written.select(*message), message, "left_anti")
+
     def finish(self, last_batch_id: int) -> None:
         """At the end of the input, release every ride still pending (written as one
         more batch)."""

@@ -51,7 +51,8 @@ def test_enrichment_stream_releases_when_an_input_is_idle(spark, tmp_path):
         # Made-up logs: drivers land once at the start, then fall silent.
         _land(spark, [ride(0, 10)], RIDE_SCHEMA, str(root / "rides" / "f0"))
         _land(spark, [ride(1, 100), ride(2, 200)], RIDE_SCHEMA, str(root / "rides" / "f1"))
-        _land(spark, [ride(3, 300)], RIDE_SCHEMA, str(root / "rides" / "f2"))
+        # The second message lands again, after its release.
+        _land(spark, [ride(3, 300), ride(1, 100)], RIDE_SCHEMA, str(root / "rides" / "f2"))
         _land(spark, [("u1", ("Ann", "member", ts(0)), 0, 0, ts(1))], RIDER_SCHEMA, str(root / "riders" / "f0"))
         _land(spark, [("u1", ("Ann", "member", ts(250)), 0, 1, ts(251))], RIDER_SCHEMA, str(root / "riders" / "f1"))
         _land(spark, [("u1", ("Ann", "member", ts(400)), 0, 2, ts(401))], RIDER_SCHEMA, str(root / "riders" / "f2"))
