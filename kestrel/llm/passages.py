@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.store import stored
-from kestrel.llm.words import runs, slices, text_bytes, words_of
+from kestrel.llm.words import Words, runs, slices, text_bytes, words_of
 from kestrel.sources.tables import read_table
 
 SEED_WORDS, SPREAD = 6, 16
@@ -33,7 +33,7 @@ DROP = 8
 
 
 def _seeds(texts: DataFrame) -> DataFrame:
-    """(seed, text_key, word, byte) of the sampled runs of each text."""
+    """(seed, text_key, word, byte, size) of the sampled runs of each text; size is in bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = words_of(batch.column("text"))
@@ -52,9 +52,10 @@ def _seeds(texts: DataFrame) -> DataFrame:
             _, offsets = text_bytes(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found[at].view(np.int64)), batch.column("text_key").take(pa.array(rows)),
-                 pa.array((at - firsts[rows]).astype(np.int32)), pa.array((words.starts[at] - offsets[rows]).astype(np.int32))],
-                ["seed", "text_key", "word", "byte"])
-    return texts.mapInArrow(run, "seed long, text_key long, word int, byte int")
+                 pa.array((at - firsts[rows]).astype(np.int32)), pa.array((words.starts[at] - offsets[rows]).astype(np.int32)),
+                 pa.array((words.ends[at + SEED_WORDS - 1] - words.starts[at]).astype(np.int32))],
+                ["seed", "text_key", "word", "byte", "size"])
+    return texts.mapInArrow(run, "seed long, text_key long, word int, byte int, size int")
 
 
 def chain(a: np.ndarray, b: np.ndarray, lengths: np.ndarray) -> list[list[int]]:
@@ -122,8 +123,8 @@ def _chains(hits: DataFrame, least: int) -> DataFrame:
                 first, last = path[0], path[-1]
                 if a[last] + lengths[last] - a[first] >= least:
                     k, m = cut[first], tails[last]
-                    yield (t["text_key"][k], t["source_key"][k], t["byte"][k], t["byte"][m], t["source_byte"][k],
-                           t["source_byte"][m], a[path] - a[first], b[path] - b[first], lengths[path])
+                    yield (t["text_key"][k], t["source_key"][k], t["byte"][k], t["last_byte"][m], t["source_byte"][k],
+                           t["source_last"][m], a[path] - a[first], b[path] - b[first], lengths[path])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -183,6 +184,11 @@ def align(x: np.ndarray, y: np.ndarray, starts: np.ndarray, source_starts: np.nd
     return starts[0] - left, p + right, source_starts[0] - left, q + right, matches + more
 
 
+def _whole(words: Words, first: int, end: int, low: int, high: int) -> slice:
+    """Words ``first`` to ``end`` less those that touch a cut at byte ``low`` or ``high``: they may be parts."""
+    return slice(first + int(words.starts[first] == low), end - int(words.ends[end - 1] == high))
+
+
 def _aligned(pairs: DataFrame, min_words: int) -> DataFrame:
     """Chains with the bytes around them on both sides become passages in bytes of their texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,9 +199,11 @@ def _aligned(pairs: DataFrame, min_words: int) -> DataFrame:
             rows = []
             for k, r in enumerate(batch.drop_columns(["x", "y"]).to_pylist()):
                 sides = []
-                for w, head, offset, at, low, relative in ((x, heads[0], offsets[0], "byte", "x_from", "starts"),
-                                                           (y, heads[1], offsets[1], "source_byte", "y_from", "source_starts")):
-                    own = slice(head[k], head[k + 1])
+                for w, head, offset, at, last, low, relative in (
+                        (x, heads[0], offsets[0], "byte", "last_byte", "x_from", "starts"),
+                        (y, heads[1], offsets[1], "source_byte", "source_last", "y_from", "source_starts")):
+                    own = _whole(w, head[k], head[k + 1], offset[k] if r[low] else -1,
+                                 offset[k] + r[last] - r[low] + MARGIN_BYTES)
                     begins, ends = w.starts[own] - offset[k] + r[low], w.ends[own] - offset[k] + r[low]
                     sides.append((w.hashes[own], begins, ends, np.searchsorted(begins, r[at]) + np.array(r[relative])))
                 a, b, c, d, matches = align(sides[0][0], sides[1][0], sides[0][3], sides[1][3], np.array(r["lengths"]))
@@ -217,11 +225,12 @@ def recurring(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
     seeds = stored(_seeds(texts), "seeds")
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("text_key", "word", "byte")).alias("first"), F.max("text_key").alias("last"))
+    first = (seeds.groupBy("seed").agg(F.min(F.struct("text_key", "word", "byte", "size")).alias("first"), F.max("text_key").alias("last"))
              .where("first.text_key < last").select("seed", "first"))
     hits = seeds.join(first, "seed").where("text_key > first.text_key").select(
         "text_key", F.col("first.text_key").alias("source_key"), "word", F.col("first.word").alias("source_word"),
-        "byte", F.col("first.byte").alias("source_byte")).distinct()
+        "byte", F.expr("byte + size").alias("last_byte"), F.col("first.byte").alias("source_byte"),
+        F.expr("first.byte + first.size").alias("source_last")).distinct()
     hits = hits.repartition("text_key", "source_key").sortWithinPartitions("text_key", "source_key", "word", "source_word")
     chains = stored(_chains(hits, min_words - 2 * (SPREAD - 1)), "chains")
 

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.llm import decontaminate, language_model, licenses, near_copies, packing, passages, shards, toxicity
 
@@ -224,3 +225,17 @@ def test_empty_tables(spark):
     assert decontaminate.decontaminate(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
     assert language_model.score(none, language_model.train(none)).count() == 0
     assert toxicity.score(none, toxicity.train(none.withColumn("toxic", none.doc_id))).count() == 0
+
+
+def test_passages_of_long_words_are_cut_between_characters(spark):
+    # Made-up words of 40 to 250 three-byte characters, so that 512 bytes end inside a character.
+    for size in (40, 170, 250):
+        word = lambda k: chr(0x4E00 + k) * size
+        shared = " ".join(word(k) for k in range(80))
+        texts = [f"{word(100 + k)} {shared} {word(200 + k)}" for k in range(3)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        kept = [bytes(r[0]).decode() for r in passages.without_repeats(docs).select(F.col("text").cast("binary")).collect()]
+        assert sum(t in texts for t in kept) == 1 and len(kept) == 3
+        whole = {word(k) for k in range(300)}
+        assert all(w in whole for t in kept for w in t.split())
+        assert all(len(t.split()) <= 34 for t in kept if t not in texts)
