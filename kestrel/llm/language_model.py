@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.hash_arrays import HashArrays, bucket_bits, write_bucket
-from kestrel.llm.store import stored
+from kestrel.llm.store import in_batches, stored
 from kestrel.llm.words import mix, slices, words_of
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
@@ -72,7 +72,7 @@ def _counted(texts: DataFrame, pairs: bool) -> DataFrame:
                 held, size = [], 0
         if held:
             yield from flush(held)
-    return texts.select("text").mapInArrow(run, "key long, n long")
+    return texts.select("text").transform(in_batches, run, "key long, n long")
 
 
 def discounts(counts: list[int]) -> list[float]:
@@ -205,8 +205,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 [batch.column("doc_id"), add(np.ones(len(tokens), np.int64)), add((n > 0).astype(np.int64)),
                  add(base), add(np.log10(p))], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(
+        in_batches, run, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def held_out(doc_id: Column, folds: int) -> Column:

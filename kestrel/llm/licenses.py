@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.store import in_batches
 from kestrel.llm.words import mix, runs, slices, words_of
 from kestrel.sources.tables import read_table
 
@@ -107,8 +108,8 @@ def scan(docs: DataFrame, notices: dict[str, str], contained: float = 0.8) -> Da
                     zip(*rows), (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64()))],
                     ["doc_id", "license", "first_word", "last_word", "containment"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, license string, first_word long, last_word long, containment double")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(
+        in_batches, run, "doc_id long, license string, first_word long, last_word long, containment double")
 
 
 def license_notices(spark: SparkSession, base: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
 from kestrel.llm.sketch import cells, count_sketch
-from kestrel.llm.store import stored
+from kestrel.llm.store import in_batches, stored
 from kestrel.llm.words import mix, row_bounds, shingles, slices, words_of
 from kestrel.sources.tables import read_table
 
@@ -86,7 +86,7 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                  pa.array([m for _, m, _ in found], pa.int32()), pa.array([r for _, _, r in found], pa.int32())],
                 ["doc_id", "text_key", "row_key", "set_key", "n", "prefix", "matches", "rare"])
 
-    return stored(texts.mapInArrow(run, "doc_id long, text_key long, row_key long, set_key long, n long, prefix array<long>, matches int, rare int"),
+    return stored(texts.transform(in_batches, run, "doc_id long, text_key long, row_key long, set_key long, n long, prefix array<long>, matches int, rare int"),
                   "shingle-sets")
 
 
@@ -105,7 +105,7 @@ def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, perce
                 [pa.array([set_key(s) for s in found], pa.int64()),
                  pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], ["set_key", "own"])
 
-    whole = stored(texts.mapInArrow(run, "set_key long, own array<long>"), "whole-sets")
+    whole = stored(texts.transform(in_batches, run, "set_key long, own array<long>"), "whole-sets")
     left = whole.select(F.col("set_key").alias("a"), F.col("own").alias("x"))
     right = whole.select(F.col("set_key").alias("b"), F.col("own").alias("y"))
     common = F.size(F.array_intersect("x", "y"))

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from kestrel.llm.store import in_batches
 from kestrel.llm.words import slices
 from kestrel.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 512
-#: Words whose ids a task remembers before it starts anew.
-CACHED_WORDS = 1_500_000
+#: Words whose ids a task remembers before it starts anew, and new ones tokenized at once.
+CACHED_WORDS, ENCODED_WORDS = 1_000_000, 8_192
 PACKED_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
@@ -81,7 +82,9 @@ class WordIds(dict):
         if len(self) > CACHED_WORDS:
             self.clear()
         new = list(set().union(*split) - self.keys())
-        self.update(zip(new, self.encode([w.decode() for w in new])))
+        for low in range(0, len(new), ENCODED_WORDS):
+            part = new[low:low + ENCODED_WORDS]
+            self.update(zip(part, self.encode([w.decode() for w in part])))
         # a special token's name may be written in any case, which only the whole text shows
         return [self.encode([t])[0] if "<|" in t else b"".join(map(self.__getitem__, w))
                 for t, w in zip(texts, split)]
@@ -118,7 +121,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
                  pa.array([p[1] for p in placed], pa.int64())],
                 ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PACKED_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(in_batches, run, PACKED_SCHEMA)
 
 
 def default_tokenizer() -> str:

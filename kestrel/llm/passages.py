@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.store import stored
+from kestrel.llm.store import in_batches, stored
 from kestrel.llm.words import Words, runs, slices, text_bytes, words_of
 from kestrel.sources.tables import read_table
 
@@ -55,7 +55,7 @@ def _seeds(texts: DataFrame) -> DataFrame:
                  pa.array((at - firsts[rows]).astype(np.int32)), pa.array((words.starts[at] - offsets[rows]).astype(np.int32)),
                  pa.array((words.ends[at + SEED_WORDS - 1] - words.starts[at]).astype(np.int32))],
                 ["seed", "text_key", "word", "byte", "size"])
-    return texts.mapInArrow(run, "seed long, text_key long, word int, byte int, size int")
+    return texts.transform(in_batches, run, "seed long, text_key long, word int, byte int, size int")
 
 
 def chain(a: np.ndarray, b: np.ndarray, lengths: np.ndarray) -> list[list[int]]:
@@ -143,7 +143,7 @@ def _chains(hits: DataFrame, least: int) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows), types)], names)
 
-    return hits.mapInArrow(run, _CHAINS)
+    return hits.transform(in_batches, run, _CHAINS)
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -214,7 +214,7 @@ def _aligned(pairs: DataFrame, min_words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
     names = ["text_key", "source_key", "from_byte", "to_byte", "source_from", "source_to", "n_words", "n_matched"]
-    return pairs.mapInArrow(run, ", ".join(f"{n} long" for n in names))
+    return pairs.transform(in_batches, run, ", ".join(f"{n} long" for n in names))
 
 
 def recurring(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.store import in_batches
+
 #: Counters; the array is 16 MB whatever the size of the input.
 BITS = 22
 BLOCKS = 64
@@ -44,7 +46,7 @@ def count_sketch(rows: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]], I
     def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"block": [key[0]], "counts": [_add(rows)]})
 
-    parts = rows.mapInArrow(count, "block int, counts binary").withColumn(
+    parts = rows.transform(in_batches, count, "block int, counts binary").withColumn(
         "part", F.pmod(F.spark_partition_id(), F.lit(FAN_IN)))
     halfway = parts.groupBy("block", "part").applyInPandas(add, "block int, counts binary")
     blocks = {r["block"]: r["counts"] for r in halfway.groupBy("block").applyInPandas(add, "block int, counts binary").collect()}

@@ -1,14 +1,26 @@
-"""Intermediate tables in the shared folder, which cut lineage and outlive lost executors."""
+"""Intermediate tables in the shared folder, which cut lineage and outlive lost executors, and
+Arrow batches small enough for long texts."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from kestrel.session import scratch_path
 
+#: Most bytes that Spark hands to Python at once; its own limit of 64 MB is held several times over.
+BATCH_BYTES = 4 << 20
+
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write the rows as Parquet below the checkpoint folder and read them again."""
     path = scratch_path(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def in_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``rows.mapInArrow`` with batches of about BATCH_BYTES; sets that limit for the session."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return rows.mapInArrow(function, schema)

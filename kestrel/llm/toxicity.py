@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.store import stored
+from kestrel.llm.store import in_batches, stored
 from kestrel.llm.words import slices, words_of
 from kestrel.sources.tables import read_table
 
@@ -116,7 +116,7 @@ def _measure(docs: DataFrame, toxic: bytes, ordinary: bytes, keep: list[str]) ->
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(most), pa.array(more)],
                                              [*keep, "most", "more"])
     columns = [F.col(c).cast("long") for c in keep]
-    return docs.select(*columns, "text").mapInArrow(run, ", ".join([*(f"{c} long" for c in keep), "most long", "more double"]))
+    return docs.select(*columns, "text").transform(in_batches, run, ", ".join([*(f"{c} long" for c in keep), "most long", "more double"]))
 
 
 def rising(hits: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -176,7 +176,7 @@ def score(docs: DataFrame, model: Classifier) -> DataFrame:
         for batch in slices(batches, "text"):
             found = _chance(*_saved(batch.column("text"), *pair), model.chances)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "score"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(in_batches, run, "doc_id long, score double")
 
 
 def keep_clean(docs: DataFrame, model: Classifier, threshold: float) -> DataFrame:
@@ -186,7 +186,7 @@ def keep_clean(docs: DataFrame, model: Classifier, threshold: float) -> DataFram
         for batch in slices(batches, "text"):
             found = _chance(*_saved(batch.column("text"), *pair), model.chances)
             yield batch.filter(pa.array(found < threshold))
-    return docs.mapInArrow(run, docs.schema)
+    return docs.transform(in_batches, run, docs.schema)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
-from kestrel.llm.store import stored
+from kestrel.llm.store import in_batches, stored
 from kestrel.llm.words import mix
 from kestrel.sources.tables import read_table
 
@@ -79,7 +79,7 @@ def _hashed(nodes: DataFrame, tables: int) -> DataFrame:
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(ids), pa.array(_keys(cells, labels, table)), pa.array(np.full(len(ids), home))],
                             ["node", "key", "home"])
-    return nodes.mapInArrow(run, "node long, key long, home boolean")
+    return nodes.transform(in_batches, run, "node long, key long, home boolean")
 
 
 def _close(pairs: DataFrame, cosine: float) -> DataFrame:
@@ -92,7 +92,7 @@ def _close(pairs: DataFrame, cosine: float) -> DataFrame:
                 x, y = (v / np.abs(v).max(axis=1, keepdims=True) for v in (x, y))
                 same = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1)) >= cosine
                 yield rows.select(["a", "b"]).filter(pa.array(same))
-    return pairs.mapInArrow(run, "a long, b long")
+    return pairs.transform(in_batches, run, "a long, b long")
 
 
 def near_vectors(rows: DataFrame, cosine: float = 0.98, tables: int = TABLES) -> DataFrame:

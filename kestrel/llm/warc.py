@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.store import stored
+from kestrel.llm.store import in_batches, stored
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
@@ -95,7 +95,7 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
             out.write(packer.compress(b"\r\n\r\n") + packer.flush())
         yield pa.RecordBatch.from_pydict({"path": [f"{folder.rstrip('/')}/{name}"]})
 
-    return stored(chunks.mapInArrow(write, "path string"), "archives")
+    return stored(chunks.transform(in_batches, write, "path string"), "archives")
 
 
 def _headers(source) -> dict[str, str]:
@@ -165,7 +165,7 @@ def read_archives(spark: SparkSession, archives: DataFrame, payloads: bool = Tru
                 if rows:
                     yield batch(rows)
 
-    return archives.repartition(max(1, archives.count())).mapInArrow(read, CHUNK_SCHEMA)
+    return archives.repartition(max(1, archives.count())).transform(in_batches, read, CHUNK_SCHEMA)
 
 
 def with_revisits(pages: DataFrame, key: str, digest: str, size: str) -> DataFrame:

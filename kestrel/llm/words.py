@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Rows are handled in slices of about this many text bytes; one longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
@@ -96,7 +97,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, offsets = text_bytes(batch.column(text))
+        sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy()
+        offsets = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
         low = 0
         while low < batch.num_rows:
             high = int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, side="right")) - 1
