@@ -66,19 +66,5 @@ def field(arr: Column, i: int) -> Column:
     return F.get(arr, i)
 
 
-def after_first(c: Column | str, sep: str) -> Column:
-    """Text after the first ``sep``; null when ``sep`` does not occur."""
-    c = _col(c)
-    pos = F.instr(c, sep)
-    return F.when(pos > 0, F.substring(c, pos + F.lit(len(sep)), F.lit(1 << 30)))
-
-
-def before_first(c: Column | str, sep: str) -> Column:
-    """Text before the first ``sep``; the whole text when ``sep`` does not occur."""
-    c = _col(c)
-    pos = F.instr(c, sep)
-    return F.when(pos > 0, F.substring(c, F.lit(1), pos - 1)).otherwise(c)
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

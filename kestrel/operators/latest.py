@@ -22,11 +22,6 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
              .drop("_latest_rn")
 
 
-def dedupe_log(df: DataFrame, id_cols: Sequence[str] = ("log_partition", "log_offset")) -> DataFrame:
-    """Drop rows landed twice: rows equal in the message position are copies."""
-    return df.dropDuplicates(list(id_cols))
-
-
 def upsert_merge(target: DataFrame, updates: DataFrame, keys: Sequence[str],
                  order: Sequence[Column]) -> DataFrame:
     """Apply keyed upserts where the incoming row always wins.

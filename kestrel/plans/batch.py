@@ -51,14 +51,17 @@ def api_user_load(spark: SparkSession, base: str) -> DataFrame:
 
 def bulk_load_users(spark: SparkSession, users: DataFrame, staging_path: str, table: str) -> None:
     """Stage users as headerless CSV, then append the staged rows into ``table``, whose
-    columns are all required.  A null in a staged row fails the load."""
+    columns are all required.  A null fails the load before anything is appended; line
+    breaks, quotes, blanks and empty strings arrive unchanged."""
     cols = ["first_name", "last_name", "country", "username", "password", "email"]
-    (users.select(*cols).write.mode("errorifexists").option("header", False)
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .csv(staging_path))
+    required = [F.coalesce(F.col(c), F.raise_error(F.lit(f"{c} is required")).cast("string")).alias(c) for c in cols]
+    # Staged rows hold no nulls, so the null marker is a character that no field is equal to.
+    form = {"header": False, "quoteAll": True, "escape": '"', "nullValue": "\x01", "emptyValue": "", "lineSep": "\n",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    users.select(*required).write.mode("errorifexists").options(**form).csv(staging_path)
     schema = ", ".join(f"{c} string" for c in cols)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(f'{c} string NOT NULL' for c in cols)}) USING parquet")
-    staged = spark.read.schema(schema).option("header", False).csv(staging_path)
+    staged = spark.read.schema(schema).options(**form, multiLine=True).csv(staging_path)
     staged.write.insertInto(table)
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def ensure_utc(spark: SparkSession) -> SparkSession:
-    """All calendar logic (days, hours, weekdays) is defined in UTC."""
+def session_defaults(spark: SparkSession) -> SparkSession:
+    """All calendar logic (days, hours, weekdays) is defined in UTC.  A JSON object may
+    repeat a field; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
@@ -65,4 +67,4 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "kestr
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    return ensure_utc(spark)
+    return session_defaults(spark)

@@ -110,6 +110,15 @@ def publish_records(records: DataFrame, path: str, quarantine_path: str) -> None
 
 # --- ride messages ---------------------------------------------------------------
 
+def _text_of(v: Column, name: str) -> Column:
+    """A string field's text.  Parsing drops how a number was written (1.50, 1e3), so that is
+    read from the message: the last number under this name that has the field's value."""
+    text = F.try_variant_get(v, f"$.{name}", "string")
+    written = F.regexp_extract_all("msg_value", F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda w: w.try_cast("double") == text.try_cast("double"))
+    return F.when(is_number_type(json_type(v, f"$.{name}")), F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)
+
+
 def decode_ride_values(records: DataFrame) -> DataFrame:
     """Decode ride message values into the declared ride schema, with a ``reject_reason``
     column that is null for accepted rows.
@@ -127,7 +136,7 @@ def decode_ride_values(records: DataFrame) -> DataFrame:
     reason = (F.when(vv.isNull(), F.lit("not valid JSON"))
                .when(~is_json_object(vv), F.lit("not a JSON object"))
                .when(bad_number, F.lit("non-numeric value in a number field")))
-    cols = {f: F.try_variant_get(vv, f"$.{f}", "string") for f in RIDE_STRING_FIELDS}
+    cols = {f: _text_of(vv, f) for f in RIDE_STRING_FIELDS}
     cols.update({f: F.try_variant_get(vv, f"$.{f}", "double") for f in RIDE_NUMBER_FIELDS})
     return d.select("line_id", *[cols[c].alias(c) for c in RIDE_MESSAGE_COLUMNS[1:]],
                     reason.alias("reject_reason"), "msg_value")

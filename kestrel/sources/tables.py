@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.session import ensure_utc
+from kestrel.session import session_defaults
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    ensure_utc(spark)
+    session_defaults(spark)
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
