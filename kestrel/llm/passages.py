@@ -4,7 +4,8 @@ Texts are sampled to seeds: in any SPREAD successive runs of SEED_WORDS words, t
 smallest hash.  Every seed is joined with its first occurrence, so a passage in a million
 documents makes a million rows and no pairs among them.  Seeds that two texts share are
 chained in order, with a cost for gaps; a Fenwick tree finds the best chain before each run.
-Chains long enough are aligned word by word and extended to the passage's ends.
+Chains long enough are aligned word by word, with the words around them, and split where these
+do not agree.
 """
 
 from __future__ import annotations
@@ -28,8 +29,6 @@ ALIKE = 0.8
 GAP_COST = 0.05
 #: Bytes read on both sides of a chain, for the words before its first and after its last seed.
 MARGIN_BYTES = 512
-#: An extension ends where it has fallen this far behind its best point.
-DROP = 8
 
 
 def _seeds(texts: DataFrame) -> DataFrame:
@@ -151,37 +150,68 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def _reach(same: np.ndarray) -> tuple[int, int]:
-    """How far a run of comparisons is worth following, and its matches."""
-    score = np.cumsum(np.where(same, 1, -2))
-    if not len(score):
-        return 0, 0
-    fallen = np.flatnonzero(np.maximum(np.maximum.accumulate(score), 0) - score > DROP)
-    score = score[:fallen[0]] if len(fallen) else score
-    best = int(score.argmax()) + 1 if len(score) and score.max() > 0 else 0
-    return best, int(same[:best].sum())
+def _peaks(same: np.ndarray, cost: int) -> list[tuple[int, int]]:
+    """Maximal scoring stretches (Ruzzo and Tompa) where a word that agrees gains 1 and another loses ``cost``."""
+    edges = np.flatnonzero(np.diff(np.r_[False, same, False])).tolist()
+    found: list[tuple[int, int, int, int]] = []  # from, to, score before, score after
+    score = last = 0
+    for first, end in zip(edges[::2], edges[1::2]):
+        low = score - cost * (first - last)
+        score, last = low + end - first, end
+        part = (first, end, low, score)
+        while True:
+            k = len(found) - 1
+            while k >= 0 and found[k][2] >= part[2]:
+                k -= 1
+            if k < 0 or found[k][3] >= part[3]:
+                break
+            part = (found[k][0], end, found[k][2], score)
+            del found[k:]
+        found.append(part)
+    return [part[:2] for part in found]
+
+
+def alike_parts(same: np.ndarray, least: int, cost: int = 2) -> Iterator[tuple[int, int]]:
+    """Stretches of ``least`` words or more of which ALIKE agree.
+
+    One in which fewer agree is split again at a higher cost, until all parts do.
+    """
+    for first, end in _peaks(same, cost):
+        if end - first >= least:
+            if same[first:end].sum() >= ALIKE * (end - first):
+                yield first, end
+            else:
+                yield from ((first + a, first + b) for a, b in alike_parts(same[first:end], least, cost + 1))
 
 
-def align(x: np.ndarray, y: np.ndarray, starts: np.ndarray, source_starts: np.ndarray, lengths: np.ndarray) -> tuple[int, int, int, int, int]:
-    """(from, to, source from, source to, matches) of the passage around a chain, in words of x and y.
+def align(x: np.ndarray, y: np.ndarray, starts: np.ndarray, source_starts: np.ndarray, lengths: np.ndarray,
+          least: int) -> list[tuple[int, int, int, int, int]]:
+    """(from, to, source from, source to, matches) of the passages along a chain, in words of x and y.
 
     Between two segments the words are matched along the first one's diagonal up to some word
     and along the second one's from there on, wherever that matches most.
     """
     n = min(starts[0], source_starts[0])
-    left, matches = _reach(x[starts[0] - n:starts[0]][::-1] == y[source_starts[0] - n:source_starts[0]][::-1])
+    lines = [(starts[0] - n, source_starts[0] - n, n, n)]  # from, source from, words and source words
     for k, (a, b, size) in enumerate(zip(starts, source_starts, lengths)):
-        matches += int(size)
+        lines.append((a, b, size, size))
+        p, q = a + size, b + size
         if k + 1 < len(starts):
-            p, q = a + size, b + size
-            n = int(min(starts[k + 1] - p, source_starts[k + 1] - q))
+            to, source_to = starts[k + 1], source_starts[k + 1]
+            n = int(min(to - p, source_to - q))
             ahead = np.r_[0, np.cumsum(x[p:p + n] == y[q:q + n])]
-            back = np.r_[0, np.cumsum((x[starts[k + 1] - n:starts[k + 1]] == y[source_starts[k + 1] - n:source_starts[k + 1]])[::-1])]
-            matches += int((ahead + back[::-1]).max()) if n else 0
-    p, q = starts[-1] + lengths[-1], source_starts[-1] + lengths[-1]
-    n = min(len(x) - p, len(y) - q)
-    right, more = _reach(x[p:p + n] == y[q:q + n])
-    return starts[0] - left, p + right, source_starts[0] - left, q + right, matches + more
+            back = np.r_[0, np.cumsum((x[to - n:to] == y[source_to - n:source_to])[::-1])]
+            turn = int((ahead + back[::-1]).argmax())
+            rest = n - turn
+            lines += [(p, q, turn, turn), (p + turn, q + turn, to - rest - p - turn, source_to - rest - q - turn),
+                      (to - rest, source_to - rest, rest, rest)]
+        else:
+            n = min(len(x) - p, len(y) - q)
+            lines.append((p, q, n, n))
+    same = np.concatenate([x[a:a + n] == y[b:b + m] if n == m else np.zeros(max(n, m), bool) for a, b, n, m in lines])
+    at, source_at = (np.concatenate([line[k] + np.minimum(np.arange(max(line[2:])), line[k + 2]) for line in lines]) for k in (0, 1))
+    return [(int(at[a]), int(at[b - 1]) + 1, int(source_at[a]), int(source_at[b - 1]) + 1, int(same[a:b].sum()))
+            for a, b in alike_parts(same, least) if at[b - 1] + 1 - at[a] >= least]
 
 
 def _whole(words: Words, first: int, end: int, low: int, high: int) -> slice:
@@ -206,10 +236,9 @@ def _aligned(pairs: DataFrame, min_words: int) -> DataFrame:
                                  offset[k] + r[last] - r[low] + MARGIN_BYTES)
                     begins, ends = w.starts[own] - offset[k] + r[low], w.ends[own] - offset[k] + r[low]
                     sides.append((w.hashes[own], begins, ends, np.searchsorted(begins, r[at]) + np.array(r[relative])))
-                a, b, c, d, matches = align(sides[0][0], sides[1][0], sides[0][3], sides[1][3], np.array(r["lengths"]))
-                if b - a >= min_words and matches >= ALIKE * max(b - a, d - c):
+                for a, b, c, d, matches in align(sides[0][0], sides[1][0], sides[0][3], sides[1][3], np.array(r["lengths"]), min_words):
                     rows.append((r["text_key"], r["source_key"], int(sides[0][1][a]), int(sides[0][2][b - 1]),
-                                 int(sides[1][1][c]), int(sides[1][2][d - 1]), int(b - a), matches))
+                                 int(sides[1][1][c]), int(sides[1][2][d - 1]), b - a, matches))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
@@ -245,7 +274,7 @@ def recurring(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     low, y = around(F.col("body"), "source_byte", "source_last")
     both = left.join(bodies.withColumnRenamed("text_key", "source_key"), "source_key").select(
         *left.columns, low.alias("y_from"), y.alias("y"))
-    return stored(_aligned(both, min_words), "passages")
+    return stored(_aligned(both, min_words).distinct(), "passages")
 
 
 def _copies(docs: DataFrame, min_words: int) -> DataFrame:

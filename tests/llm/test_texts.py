@@ -164,6 +164,17 @@ def test_recurring_passages_are_found_and_cut(spark):
     assert left.keys() == {1, 2, 3, 4, 5, 6, 8, 9} and left[1] + left[2] in (210 + 320, 150 + 381)
 
 
+def test_passages_around_unrelated_text_are_found_one_by_one(spark):
+    head, foot = words(60, 40), words(60, 41)
+    phrase = words(6, 42)
+    rows = [(1, " ".join(head + words(200, 43) + foot)), (2, " ".join(head + words(200, 44) + foot)),
+            (3, " ".join(words(60, 45) + words(40, 46) + phrase)), (4, " ".join(words(60, 45) + words(40, 47) + phrase))]
+    found = passages.repeated_passages(table(spark, rows)).collect()
+    texts = {i: t.encode() for i, t in rows}
+    assert sorted(texts[r.doc_id][r.from_byte:r.to_byte].decode() for r in found) == sorted(
+        " ".join(p) for p in (head, foot, words(60, 45)))
+
+
 def test_chain_keeps_order_and_pays_for_gaps():
     import numpy as np
     a, b = np.array([0, 20, 40, 60]), np.array([0, 500, 40, 60])
