@@ -2,7 +2,9 @@
 
 Texts are sampled to seeds: in any SPREAD successive runs of SEED_WORDS words, the one with the
 smallest hash.  Every seed is joined with its first occurrence, so a passage in a million
-documents makes a million rows and no pairs among them.  Seeds that two texts share are
+documents makes a million rows and no pairs among them.  Seeds of one passage may first occur
+in different texts, so whole runs of the least length are joined with their first occurrence
+too: an exact passage is always found in the first text that holds it.  What two texts share is
 chained in order, with a cost for gaps; a Fenwick tree finds the best chain before each run.
 Chains long enough are aligned word by word, with the words around them, and split where these
 do not agree.
@@ -31,30 +33,72 @@ GAP_COST = 0.05
 MARGIN_BYTES = 512
 
 
-def _seeds(texts: DataFrame) -> DataFrame:
+_PLACES = "seed long, text_key long, word int, byte int, size int"
+
+
+def _placed(batch: pa.RecordBatch, words: Words, found: np.ndarray, at: np.ndarray, n_words: int) -> pa.RecordBatch:
+    """The runs of ``n_words`` words from the words ``at`` on, as _PLACES."""
+    rows = words.rows[at]
+    firsts = np.searchsorted(words.rows, np.arange(batch.num_rows))
+    _, offsets = text_bytes(batch.column("text"))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found[at].view(np.int64)), batch.column("text_key").take(pa.array(rows)),
+         pa.array((at - firsts[rows]).astype(np.int32)), pa.array((words.starts[at] - offsets[rows]).astype(np.int32)),
+         pa.array((words.ends[at + n_words - 1] - words.starts[at]).astype(np.int32))],
+        ["seed", "text_key", "word", "byte", "size"])
+
+
+def _seeds(texts: DataFrame, n_words: int, spread: int) -> DataFrame:
     """(seed, text_key, word, byte, size) of the sampled runs of each text; size is in bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = words_of(batch.column("text"))
-            found, whole = runs(words, SEED_WORDS)
+            found, whole = runs(words, n_words)
             if not whole.any():
                 continue
             found = np.where(whole, found, np.uint64(2**64 - 1))
             chosen = np.zeros(len(found), bool)
-            n = max(len(found) - SPREAD + 1, 1)
-            lows = np.minimum.reduce([found[k:n + k] for k in range(min(SPREAD, len(found)))])
-            for k in range(min(SPREAD, len(found))):
+            n = max(len(found) - spread + 1, 1)
+            lows = np.minimum.reduce([found[k:n + k] for k in range(min(spread, len(found)))])
+            for k in range(min(spread, len(found))):
                 chosen[k:n + k] |= found[k:n + k] == lows
-            at = np.flatnonzero(chosen & whole)
-            rows = words.rows[at]
-            firsts = np.searchsorted(words.rows, np.arange(batch.num_rows))
-            _, offsets = text_bytes(batch.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[at].view(np.int64)), batch.column("text_key").take(pa.array(rows)),
-                 pa.array((at - firsts[rows]).astype(np.int32)), pa.array((words.starts[at] - offsets[rows]).astype(np.int32)),
-                 pa.array((words.ends[at + SEED_WORDS - 1] - words.starts[at]).astype(np.int32))],
-                ["seed", "text_key", "word", "byte", "size"])
-    return texts.transform(in_batches, run, "seed long, text_key long, word int, byte int, size int")
+            yield _placed(batch, words, found, np.flatnonzero(chosen & whole), n_words)
+    return texts.transform(in_batches, run, _PLACES)
+
+
+def _whole_runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """All runs of ``min_words`` words that may recur, as _PLACES.
+
+    Each holds ``spread`` successive shorter runs and so a sampled one, which recurs with it.
+    """
+    size = max(2 * min_words // 3, 1)
+    spread = min_words - size + 1
+    marks = stored(_seeds(texts, size, spread).select("seed", "text_key", "word"), "marks")
+    shared = marks.groupBy("seed").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
+    places = marks.join(shared, "seed", "left_semi").groupBy("text_key").agg(F.collect_set("word").alias("marked"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = words_of(batch.column("text"))
+            found, whole = runs(words, min_words)
+            marked, heads = batch.column("marked"), np.searchsorted(words.rows, np.arange(batch.num_rows))
+            at = np.asarray(marked.flatten()) + np.repeat(heads, np.asarray(marked.value_lengths()))
+            at = np.unique(np.maximum(at[:, None] - np.arange(spread), heads[words.rows[at]][:, None]))
+            at = at[at < len(found)]
+            at = at[whole[at]]
+            if len(at):
+                yield _placed(batch, words, found, at, min_words)
+    return texts.join(places, "text_key").dropDuplicates(["text_key"]).transform(in_batches, run, _PLACES)
+
+
+def _hits(places: DataFrame, n_words: int) -> DataFrame:
+    """Each run of ``n_words`` words beside its first occurrence, the one in the text with the smallest key."""
+    first = (places.groupBy("seed").agg(F.min(F.struct("text_key", "word", "byte", "size")).alias("first"), F.max("text_key").alias("last"))
+             .where("first.text_key < last").select("seed", "first"))
+    return places.join(first, "seed").where("text_key > first.text_key").select(
+        "text_key", F.col("first.text_key").alias("source_key"), "word", F.col("first.word").alias("source_word"),
+        F.lit(n_words).alias("n_words"), "byte", F.expr("byte + size").alias("last_byte"), F.col("first.byte").alias("source_byte"),
+        F.expr("first.byte + first.size").alias("source_last")).distinct()
 
 
 def chain(a: np.ndarray, b: np.ndarray, lengths: np.ndarray) -> list[list[int]]:
@@ -102,28 +146,36 @@ _CHAINS = ("text_key long, source_key long, byte int, last_byte int, source_byte
 
 
 def _chains(hits: DataFrame, least: int) -> DataFrame:
-    """Chains over at least ``least`` words, from hits sorted by text, source and word."""
+    """Chains over at least ``least`` words, from hits sorted by text and source."""
     names = [c.strip().split()[0] for c in _CHAINS.split(",")]
     types = [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.list_(pa.int32())] * 3
 
     def of(t: dict[str, np.ndarray]) -> Iterator[tuple]:
+        t = {c: v.astype(np.int64) for c, v in t.items()}
+        shift = t["source_word"] - t["word"]
+        order = np.lexsort((t["word"], shift, t["source_key"], t["text_key"]))
+        t, shift = {c: v[order] for c, v in t.items()}, shift[order]
         new = np.r_[True, (np.diff(t["text_key"]) != 0) | (np.diff(t["source_key"]) != 0)]
-        step, source_step = np.r_[0, np.diff(t["word"])], np.r_[0, np.diff(t["source_word"])]
-        cut = np.flatnonzero(new | (step != source_step) | (step > SPREAD + SEED_WORDS))
-        tails = np.r_[cut[1:], len(new)] - 1
-        a, b = t["word"][cut], t["source_word"][cut]
-        lengths = t["word"][tails] - a + SEED_WORDS
+        line = new | np.r_[True, np.diff(shift) != 0]
+        base = np.cumsum(line) << 32  # keeps the furthest end so far apart for each line
+        ends = np.maximum.accumulate(t["word"] + t["n_words"] + base) - base
+        cut = np.flatnonzero(line | (t["word"] > np.r_[0, ends[:-1]] + SPREAD))
+        segments = {c: t[c][cut] for c in ("text_key", "source_key", "word", "source_word", "byte", "source_byte")}
+        segments |= {c: np.maximum.reduceat(t[c], cut) for c in ("last_byte", "source_last")}
+        segments["length"] = ends[np.r_[cut[1:], len(new)] - 1] - segments["word"]
+        order = np.lexsort((segments["source_word"], segments["word"], np.cumsum(new)[cut]))
+        t = {c: v[order] for c, v in segments.items()}
+        a, b, lengths = t["word"], t["source_word"], t["length"]
         bounds = np.r_[np.flatnonzero(new[cut]), len(cut)]
-        wide = t["word"][tails[bounds[1:] - 1]] + SEED_WORDS - a[bounds[:-1]] >= least
+        wide = np.maximum.reduceat(a + lengths, bounds[:-1]) - a[bounds[:-1]] >= least
         for low, high in zip(bounds[:-1][wide], bounds[1:][wide]):
             own = [[0]] if high - low == 1 else chain(a[low:high], b[low:high], lengths[low:high])
             for path in own:
                 path = low + np.array(path)
-                first, last = path[0], path[-1]
-                if a[last] + lengths[last] - a[first] >= least:
-                    k, m = cut[first], tails[last]
+                k, m = path[0], path[-1]
+                if a[m] + lengths[m] - a[k] >= least:
                     yield (t["text_key"][k], t["source_key"][k], t["byte"][k], t["last_byte"][m], t["source_byte"][k],
-                           t["source_last"][m], a[path] - a[first], b[path] - b[first], lengths[path])
+                           t["source_last"][m], a[path] - a[k], b[path] - b[k], lengths[path])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -253,14 +305,9 @@ def recurring(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     source_from and source_to the one in the source.  Null, empty and short texts have none.
     """
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
-    seeds = stored(_seeds(texts), "seeds")
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("text_key", "word", "byte", "size")).alias("first"), F.max("text_key").alias("last"))
-             .where("first.text_key < last").select("seed", "first"))
-    hits = seeds.join(first, "seed").where("text_key > first.text_key").select(
-        "text_key", F.col("first.text_key").alias("source_key"), "word", F.col("first.word").alias("source_word"),
-        "byte", F.expr("byte + size").alias("last_byte"), F.col("first.byte").alias("source_byte"),
-        F.expr("first.byte + first.size").alias("source_last")).distinct()
-    hits = hits.repartition("text_key", "source_key").sortWithinPartitions("text_key", "source_key", "word", "source_word")
+    seeds = stored(_seeds(texts, SEED_WORDS, SPREAD), "seeds")
+    hits = _hits(seeds, SEED_WORDS).union(_hits(stored(_whole_runs(texts, min_words), "whole-runs"), min_words))
+    hits = hits.repartition("text_key", "source_key").sortWithinPartitions("text_key", "source_key")
     chains = stored(_chains(hits, min_words - 2 * (SPREAD - 1)), "chains")
 
     wanted = chains.select("text_key").union(chains.select("source_key")).distinct()

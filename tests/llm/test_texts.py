@@ -175,6 +175,23 @@ def test_passages_around_unrelated_text_are_found_one_by_one(spark):
         " ".join(p) for p in (head, foot, words(60, 45)))
 
 
+def test_passage_whose_halves_occur_elsewhere_is_found(spark):
+    passage = words(60, 50)
+    held = [passage[:30], passage[30:], passage, passage]
+    texts = [" ".join(words(40, 51 + k) + part + words(40, 61 + k)) for k, part in enumerate(held)]
+    keys = [r[0] for r in table(spark, enumerate(texts)).orderBy("doc_id").select(F.xxhash64("text")).collect()]
+    extra = 0
+    while max(keys[:2]) > min(keys[2:]):  # the halves' texts must come first
+        extra += 1
+        texts[:2] = [" ".join(words(40, 100 * extra + k) + held[k]) for k in (0, 1)]
+        texts[2:] = [" ".join(words(40, 100 * extra + k) + held[k]) for k in (2, 3)]
+        keys = [r[0] for r in table(spark, enumerate(texts)).orderBy("doc_id").select(F.xxhash64("text")).collect()]
+    found = passages.repeated_passages(table(spark, enumerate(texts))).collect()
+    assert [{r.doc_id, r.source_id} for r in found] == [{2, 3}]
+    (row,) = found
+    assert texts[row.doc_id].encode()[row.from_byte:row.to_byte].decode() == " ".join(passage)
+
+
 def test_chain_keeps_order_and_pays_for_gaps():
     import numpy as np
     a, b = np.array([0, 20, 40, 60]), np.array([0, 500, 40, 60])
