@@ -23,7 +23,10 @@ from kestrel.llm.store import in_batches, stored
 from kestrel.llm.words import Words, runs, slices, text_bytes, words_of
 from kestrel.sources.tables import read_table
 
-SEED_WORDS, SPREAD = 6, 16
+#: Short and dense enough that passages with a fifth of their words replaced keep some.
+SEED_WORDS, SPREAD = 5, 4
+#: Most words between two hits that make one segment.
+SKIP = 16
 MIN_WORDS = 50
 #: Share of a passage's words that must agree.
 ALIKE = 0.8
@@ -159,7 +162,7 @@ def _chains(hits: DataFrame, least: int) -> DataFrame:
         line = new | np.r_[True, np.diff(shift) != 0]
         base = np.cumsum(line) << 32  # keeps the furthest end so far apart for each line
         ends = np.maximum.accumulate(t["word"] + t["n_words"] + base) - base
-        cut = np.flatnonzero(line | (t["word"] > np.r_[0, ends[:-1]] + SPREAD))
+        cut = np.flatnonzero(line | (t["word"] > np.r_[0, ends[:-1]] + SKIP))
         segments = {c: t[c][cut] for c in ("text_key", "source_key", "word", "source_word", "byte", "source_byte")}
         segments |= {c: np.maximum.reduceat(t[c], cut) for c in ("last_byte", "source_last")}
         segments["length"] = ends[np.r_[cut[1:], len(new)] - 1] - segments["word"]
@@ -308,7 +311,7 @@ def recurring(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     seeds = stored(_seeds(texts, SEED_WORDS, SPREAD), "seeds")
     hits = _hits(seeds, SEED_WORDS).union(_hits(stored(_whole_runs(texts, min_words), "whole-runs"), min_words))
     hits = hits.repartition("text_key", "source_key").sortWithinPartitions("text_key", "source_key")
-    chains = stored(_chains(hits, min_words - 2 * (SPREAD - 1)), "chains")
+    chains = stored(_chains(hits, max(min_words // 5, 1)), "chains")
 
     wanted = chains.select("text_key").union(chains.select("source_key")).distinct()
     bodies = stored(texts.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])

@@ -192,6 +192,19 @@ def test_passage_whose_halves_occur_elsewhere_is_found(spark):
     assert texts[row.doc_id].encode()[row.from_byte:row.to_byte].decode() == " ".join(passage)
 
 
+def test_passages_with_scattered_edits_are_found(spark):
+    rng, rows = random.Random(7), []
+    for k in range(40):
+        passage = words(60, 700 + k)
+        edited = list(passage)
+        for at in rng.sample(range(60), 6):
+            edited[at] = f"other{k}x{at}"
+        rows += [(2 * k + side, " ".join(words(30, 800 + 2 * k + side) + part + words(30, 900 + 2 * k + side)))
+                 for side, part in enumerate((passage, edited))]
+    found = {frozenset((r.doc_id, r.source_id)) for r in passages.repeated_passages(table(spark, rows)).collect()}
+    assert found <= {frozenset((2 * k, 2 * k + 1)) for k in range(40)} and len(found) >= 39
+
+
 def test_chain_keeps_order_and_pays_for_gaps():
     import numpy as np
     a, b = np.array([0, 20, 40, 60]), np.array([0, 500, 40, 60])
