@@ -219,6 +219,17 @@ def test_license_notices(spark):
     assert licenses.bands_for(0.25) == 33 and 1 - 0.75 ** 33 >= licenses.COLLIDE
 
 
+def test_license_texts_headers_and_wordings(spark):
+    known = licenses.known_licenses()
+    whole = {name: texts[-1] for name, texts in known.items()}
+    rows = [(k, " ".join(words(50, k)) + "\n" + text) for k, text in enumerate(whole.values())]
+    header = "\n".join(" * " + line for line in re.findall(r".{1,60}(?: |$)", known["Apache-2.0"][1]))
+    rows += [(100, header), (101, "Released under the MIT License, as is"), (102, "(Licensed under CC BY-NC 4.0)"),
+             (103, known["MIT"][-1].replace("Software", "Program", 1))]
+    found = [(r.doc_id, r.license) for r in licenses.scan(table(spark, rows), known).orderBy("doc_id").collect()]
+    assert found == [*enumerate(whole), (100, "Apache-2.0"), (101, "MIT"), (102, "CC-BY-NC-4.0"), (103, "MIT")]
+
+
 def test_language_model_probabilities_sum_to_one(spark):
     model = language_model.train(table(spark, [(1, "a b a c"), (2, "a b b"), (3, None), (4, "c a b")]))
     assert (model.n_tokens, model.n_words) == (14, 4)
