@@ -1,11 +1,11 @@
-"""An interpolated modified Kneser-Ney bigram model, counted in Spark and read by memory map.
+"""An interpolated modified Kneser-Ney n-gram model, counted in Spark and read by memory map.
 
-    p(w | v) = max(c(vw) - D(c(vw)), 0) / c(v) + g(v) * q(w)
-    q(w)     = max(n(w) - E(n(w)), 0) / n + h / (V + 1)
+    p(w | h) = max(c(hw) - D(c(hw)), 0) / c(h) + g(h) * p(w | h less its first word)
+    p(w)     = max(n(w) - E(n(w)), 0) / n + u / (V + 1)
 
-c counts bigrams, n(w) the different words before w, and D and E are the three discounts of
-each order from its counts of counts.  g and h are the discounted mass.  A word is known by a
-64-bit hash and, inside a bigram, by its lower 32 bits.
+c counts n-grams of the highest order, and below it the different words before an n-gram, as
+n(w) does for words.  D and E are the three discounts of each order from its counts of counts.
+g and u are the discounted mass.  Words are 64-bit hashes, and n-grams are counted by all of them.
 """
 
 from __future__ import annotations
@@ -25,54 +25,59 @@ from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
 START, END = (int(x) for x in mix(np.array([101, 202], np.uint64)))
-_SPREAD = 0x9E3779B97F4A7C15
-_GATHER = pow(_SPREAD, -1, 1 << 64)
-_LOW = np.uint64(0xFFFFFFFF)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words with an end after each text, those before them, and each text's first index."""
+def grams_of(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the ``order`` - 1 words before each word and of itself, and each text's first index.
+
+    An end follows each text, and starts come before it.
+    """
     words = words_of(texts)
     counts = np.bincount(words.rows, minlength=len(texts)) + 1
     heads = np.cumsum(counts) - counts
     tokens = np.full(counts.sum(), END, np.uint64)
     tokens[np.arange(len(words.rows)) + words.rows] = words.hashes
-    before = np.roll(tokens, 1)
-    before[heads] = START
-    return tokens, before, heads
+    inside = np.arange(len(tokens)) - np.repeat(heads, counts)
+    return [np.where(inside < k, np.uint64(START), np.roll(tokens, k)) for k in range(order - 1, -1, -1)], heads
+
+
+def gram_keys(words: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each n-gram; a single word is its own."""
+    keys = words[0]
+    for word in words[1:]:
+        keys = mix(keys * _SPREAD + word)
+    return keys
 
 
-def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Reversible keys of bigrams whose top bits are even."""
-    return ((before & _LOW) << np.uint64(32) | (tokens & _LOW)) * np.uint64(_SPREAD)
+def _names(order: int) -> list[str]:
+    return [f"w{k}" for k in range(order)]
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys = keys[order]
-    heads = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[heads], np.add.reduceat(counts[order], heads)
+def _counted(texts: DataFrame, order: int) -> DataFrame:
+    """(w0, w1, ..., n): counts of n-grams, added up once per task for about a million tokens."""
+    names = _names(order)
 
+    def summed(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        words = [np.concatenate(column) for column in zip(*held)]
+        _, first, counts = np.unique(gram_keys(words), return_index=True, return_counts=True)
+        for low in range(0, len(first), 1 << 17):
+            at = first[low:low + (1 << 17)]
+            yield pa.RecordBatch.from_arrays([*(pa.array(w[at].view(np.int64)) for w in words),
+                                              pa.array(counts[low:low + (1 << 17)].astype(np.int64))], [*names, "n"])
 
-def _counted(texts: DataFrame, pairs: bool) -> DataFrame:
-    """(key, n): counts of words or bigrams, added up once per task for about 4 million tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush(held):
-            keys, counts = _summed(np.concatenate(held), np.ones(sum(map(len, held)), np.int64))
-            for low in range(0, len(keys), 1 << 18):
-                yield pa.RecordBatch.from_arrays([pa.array(keys[low:low + (1 << 18)].view(np.int64)),
-                                                  pa.array(counts[low:low + (1 << 18)])], ["key", "n"])
         held, size = [], 0
         for batch in slices(batches, "text"):
-            tokens, before, _ = tokens_of(batch.column("text"))
-            held.append(pair_keys(before, tokens) if pairs else tokens)
-            size += len(tokens)
-            if size >= 1 << 22:
-                yield from flush(held)
+            held.append(grams_of(batch.column("text"), order)[0])
+            size += len(held[-1][0])
+            if size >= 1 << 20:
+                yield from summed(held)
                 held, size = [], 0
         if held:
-            yield from flush(held)
-    return texts.select("text").transform(in_batches, run, "key long, n long")
+            yield from summed(held)
+    return (texts.select("text").transform(in_batches, run, ", ".join(f"{c} long" for c in [*names, "n"]))
+            .groupBy(names).agg(F.sum("n").alias("n")))
 
 
 def discounts(counts: list[int]) -> list[float]:
@@ -87,94 +92,80 @@ def discounts(counts: list[int]) -> list[float]:
     return [min(max(d, 0.0), k + 1.0) for k, d in enumerate(found)]
 
 
+@dataclass
+class Level:
+    """One order above single words.  grams: n-gram to (c(hw),); contexts: h to (c(h), g(h))."""
+
+    grams: HashArrays
+    contexts: HashArrays
+    discounts: list[float]
+
+
 @dataclass
 class Model:
-    """words: hash to (count, q, c(v), g(v)); pairs: bigram key to count."""
+    """words: hash to (count, p(w)); levels: from bigrams up."""
 
     words: HashArrays
-    pairs: HashArrays
-    discounts: list[float]
+    levels: list[Level]
     n_tokens: int
     n_words: int
     unseen: float
 
 
-def _top(key: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(key, 64 - bits).cast("int")
+def _written(rows: DataFrame, words: list[str], values: list[str], size: int, folder: str) -> HashArrays:
+    """``values`` of each n-gram of the columns ``words`` as sorted arrays in ``folder``."""
+    bits = bucket_bits(size)
 
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = gram_keys([batch.column(w).to_numpy().view(np.uint64) for w in words])
+            yield pa.RecordBatch.from_arrays([pa.array((keys >> np.uint64(64 - bits)).astype(np.int32)), pa.array(keys.view(np.int64)),
+                                              *(batch.column(v) for v in values)], ["bucket", "key", *values])
 
-def _files(listed: DataFrame) -> dict[int, tuple[str, int]]:
-    return {r["bucket"]: (r["path"], r["n"]) for r in listed.where("path IS NOT NULL").select("bucket", "path", "n").collect()}
-
+    def write(table: pa.Table) -> pa.Table:
+        keys = table.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        path = write_bucket(folder, keys[order], np.stack([table.column(v).to_numpy()[order] for v in values], axis=1))
+        return pa.table({"bucket": table.column("bucket")[:1].cast(pa.int64()), "path": [path], "n": [len(keys)]})
 
-def _write_pairs(pairs: DataFrame, bits: int, folder: str) -> DataFrame:
-    """Write each bucket of bigrams; returns its file, and partial sums by first and last word."""
-    def run(table: pa.Table) -> pa.Table:
-        keys, counts = _summed(table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy())
-        bucket = int(keys[0] >> np.uint64(64 - bits))
-        path = write_bucket(folder, keys, counts[:, None])
-        plain = keys * np.uint64(_GATHER)
-        rows = []
-        for first, word in ((True, plain >> np.uint64(32)), (False, plain & _LOW)):
-            order = np.argsort(word)
-            word, n = word[order], counts[order]
-            heads = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            added = [np.add.reduceat(x.astype(np.int64), heads) for x in (n, n == 1, n == 2, n >= 3)]
-            rows.append(pa.table({"first": np.full(len(heads), first), "word": word[heads].astype(np.int64),
-                                  "total": added[0], "n1": added[1], "n2": added[2], "n3": added[3]}))
-        sums = pa.concat_tables(rows)
-        file = {"bucket": [bucket], "path": [path], "n": [len(keys)]}
-        file |= {f"c{k}": [int((counts == k).sum())] for k in range(1, 5)}
-        return pa.concat_tables([sums, pa.table(file)], promote_options="default").select(names)
+    schema = ", ".join(["bucket int", "key long", *(f"{v} float" for v in values)])
+    files = (rows.select(*words, *(F.col(v).cast("float") for v in values)).transform(in_batches, keyed, schema)
+             .groupBy("bucket").applyInArrow(write, "bucket long, path string, n long").collect())
+    return HashArrays({r["bucket"]: (r["path"], r["n"]) for r in files}, bits, len(values))
 
-    schema = ("first boolean, word long, total long, n1 long, n2 long, n3 long, bucket long, path string, n long, "
-              "c1 long, c2 long, c3 long, c4 long")
-    names = [c.split()[0] for c in schema.split(", ")]
-    return stored(pairs.groupBy(_top(F.col("key"), bits).alias("top")).applyInArrow(run, schema), "bigrams")
 
+def _discounted(n: Column, d: list[float]) -> Column:
+    return F.when(n >= 3, d[2]).when(n == 2, d[1]).when(n == 1, d[0]).otherwise(0.0)
 
-def _write_words(words: DataFrame, bits: int, folder: str) -> DataFrame:
-    def run(table: pa.Table) -> pa.Table:
-        keys = table.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        values = np.stack([table.column(c).to_numpy() for c in ("n", "q", "total", "g")], axis=1)
-        path = write_bucket(folder, keys[order], values[order])
-        return pa.table({"bucket": [int(keys[0] >> np.uint64(64 - bits))], "path": [path], "n": [len(keys)]})
 
-    return stored(words.groupBy(_top(F.col("key"), bits).alias("top")).applyInArrow(run, "bucket long, path string, n long"),
-                  "words")
+def _discounts(grams: DataFrame) -> list[float]:
+    return discounts(list(grams.agg(*[F.count(F.when(F.col("n") == k, 1)) for k in range(1, 5)]).first()))
 
 
-def train(texts: DataFrame) -> Model:
-    """Fit the model on every row of ``texts`` (text); null is an empty text."""
+def train(texts: DataFrame, order: int = 3) -> Model:
+    """Fit a model of n-grams up to ``order`` words on every row of ``texts`` (text); null is an empty text."""
     spark = texts.sparkSession
-    words = stored(_counted(texts, pairs=False).groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+    words = stored(_counted(texts, 1), "word-counts")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     folder = scratch_path(spark, "language-model")
-    pair_bits, word_bits = bucket_bits(size["n"]), bucket_bits(size["v"])
-    pairs = _write_pairs(_counted(texts, pairs=True), pair_bits, f"{folder}/pairs")
-    sums = stored(pairs.where("word IS NOT NULL").groupBy("word").agg(
-        *[F.coalesce(F.sum(F.when(F.col("first") == side, F.col(c) if c != "different" else F.col("n1") + F.col("n2") + F.col("n3"))),
-                     F.lit(0)).alias(name) for side, c, name in (
-            (True, "total", "total"), (True, "n1", "n1"), (True, "n2", "n2"), (True, "n3", "n3"),
-            (False, "different", "different"))]), "word-sums")
-    counts = pairs.agg(*[F.coalesce(F.sum(f"c{k}"), F.lit(0)) for k in range(1, 5)]).first()
-    d = discounts(list(counts))
-    kinds = sums.agg(*[F.count(F.when(F.col("different") == k, 1)) for k in range(1, 5)],
-                     F.count(F.when(F.col("different") >= 3, 1)), F.coalesce(F.sum("different"), F.lit(0))).first()
-    e = discounts(list(kinds[:4]))
-    n = max(kinds[5], 1)
-    unseen = (e[0] * kinds[0] + e[1] * kinds[1] + e[2] * kinds[4]) / n / (size["v"] + 1) or 1.0
+    levels, names = [], _names(order)
+    grams = stored(_counted(texts, order), "grams") if order > 1 else words
+    while len(names) > 1:
+        d = _discounts(grams)
+        contexts = stored(grams.groupBy(names[:-1]).agg(F.sum("n").alias("total"), (F.sum(_discounted(F.col("n"), d)) / F.sum("n")).alias("g")),
+                          "contexts")
+        levels.insert(0, Level(_written(grams, names, ["n"], grams.count(), f"{folder}/grams-{len(names)}"),
+                               _written(contexts, names[:-1], ["total", "g"], contexts.count(), f"{folder}/contexts-{len(names)}"), d))
+        names = names[1:]
+        grams = stored(grams.groupBy(names).agg(F.count("*").alias("n")), "grams")
+    e = _discounts(grams)
+    all_n, mass = grams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(_discounted(F.col("n"), e)), F.lit(0.0))).first()
+    n = max(all_n, 1)
+    unseen = mass / n / (size["v"] + 1) or 1.0
     own = F.col("different")
-    off = F.when(own >= 3, e[2]).when(own == 2, e[1]).when(own == 1, e[0]).otherwise(0.0)
-    known = words.union(spark.createDataFrame([(int(np.uint64(START).astype(np.int64)), 0)], "key long, n long"))
-    table = known.withColumn("word", F.expr("key & 4294967295")).join(sums, "word", "left").fillna(0).select(
-        "key", F.col("n").cast("double"), (F.greatest(own - off, F.lit(0.0)) / n + unseen).alias("q"),
-        F.col("total").cast("double"),
-        F.when(F.col("total") > 0, (d[0] * F.col("n1") + d[1] * F.col("n2") + d[2] * F.col("n3")) / F.col("total"))
-        .otherwise(1.0).alias("g"))
-    return Model(HashArrays(_files(_write_words(table, word_bits, f"{folder}/words")), word_bits, 4),
-                 HashArrays(_files(pairs), pair_bits, 1), d, size["n"], size["v"], unseen)
+    table = words.join(grams.select(F.col(names[0]).alias("w0"), F.col("n").alias("different")), "w0", "left").fillna(0).select(
+        "w0", "n", (F.greatest(own - _discounted(own, e), F.lit(0.0)) / n + unseen).alias("q"))
+    return Model(_written(table, ["w0"], ["n", "q"], size["v"], f"{folder}/words"), levels, size["n"], size["v"], unseen)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -188,17 +179,16 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        off = np.array([0.0, *m.discounts])
         for batch in slices(batches, "text"):
-            tokens, before, heads = tokens_of(batch.column("text"))
-            different, where = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-            found = m.words.find(different).astype(np.float64)
-            n, q = found[where[:len(tokens)], 0], found[where[:len(tokens)], 1]
-            total, g = found[where[len(tokens):], 2], found[where[len(tokens):], 3]
-            pairs = m.pairs.find(pair_keys(before, tokens))[:, 0].astype(np.float64)
-            q = np.where(q > 0, q, m.unseen)
-            direct = np.maximum(pairs - off[np.minimum(pairs, 3).astype(int)], 0) / np.maximum(total, 1)
-            p = np.where(total > 0, direct + g * q, q)
+            words, heads = grams_of(batch.column("text"), len(m.levels) + 1)
+            tokens = words[-1]
+            n, p = m.words.find(tokens).astype(np.float64).T
+            p = np.where(p > 0, p, m.unseen)
+            for k, level in enumerate(m.levels, 2):
+                count = level.grams.find(gram_keys(words[-k:]))[:, 0].astype(np.float64)
+                total, g = level.contexts.find(gram_keys(words[-k:-1])).astype(np.float64).T
+                off = np.array([0.0, *level.discounts])[np.minimum(count, 3).astype(int)]
+                p = np.where(total > 0, np.maximum(count - off, 0) / np.maximum(total, 1) + g * p, p)
             base = np.log10((n + 1) / (m.n_tokens + m.n_words + 1))
             add = lambda x: pa.array(np.add.reduceat(x, heads))
             yield pa.RecordBatch.from_arrays(

@@ -239,6 +239,12 @@ def test_language_model_probabilities_sum_to_one(spark):
     assert all(r.score < 0 for r in scores.values())
 
 
+def test_language_model_sees_two_words_back(spark):
+    model = language_model.train(table(spark, [(k, "a x b" if k % 2 else "c x d") for k in range(40)]))
+    right, wrong = language_model.score(table(spark, [(1, "a x b"), (2, "a x d")]), model).orderBy("doc_id").collect()
+    assert right.score > wrong.score + 1
+
+
 def test_language_model_beats_single_words_on_held_out_text(spark):
     phrases = [" ".join(words(6, s)) for s in range(20)]
     rng = random.Random(3)
