@@ -245,6 +245,13 @@ def test_language_model_sees_two_words_back(spark):
     assert right.score > wrong.score + 1
 
 
+def test_grams_of_words_with_equal_low_bits_differ():
+    import numpy as np
+    word, other = np.array([5, 5 + (1 << 40)], np.uint64), np.array([9, 9], np.uint64)
+    for grams in ([word, other], [other, word], [other, word, other]):
+        assert len(set(language_model.gram_keys(grams).tolist())) == 2
+
+
 def test_language_model_beats_single_words_on_held_out_text(spark):
     phrases = [" ".join(words(6, s)) for s in range(20)]
     rng = random.Random(3)
