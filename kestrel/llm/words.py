@@ -76,8 +76,8 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Maximal runs of bytes other than ASCII white space, lower-cased over A-Z."""
+def word_ranges(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end of each maximal run of bytes other than ASCII white space, and the bytes."""
     data, offsets = text_bytes(texts)
     inside = ~_SPACE[data]
     begins, finishes = inside.copy(), inside.copy()
@@ -88,10 +88,29 @@ def words_of(texts: pa.Array) -> Words:
     begins[heads] = inside[heads]
     finishes[tails] = inside[tails]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    rows = np.searchsorted(offsets, starts, side="right") - 1
+    return np.searchsorted(offsets, starts, side="right") - 1, starts, ends, data
+
+
+def words_of(texts: pa.Array) -> Words:
+    """Words of all texts, lower-cased over A-Z."""
+    rows, starts, ends, data = word_ranges(texts)
     return Words(hash_words(data, starts, ends), rows, starts, ends, data)
 
 
+def lower_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Each word's place among the distinct ones, those (lower-cased over A-Z), and each word's row."""
+    rows, starts, ends, data = word_ranges(texts)
+    codes, distinct = encode_ranges(_LOWER[data[~_SPACE[data]]], np.r_[0, np.cumsum(ends - starts)])
+    return codes, distinct, rows
+
+
+def encode_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Adjoining byte ranges as places in the list of distinct ones, and that list."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    coded = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The rows of all batches in slices whose texts hold about SLICE_BYTES."""
     for batch in batches:
