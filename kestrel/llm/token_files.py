@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kestrel.llm.store import BATCH_BYTES, in_batches, stored
-from kestrel.llm.word_tokens import WordTokens, default_tokenizer
+from kestrel.llm.word_tokens import default_tokenizer, word_tokens
 from kestrel.llm.words import slices
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
+#: Texts of about so many bytes are tokenized at once.
+SLICE_BYTES = 2 << 20
 #: Stands for a null document id in the ``.docs`` files.
 NO_ID = -(1 << 63)
 INDEX_SCHEMA = "path string, width int, first_id long, documents long, tokens long"
@@ -41,7 +43,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
     width = 2 if max(vocabulary - 1, end_id) < 1 << 16 else 4
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, first, documents, tokens = WordTokens(tokenizer), None, 0, 0
+        words, first, documents, tokens = word_tokens(tokenizer), None, 0, 0
         store, place = fs.FileSystem.from_uri(folder)
         store.create_dir(place, recursive=True)
         name = uuid.uuid4().hex
@@ -49,7 +51,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
               store.open_output_stream(f"{place}/{name}.offsets", compression=None) as offsets_file,
               store.open_output_stream(f"{place}/{name}.docs", compression=None) as docs_file):
             offsets_file.write(np.zeros(1, "<u8").tobytes())
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", SLICE_BYTES):
                 ids, offsets = words.of(batch.column("text"), end_id)
                 doc_ids = batch.column("doc_id").fill_null(NO_ID).to_numpy()
                 first = int(doc_ids[0]) if first is None else first

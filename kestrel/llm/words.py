@@ -111,8 +111,8 @@ def encode_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa
     return coded.indices.to_numpy(), coded.dictionary
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches in slices whose texts hold about SLICE_BYTES."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices whose texts hold about ``size`` bytes."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -120,7 +120,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
         offsets = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
         low = 0
         while low < batch.num_rows:
-            high = int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, side="right")) - 1
+            high = int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1
             high = min(max(high, low + 1), batch.num_rows)
             yield batch.slice(low, high - low)
             low = high
