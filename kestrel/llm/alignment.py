@@ -2,7 +2,7 @@
 
 Byte offsets where tokens of both tokenizers end cut a text into groups: the smallest stretches
 that both tokenize independently.  A text is also cut before single spaces that start a word,
-where both always end a token.  So groups are found once per distinct word and put together.
+where both always end a token.  So groups are found once per distinct word of a slice and put together.
 
 Very long texts are cut into byte ranges anywhere and handled by many tasks.  A range is a
 :class:`Fragment`: an open head, closed text and an open tail.  Joining neighbouring fragments
@@ -17,6 +17,8 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,13 +31,16 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from kestrel.llm.store import in_batches, stored
+from kestrel.llm.word_tokens import gather
 from kestrel.llm.words import encode_ranges, slices, text_bytes
 from kestrel.sources.tables import read_table
 
 #: Longer texts are cut into ranges of so many bytes, and so many neighbours are joined at once.
 RANGE_BYTES, JOINED = 1 << 16, 16
-#: Distinct words and their bytes that a task remembers before it starts anew.
-CACHED_WORDS, CACHED_BYTES = 1_000_000, 64 << 20
+#: Texts of about so many bytes are aligned at once.
+SLICE_BYTES = 2 << 20
+#: Words that the first tokenizer takes at once.
+JOINED_WORDS = 256
 
 #: Bytes that can follow a space only if a word starts there: visible ASCII, and first bytes of
 #: longer characters except those that white space has too.
@@ -45,7 +50,7 @@ _STARTS_WORD[[0xE1, 0xE2, 0xE3]] = False
 
 STATS = ["n_a", "n_b", "n_groups", "n_links"]
 SLICE_SCHEMA = ("slice string, text_key long, doc_ids array<long>, start long, stats binary, sizes binary, codes binary, "
-                "pairs array<long>, links array<long>, word_pairs binary, word_sizes binary, word_groups array<string>")
+                "pairs array<long>, links array<long>, word_pairs binary, word_sizes binary, word_groups binary, group_sizes binary, changed boolean")
 PART_SCHEMA = ("text_key long, doc_id long, start long, n_a long, n_b long, n_groups long, n_links long, n_best long, "
                "count_sum long, groups string")
 
@@ -81,19 +86,26 @@ def fragment(data: bytes, start: int) -> tuple[Fragment, tuple[int, bytes] | Non
     return Fragment(data[:first], data[last:], start + last), closed
 
 
-def token_groups(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> tuple[list[str], list[tuple[int, int]]]:
-    """Groups and overlapping pairs of two token lists (id, end offset) over the same bytes."""
-    groups, links = [], []
-    i = j = first_a = first_b = 0
-    while i < len(a):
-        links.append((a[i][0], b[j][0]))
-        left, right = a[i][1], b[j][1]
-        i += left <= right
-        j += right <= left
-        if left == right:
-            groups.append(",".join(str(t) for t, _ in a[first_a:i]) + "|" + ",".join(str(t) for t, _ in b[first_b:j]))
-            first_a, first_b = i, j
-    return groups, links
+class Groups(NamedTuple):
+    """Token groups of adjoining words: figures per word, overlapping pairs and the groups as text."""
+
+    stats: np.ndarray
+    pairs: np.ndarray
+    pair_sizes: np.ndarray
+    text: np.ndarray
+    text_sizes: np.ndarray
+
+
+class Pool:
+    """Byte strings by number, laid end to end."""
+
+    def __init__(self, strings: list[bytes]):
+        self.sizes = np.array([len(s) for s in strings])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(strings), np.uint8)
+
+    def bytes_of(self, numbers: np.ndarray) -> np.ndarray:
+        return gather(self.data, self.starts[numbers], self.sizes[numbers])
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -103,8 +115,15 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
+def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of adjoining runs of ``values``; a run may be empty."""
+    ends = np.cumsum(sizes)
+    totals = np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values, axis=0, dtype=np.int64)])
+    return totals[ends] - totals[ends - sizes]
+
+
 class Aligner:
-    """Groups and links of words, remembered per distinct word.
+    """Tokenizes words with both tokenizers and finds their common groups.
 
     ``byte_level`` is a byte-level vocabulary, ``pieces`` a SentencePiece model that marks spaces
     only at the start of a piece.
@@ -115,75 +134,82 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=pieces)
         of = _byte_of_character()
+        known = {i: t for t, i in self.a.get_vocab(with_added_tokens=True).items()}
         # an added token's name is no byte-level text, and ordinary text never yields it
-        self.a_bytes = {i: bytes(of.get(c, 0) for c in t) for t, i in self.a.get_vocab(with_added_tokens=True).items()}
-        size = self.b.get_piece_size()
-        self.b_bytes = [bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i)
-                        else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(size)]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.bytes = 0
-        self.stats: list[tuple[int, ...]] = []
-        self.groups: list[str | None] = []
-        self.links: list[np.ndarray] = []
-
-    def _with_ends(self, ids: list[int], known) -> tuple[list[tuple[int, int]], bytes]:
-        parts = [known[i] for i in ids]
-        return list(zip(ids, np.cumsum([len(p) for p in parts]).tolist())), b"".join(parts)
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        from_a = self.a.encode_batch_fast(texts, add_special_tokens=False)
-        from_b = self.b.encode([t[1:] for t in texts], num_threads=1)  # it puts a space in front itself
-        for word, x, y in zip(words, from_a, from_b):
-            (a, a_text), (b, b_text) = self._with_ends(x.ids, self.a_bytes), self._with_ends(y, self.b_bytes)
-            self.places[word] = len(self.groups)
-            self.bytes += len(word)
-            groups, links = token_groups(a, b) if a_text == b_text == word else (None, [])
-            self.stats.append((len(a), len(b), len(groups or ()), len(links)))
-            self.groups.append(None if groups is None else ";".join(groups))
-            self.links.append(np.array([(i << 32) + j for i, j in links], np.int64))
-
-    def words(self, distinct: list[bytes]) -> tuple[np.ndarray, list[str | None], list[np.ndarray]]:
-        """Statistics, groups (null where a tokenizer changes the bytes) and links of each word."""
-        if len(self.places) > CACHED_WORDS or self.bytes > CACHED_BYTES:
-            self._forget()
-        self._learn([w for w in distinct if w not in self.places])
-        at = [self.places[w] for w in distinct]
-        return (np.array([self.stats[i] for i in at], np.int64).reshape(-1, 4), [self.groups[i] for i in at],
-                [self.links[i] for i in at])
-
-
-def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Sums of adjoining runs of ``values``; a run may be empty."""
-    ends = np.cumsum(sizes)
-    totals = np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values, axis=0, dtype=np.int64)])
-    return totals[ends] - totals[ends - sizes]
+        self.a_bytes = Pool([bytes(of.get(c, 0) for c in known.get(i, "")) for i in range(max(known) + 1)])
+        names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.b_bytes = Pool([bytes([int(t[1:-1], 16)]) if self.b.is_byte(i) else t.replace("▁", " ").encode()
+                             for i, t in enumerate(names)])
+        self.width = max(len(self.a_bytes.sizes), len(names))
+        self.decimals = Pool([b"%d%b" % (i, mark) for mark in (b",", b"|", b";") for i in range(self.width)])
+
+    def tokens(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the first tokenizer and the number per word, then those of the second."""
+        sizes = np.array([len(w) for w in words], np.int64)
+        joined = [[b"".join(words[k:k + JOINED_WORDS]).decode()] for k in range(0, len(words), JOINED_WORDS)]
+        a = np.concatenate([np.array(self.a.encode_batch_fast(t, add_special_tokens=False)[0].ids, np.int64) for t in joined])
+        # it never changes bytes, and every word ends a token
+        ends = np.searchsorted(np.cumsum(self.a_bytes.sizes[a]), np.cumsum(sizes)) + 1
+        pieces = self.b.encode([w[1:].decode() for w in words], num_threads=1)  # it puts a space in front itself
+        counts = np.array([len(x) for x in pieces], np.int64)
+        return a, np.diff(ends, prepend=0), np.fromiter(chain.from_iterable(pieces), np.int64, counts.sum()), counts
+
+    def groups(self, words: list[bytes]) -> tuple[np.ndarray, Groups]:
+        """Which words keep their bytes in both tokenizers, and the groups of all (none for the others)."""
+        a, a_counts, b, b_counts = self.tokens(words)
+        sizes = np.array([len(w) for w in words], np.int64)
+        sound = sums(self.b_bytes.sizes[b], b_counts) == sizes
+        same = np.frombuffer(b"".join(words), np.uint8)[np.repeat(sound, sizes)] == self.b_bytes.bytes_of(b[np.repeat(sound, b_counts)])
+        sound[sound] = sums(~same, sizes[sound]) == 0
+        a, b = a[np.repeat(sound, a_counts)], b[np.repeat(sound, b_counts)]
+        return sound, self.align(a, np.where(sound, a_counts, 0), b, np.where(sound, b_counts, 0))
+
+    def align(self, a: np.ndarray, a_counts: np.ndarray, b: np.ndarray, b_counts: np.ndarray) -> Groups:
+        """Groups of two token lists over the same bytes."""
+        a_ends, b_ends = np.cumsum(self.a_bytes.sizes[a]), np.cumsum(self.b_bytes.sizes[b])
+        first = np.searchsorted(b_ends, a_ends - self.a_bytes.sizes[a], side="right")
+        last = np.searchsorted(b_ends, a_ends)
+        overlaps = last - first + 1
+        closes_a = b_ends[last] == a_ends
+        closes_b = np.zeros(len(b), bool)
+        closes_b[last[closes_a]] = True
+
+        # a group's first tokens are followed by its second ones
+        a_group, b_group = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+        order = np.argsort(np.r_[2 * a_group, 2 * b_group + 1], kind="stable")
+        written = np.r_[a + self.width * closes_a, b + 2 * self.width * closes_b][order]
+        words = np.repeat(np.arange(len(a_counts)), a_counts), np.repeat(np.arange(len(b_counts)), b_counts)
+        lengths = np.bincount(np.concatenate(words)[order], self.decimals.sizes[written], len(a_counts)).astype(np.int64)
+        links = sums(overlaps, a_counts)
+        return Groups(np.stack([a_counts, b_counts, sums(closes_a, a_counts), links], axis=1),
+                      np.repeat(a << 32, overlaps) + gather(b, first, overlaps), links,
+                      self.decimals.bytes_of(written), lengths)
+
+
+@lru_cache(maxsize=1)
+def _aligner(byte_level: str, pieces: str) -> Aligner:
+    return Aligner(byte_level, pieces)
 
 
 def _slice_row(aligner: Aligner, batch: pa.RecordBatch) -> dict:
     """One row that holds all texts of a batch.  Texts that a tokenizer changes have no words."""
     data, offsets = text_bytes(batch.column("text"))
-    inner = cuts(data)
-    inner = np.union1d(inner, offsets[:-1])  # a word that crosses two texts is cut between them
+    inner = np.union1d(cuts(data), offsets[:-1])
     codes, distinct = encode_ranges(data, np.r_[inner, len(data)])
     sizes = np.diff(np.searchsorted(inner, offsets))
-    stats, groups, links = aligner.words(distinct.to_pylist())
-    sound = _sums(np.array([g is None for g in groups], np.int64)[codes], sizes) == 0
+    kept, found = aligner.groups(distinct.to_pylist())
+    sound = sums(~kept[codes], sizes) == 0
     codes, sizes = codes[np.repeat(sound, sizes)], np.where(sound, sizes, 0)
 
-    word_sizes = np.array([len(x) for x in links])
-    pairs, word_pairs = np.unique(np.concatenate(links), return_inverse=True)
-    used = np.repeat(np.bincount(codes, minlength=len(groups)), word_sizes)
+    pairs, word_pairs = np.unique(found.pairs, return_inverse=True)
+    used = np.repeat(np.bincount(codes, minlength=len(kept)), found.pair_sizes)
     counts = np.bincount(word_pairs, used, len(pairs)).astype(np.int64)
     first = batch.slice(0, 1).to_pylist()[0]
     return {"slice": os.urandom(16).hex(), "text_key": first["text_key"], "doc_ids": batch.column("doc_id").to_pylist(),
-            "start": first["start"], "stats": _sums(stats[codes], sizes).tobytes(), "sizes": sizes.astype("<i8").tobytes(),
-            "codes": codes.astype("<u4").tobytes(), "pairs": pairs, "links": counts,
-            "word_pairs": word_pairs.astype("<u4").tobytes(), "word_sizes": word_sizes.astype("<i8").tobytes(),
-            "word_groups": groups}
+            "start": first["start"], "changed": not sound.all(), "stats": sums(found.stats[codes], sizes).tobytes(),
+            "sizes": sizes.astype("<i8").tobytes(), "codes": codes.astype("<u4").tobytes(), "pairs": pairs, "links": counts,
+            "word_pairs": word_pairs.astype("<u4").tobytes(), "word_sizes": found.pair_sizes.astype("<i8").tobytes(),
+            "word_groups": found.text.tobytes(), "group_sizes": found.text_sizes.astype("<i8").tobytes()}
 
 
 def _schema(spark: SparkSession, ddl: str) -> pa.Schema:
@@ -198,8 +224,8 @@ def _slices_of(texts: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     schema = _schema(texts.sparkSession, SLICE_SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_level, pieces)
-        for batch in slices(batches, "text"):
+        aligner = _aligner(byte_level, pieces)
+        for batch in slices(batches, "text", SLICE_BYTES):
             whole = pc.is_null(batch.column("text_key"))
             parts = batch.filter(pc.invert(whole))
             for part in (batch.filter(whole), *(parts.slice(k, 1) for k in range(parts.num_rows))):
@@ -283,7 +309,7 @@ def _with_counts(slices_: DataFrame) -> DataFrame:
     def answered(some: DataFrame) -> DataFrame:
         return some.join(answers, "slice", "left").select(
             "text_key", "doc_ids", "start", "stats", "sizes", "codes", "word_pairs", "word_sizes", "word_groups",
-            F.col("found.total").alias("totals"), F.col("found.best").alias("bests")).transform(in_batches, run, PART_SCHEMA)
+            "group_sizes", F.col("found.total").alias("totals"), F.col("found.best").alias("bests")).transform(in_batches, run, PART_SCHEMA)
 
     # a column that is always or never null lets a reader of one half skip the other
     whole = answered(slices_.where("text_key is null")).withColumn("text_key", F.lit(None).cast("long"))
@@ -292,26 +318,28 @@ def _with_counts(slices_: DataFrame) -> DataFrame:
 
 
 def _parts(row: pa.RecordBatch, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The texts of one slice, a few megabytes of groups at a time."""
+    """The texts of one slice, about a megabyte of words at a time."""
     numbers = lambda name, kind: np.frombuffer(row.column(name)[0].as_py(), kind)
-    inner = lambda name: row.column(name).flatten()
-    sizes, codes = numbers("sizes", "<i8"), numbers("codes", "<u4")
-    word_pairs, word_sizes = numbers("word_pairs", "<u4"), numbers("word_sizes", "<i8")
-    links = np.stack([inner(c).to_numpy()[word_pairs] for c in ("bests", "totals")], axis=1) if len(word_pairs) \
-        else np.zeros((0, 2), np.int64)
-    sums = _sums(_sums(links, word_sizes)[codes], sizes)
-    stats = np.concatenate([numbers("stats", "<i8").reshape(-1, 4), sums], axis=1)
-    words = np.array(inner("word_groups").to_pylist(), object)
-    ends = np.cumsum(sizes)
-    doc_ids, n = inner("doc_ids"), len(sizes)
-    step = max(1, n * 50_000 // max(len(codes), 1))
-    for low in range(0, n, step):
-        high = min(low + step, n)
-        groups = [";".join(words[codes[e - s:e]]) for s, e in zip(sizes[low:high], ends[low:high])]
+    sizes, codes, word_pairs = numbers("sizes", "<i8"), numbers("codes", "<u4"), numbers("word_pairs", "<u4")
+    stats = numbers("stats", "<i8").reshape(-1, 4)
+    if len(word_pairs):
+        links = np.stack([row.column(c).flatten().to_numpy()[word_pairs] for c in ("bests", "totals")], axis=1)
+        stats = np.concatenate([stats, sums(sums(links, numbers("word_sizes", "<i8"))[codes], sizes)], axis=1)
+    else:
+        stats = np.pad(stats, ((0, 0), (0, 2)))
+    offsets = np.r_[0, np.cumsum(numbers("group_sizes", "<i8"))]
+    words = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), row.column("word_groups")[0].as_buffer()])
+    ends, doc_ids = np.r_[0, np.cumsum(sizes)], row.column("doc_ids").flatten()
+    low = 0
+    while low < len(sizes):
+        high = max(int(np.searchsorted(ends, ends[low] + 150_000, side="right")) - 1, low + 1)
+        joined = pa.LargeListArray.from_arrays(ends[low:high + 1] - ends[low], words.take(pa.array(codes[ends[low]:ends[high]])))
+        groups = pc.ascii_rtrim(pc.binary_join(joined.cast(pa.list_(pa.string())), ""), ";")
         columns = [pa.repeat(row.column(c)[0], high - low) for c in ("text_key", "start")]
         yield pa.RecordBatch.from_arrays(
-            [columns[0], doc_ids.slice(low, high - low), columns[1], *(pa.array(stats[low:high, c]) for c in range(6)),
-             pa.array(groups, pa.string())], schema=schema)
+            [columns[0], doc_ids.slice(low, high - low), columns[1],
+             *(pa.array(np.ascontiguousarray(c)) for c in stats[low:high].T), groups], schema=schema)
+        low = high
 
 
 def align_texts(docs: DataFrame, byte_level: str, pieces: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -335,7 +363,7 @@ def align_texts(docs: DataFrame, byte_level: str, pieces: str, range_bytes: int
     found = stored(_slices_of(whole.unionByName(parts), byte_level, pieces), "token-slices")
 
     # one changed part takes the tokens of its whole text
-    changed = stored(found.where(F.col("text_key").isNotNull() & F.exists("word_groups", F.isnull))
+    changed = stored(found.where(F.col("text_key").isNotNull() & F.col("changed"))
                      .select("text_key", F.get("doc_ids", F.lit(0)).alias("doc_id")).distinct(), "changed-texts")
     sound = found.join(changed, "text_key", "left_anti")
     none = texts.where("text is null").select("doc_id").unionByName(changed.select("doc_id"))

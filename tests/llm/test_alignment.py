@@ -9,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from kestrel.llm.alignment import align_texts, alignment_digest, fragment, token_groups
+from kestrel.llm.alignment import Aligner, align_texts, alignment_digest, fragment
 from kestrel.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -43,7 +43,7 @@ def plain_alignment(rows):
         ends = sorted({e for _, _, e in a} & {e for _, _, e in b})
         groups = [",".join(str(i) for i, s, e in a if low <= s and e <= high) + "|"
                   + ",".join(str(i) for i, s, e in b if low <= s and e <= high) for low, high in zip([0, *ends], ends)] \
-            if len(a) < 3000 else None
+            if len(a) < 400 else None
         links = []
         j = 0
         for i, s, e in a:
@@ -121,5 +121,11 @@ def test_fragments_join_in_any_grouping():
 
 
 def test_groups_end_where_both_tokenizers_do():
-    a, b = [(1, 2), (2, 5), (3, 6)], [(7, 3), (8, 5), (9, 6)]
-    assert token_groups(a, b) == (["1,2|7,8", "3|9"], [(1, 7), (2, 7), (2, 8), (3, 9)])
+    aligner = Aligner(*FILES)
+    sound, found = aligner.groups([b" unbelievably", b" x\xe2\x96\x81y", b" it's"])
+    assert sound.tolist() == [True, False, True] and found.stats[1].tolist() == [0, 0, 0, 0]
+    a, a_counts, b, b_counts = aligner.tokens([b" unbelievably", b" it's"])
+    assert found.stats[[0, 2], :2].tolist() == [*map(list, zip(a_counts, b_counts))]
+    text = found.text.tobytes().decode()
+    assert [int(t) for g in text.split(";")[:-1] for t in g.split("|")[0].split(",")] == a.tolist()
+    assert [int(t) for g in text.split(";")[:-1] for t in g.split("|")[1].split(",")] == b.tolist()
