@@ -9,15 +9,15 @@ Very long texts are cut into byte ranges anywhere and handled by many tasks.  A
 closes what lies between them, in any grouping, so a tree of joins finishes a text in few rounds.
 
 How often two tokens overlap is counted over all texts.  Texts are kept in slices of a few
-megabytes; a slice asks for the counts of its own pairs, so no task holds the whole table.
+megabytes.  Where the pairs are too many to send to every task, a slice gets those of its own.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -37,6 +37,8 @@ from kestrel.sources.tables import read_table
 
 #: Longer texts are cut into ranges of so many bytes, and so many neighbours are joined at once.
 RANGE_BYTES, JOINED = 1 << 16, 16
+#: Most token pairs whose counts are sent to every task: 24 MB.
+SENT_PAIRS = 1_000_000
 #: Texts of about so many bytes are aligned at once.
 SLICE_BYTES = 2 << 20
 #: Words that the first tokenizer takes at once.
@@ -49,8 +51,8 @@ _STARTS_WORD[0x21:0x7F] = _STARTS_WORD[0xC3:0xF5] = True
 _STARTS_WORD[[0xE1, 0xE2, 0xE3]] = False
 
 STATS = ["n_a", "n_b", "n_groups", "n_links"]
-SLICE_SCHEMA = ("slice string, text_key long, doc_ids array<long>, start long, stats binary, sizes binary, codes binary, "
-                "pairs array<long>, links array<long>, word_pairs binary, word_sizes binary, word_groups binary, group_sizes binary, changed boolean")
+SLICE_SCHEMA = ("slice string, text_key long, doc_ids array<long>, start long, changed boolean, pairs array<long>, "
+                "links array<long>, sizes binary, codes binary, a binary, a_counts binary, b binary, b_counts binary")
 PART_SCHEMA = ("text_key long, doc_id long, start long, n_a long, n_b long, n_groups long, n_links long, n_best long, "
                "count_sum long, groups string")
 
@@ -87,11 +89,10 @@ def fragment(data: bytes, start: int) -> tuple[Fragment, tuple[int, bytes] | Non
 
 
 class Groups(NamedTuple):
-    """Token groups of adjoining words: figures per word, overlapping pairs and the groups as text."""
+    """Token groups of adjoining words: figures per word, overlapping token pairs and the groups as text."""
 
     stats: np.ndarray
-    pairs: np.ndarray
-    pair_sizes: np.ndarray
+    links: np.ndarray
     text: np.ndarray
     text_sizes: np.ndarray
 
@@ -154,15 +155,15 @@ class Aligner:
         counts = np.array([len(x) for x in pieces], np.int64)
         return a, np.diff(ends, prepend=0), np.fromiter(chain.from_iterable(pieces), np.int64, counts.sum()), counts
 
-    def groups(self, words: list[bytes]) -> tuple[np.ndarray, Groups]:
-        """Which words keep their bytes in both tokenizers, and the groups of all (none for the others)."""
+    def sound_tokens(self, words: list[bytes]) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """Which words keep their bytes in both tokenizers, and :meth:`tokens` without those of the others."""
         a, a_counts, b, b_counts = self.tokens(words)
         sizes = np.array([len(w) for w in words], np.int64)
         sound = sums(self.b_bytes.sizes[b], b_counts) == sizes
         same = np.frombuffer(b"".join(words), np.uint8)[np.repeat(sound, sizes)] == self.b_bytes.bytes_of(b[np.repeat(sound, b_counts)])
         sound[sound] = sums(~same, sizes[sound]) == 0
         a, b = a[np.repeat(sound, a_counts)], b[np.repeat(sound, b_counts)]
-        return sound, self.align(a, np.where(sound, a_counts, 0), b, np.where(sound, b_counts, 0))
+        return sound, (a, np.where(sound, a_counts, 0), b, np.where(sound, b_counts, 0))
 
     def align(self, a: np.ndarray, a_counts: np.ndarray, b: np.ndarray, b_counts: np.ndarray) -> Groups:
         """Groups of two token lists over the same bytes."""
@@ -180,9 +181,8 @@ class Aligner:
         written = np.r_[a + self.width * closes_a, b + 2 * self.width * closes_b][order]
         words = np.repeat(np.arange(len(a_counts)), a_counts), np.repeat(np.arange(len(b_counts)), b_counts)
         lengths = np.bincount(np.concatenate(words)[order], self.decimals.sizes[written], len(a_counts)).astype(np.int64)
-        links = sums(overlaps, a_counts)
-        return Groups(np.stack([a_counts, b_counts, sums(closes_a, a_counts), links], axis=1),
-                      np.repeat(a << 32, overlaps) + gather(b, first, overlaps), links,
+        return Groups(np.stack([a_counts, b_counts, sums(closes_a, a_counts), sums(overlaps, a_counts)], axis=1),
+                      np.repeat(a << 32, overlaps) + gather(b, first, overlaps),
                       self.decimals.bytes_of(written), lengths)
 
 
@@ -191,25 +191,33 @@ def _aligner(byte_level: str, pieces: str) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """32-bit numbers as all their lowest bytes, then the next ones; small numbers compress well so."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
 def _slice_row(aligner: Aligner, batch: pa.RecordBatch) -> dict:
     """One row that holds all texts of a batch.  Texts that a tokenizer changes have no words."""
     data, offsets = text_bytes(batch.column("text"))
     inner = np.union1d(cuts(data), offsets[:-1])
     codes, distinct = encode_ranges(data, np.r_[inner, len(data)])
     sizes = np.diff(np.searchsorted(inner, offsets))
-    kept, found = aligner.groups(distinct.to_pylist())
+    kept, tokens = aligner.sound_tokens(distinct.to_pylist())
     sound = sums(~kept[codes], sizes) == 0
     codes, sizes = codes[np.repeat(sound, sizes)], np.where(sound, sizes, 0)
 
-    pairs, word_pairs = np.unique(found.pairs, return_inverse=True)
-    used = np.repeat(np.bincount(codes, minlength=len(kept)), found.pair_sizes)
-    counts = np.bincount(word_pairs, used, len(pairs)).astype(np.int64)
+    found = aligner.align(*tokens)
+    pairs, at = np.unique(found.links, return_inverse=True)
+    used = np.repeat(np.bincount(codes, minlength=len(kept)), found.stats[:, 3])
     first = batch.slice(0, 1).to_pylist()[0]
     return {"slice": os.urandom(16).hex(), "text_key": first["text_key"], "doc_ids": batch.column("doc_id").to_pylist(),
-            "start": first["start"], "changed": not sound.all(), "stats": sums(found.stats[codes], sizes).tobytes(),
-            "sizes": sizes.astype("<i8").tobytes(), "codes": codes.astype("<u4").tobytes(), "pairs": pairs, "links": counts,
-            "word_pairs": word_pairs.astype("<u4").tobytes(), "word_sizes": found.pair_sizes.astype("<i8").tobytes(),
-            "word_groups": found.text.tobytes(), "group_sizes": found.text_sizes.astype("<i8").tobytes()}
+            "start": first["start"], "changed": not sound.all(), "pairs": pairs,
+            "links": np.bincount(at, used, len(pairs)).astype(np.int64), "sizes": _planes(sizes), "codes": _planes(codes),
+            } | dict(zip(("a", "a_counts", "b", "b_counts"), map(_planes, tokens)))
 
 
 def _schema(spark: SparkSession, ddl: str) -> pa.Schema:
@@ -288,47 +296,56 @@ def _long_parts(texts: DataFrame, range_bytes: int) -> DataFrame:
                                                                F.col("tail").alias("text"))))
 
 
-def _with_counts(slices_: DataFrame) -> DataFrame:
-    """Parts (PART_SCHEMA) of the texts in all slices, with the corpus-wide counts of their links."""
+def _with_counts(slices_: DataFrame, aligner: Callable[[], Aligner], sent_pairs: int) -> DataFrame:
+    """Parts (PART_SCHEMA) of the texts in all slices, with the corpus-wide counts of their links.
+
+    Up to ``sent_pairs`` different pairs are sent to every task.  Beyond, each slice is joined with
+    the counts of its own pairs.
+    """
+    spark, schema = slices_.sparkSession, _schema(slices_.sparkSession, PART_SCHEMA)
     pairs = slices_.select("slice", F.posexplode(F.arrays_zip("pairs", "links")).alias("at", "p")).select(
         "slice", "at", F.col("p.pairs").alias("pair"), F.col("p.links").alias("n"))
-    counts = stored(pairs.groupBy("pair").agg(F.sum("n").alias("total")), "pair-counts")
-    partner = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))
-    highest = counts.groupBy(partner.alias("b")).agg(F.max("total").alias("highest"))
-    counts = counts.withColumn("b", partner).join(highest, "b").select(
-        "pair", "total", (F.col("total") == F.col("highest")).cast("long").alias("best"))
-    answers = pairs.join(counts, "pair").groupBy("slice").agg(
-        F.array_sort(F.collect_list(F.struct("at", "total", "best"))).alias("found"))
-    schema = _schema(slices_.sparkSession, PART_SCHEMA)
+    partner = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).alias("b")
+    totals = stored(pairs.groupBy("pair").agg(F.sum("n").alias("total")).select("*", partner), "pair-totals")
+    highest = totals.groupBy("b").agg(F.max("total").alias("highest"))
+    counts = stored(totals.join(highest, "b").select(
+        "pair", "total", (F.col("total") == F.col("highest")).cast("long").alias("best")), "pair-counts")
+
+    if counts.count() <= sent_pairs:
+        sent = spark.sparkContext.broadcast(counts.orderBy("pair").toPandas().to_numpy(np.int64))
+
+        def answers(row: pa.RecordBatch) -> np.ndarray:
+            return sent.value[np.searchsorted(sent.value[:, 0], row.column("pairs").flatten().to_numpy()), 1:]
+
+        asked = slices_
+    else:
+        found = pairs.join(counts, "pair").groupBy("slice").agg(
+            F.array_sort(F.collect_list(F.struct("at", "total", "best"))).alias("found"))
+        asked = slices_.join(found, "slice", "left").select(
+            *slices_.columns, F.col("found.total").alias("totals"), F.col("found.best").alias("bests"))
+
+        def answers(row: pa.RecordBatch) -> np.ndarray:
+            return np.stack([row.column(c).flatten().to_numpy() for c in ("totals", "bests")], axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                yield from _parts(batch.slice(k, 1), schema)
-
-    def answered(some: DataFrame) -> DataFrame:
-        return some.join(answers, "slice", "left").select(
-            "text_key", "doc_ids", "start", "stats", "sizes", "codes", "word_pairs", "word_sizes", "word_groups",
-            "group_sizes", F.col("found.total").alias("totals"), F.col("found.best").alias("bests")).transform(in_batches, run, PART_SCHEMA)
+            for row in (batch.slice(k, 1) for k in range(batch.num_rows)):
+                yield from _parts(row, aligner(), answers(row), schema)
 
     # a column that is always or never null lets a reader of one half skip the other
-    whole = answered(slices_.where("text_key is null")).withColumn("text_key", F.lit(None).cast("long"))
-    parts = answered(slices_.where("text_key is not null")).withColumn("text_key", F.coalesce("text_key", F.lit(0)))
-    return whole.unionByName(parts)
+    whole = asked.where("text_key is null").transform(in_batches, run, PART_SCHEMA).withColumn("text_key", F.lit(None).cast("long"))
+    parts = asked.where("text_key is not null").transform(in_batches, run, PART_SCHEMA)
+    return whole.unionByName(parts.withColumn("text_key", F.coalesce("text_key", F.lit(0))))
 
 
-def _parts(row: pa.RecordBatch, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _parts(row: pa.RecordBatch, aligner: Aligner, answers: np.ndarray, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The texts of one slice, about a megabyte of words at a time."""
-    numbers = lambda name, kind: np.frombuffer(row.column(name)[0].as_py(), kind)
-    sizes, codes, word_pairs = numbers("sizes", "<i8"), numbers("codes", "<u4"), numbers("word_pairs", "<u4")
-    stats = numbers("stats", "<i8").reshape(-1, 4)
-    if len(word_pairs):
-        links = np.stack([row.column(c).flatten().to_numpy()[word_pairs] for c in ("bests", "totals")], axis=1)
-        stats = np.concatenate([stats, sums(sums(links, numbers("word_sizes", "<i8"))[codes], sizes)], axis=1)
-    else:
-        stats = np.pad(stats, ((0, 0), (0, 2)))
-    offsets = np.r_[0, np.cumsum(numbers("group_sizes", "<i8"))]
-    words = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), row.column("word_groups")[0].as_buffer()])
+    sizes, codes, *tokens = (_numbers(row.column(c)[0].as_py()) for c in ("sizes", "codes", "a", "a_counts", "b", "b_counts"))
+    found = aligner.align(*tokens)
+    counted = sums(answers[np.unique(found.links, return_inverse=True)[1]], found.stats[:, 3])
+    stats = sums(np.concatenate([found.stats, counted[:, ::-1]], axis=1)[codes], sizes)
+    offsets = np.r_[0, np.cumsum(found.text_sizes)]
+    words = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(found.text)])
     ends, doc_ids = np.r_[0, np.cumsum(sizes)], row.column("doc_ids").flatten()
     low = 0
     while low < len(sizes):
@@ -342,7 +359,8 @@ def _parts(row: pa.RecordBatch, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         low = high
 
 
-def align_texts(docs: DataFrame, byte_level: str, pieces: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def align_texts(docs: DataFrame, byte_level: str, pieces: str, range_bytes: int = RANGE_BYTES,
+                sent_pairs: int = SENT_PAIRS) -> DataFrame:
     """Token groups of both tokenizers for each text of ``docs`` (doc_id, text).
 
     Returns PART_SCHEMA rows.  A text of up to ``range_bytes`` is one row with a null text_key.  A
@@ -369,7 +387,7 @@ def align_texts(docs: DataFrame, byte_level: str, pieces: str, range_bytes: int
     none = texts.where("text is null").select("doc_id").unionByName(changed.select("doc_id"))
     zeros = none.select(F.lit(None).cast("long").alias("text_key"), "doc_id", F.lit(None).cast("long").alias("start"),
                         *[F.lit(0).cast("long").alias(c) for c in (*STATS, "n_best", "count_sum")], F.lit("").alias("groups"))
-    return _with_counts(sound).unionByName(zeros)
+    return _with_counts(sound, partial(_aligner, byte_level, pieces), sent_pairs).unionByName(zeros)
 
 
 def alignment_digest(parts: DataFrame) -> DataFrame:

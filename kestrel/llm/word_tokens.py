@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from kestrel.llm.words import lower_words
 
 #: Most words whose ids are remembered, and new ones tokenized at once.
-CACHED_WORDS, ENCODED_WORDS = 250_000, 4_096
+CACHED_WORDS, ENCODED_WORDS = 1_000_000, 4_096
 
 
 def default_tokenizer() -> str:

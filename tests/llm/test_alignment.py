@@ -87,8 +87,8 @@ def test_odd_texts(spark):
     texts += ["".join(draw.choices(pieces, k=draw.randint(1, 90))) for _ in range(300)]
     rows = list(enumerate(texts))
     docs = spark.createDataFrame(rows, SCHEMA)
-    for range_bytes in (1 << 16, 40):
-        compare(alignment_digest(align_texts(docs, *FILES, range_bytes)), rows)
+    for range_bytes, sent_pairs in ((1 << 16, 0), (40, 1_000_000)):
+        compare(alignment_digest(align_texts(docs, *FILES, range_bytes, sent_pairs)), rows)
 
 
 def test_empty_table_repeated_rows_and_other_columns(spark):
@@ -122,7 +122,8 @@ def test_fragments_join_in_any_grouping():
 
 def test_groups_end_where_both_tokenizers_do():
     aligner = Aligner(*FILES)
-    sound, found = aligner.groups([b" unbelievably", b" x\xe2\x96\x81y", b" it's"])
+    sound, tokens = aligner.sound_tokens([b" unbelievably", b" x\xe2\x96\x81y", b" it's"])
+    found = aligner.align(*tokens)
     assert sound.tolist() == [True, False, True] and found.stats[1].tolist() == [0, 0, 0, 0]
     a, a_counts, b, b_counts = aligner.tokens([b" unbelievably", b" it's"])
     assert found.stats[[0, 2], :2].tolist() == [*map(list, zip(a_counts, b_counts))]
