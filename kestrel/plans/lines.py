@@ -386,44 +386,44 @@ def count_window_histogram(spark: SparkSession, base: str, n: int = 5,
     ).where(F.col("_rows") == n).select("window_no", "histogram")
 
 
-# Epoch seconds beyond this cannot be held as a timestamp; such lines are dropped.
+# Times further from the epoch than this many seconds cannot be held as a timestamp.
 MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 
-def signup_event_times(lines: DataFrame) -> DataFrame:
-    """Signups with event time from the third comma field (epoch seconds)."""
+def signup_event_times(lines: DataFrame, size_seconds: int = 10) -> DataFrame:
+    """Signups with event time from the third comma field and the start of its window, both in
+    epoch seconds.  Lines are dropped if no timestamp can hold one of them."""
     f = split_dropping_trailing_empty(F.col("line"), ",")
     epoch = integer_or_null(trim_ctl(field(f, 2)))
-    epoch = F.when(epoch.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), epoch)
-    return lines.select(*ARRIVAL, trim_ctl(field(f, 1)).alias("country"),
-                        F.timestamp_seconds(epoch).alias("event_time"), F.size(f).alias("_n")) \
-                .where((F.col("_n") >= 3) & F.col("event_time").isNotNull()).drop("_n")
+    inside = lambda c: F.when(c.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), c)
+    rows = lines.select(*ARRIVAL, trim_ctl(field(f, 1)).alias("country"), inside(epoch).alias("epoch"), F.size(f).alias("_n"))
+    start = inside(F.col("epoch") - F.pmod("epoch", F.lit(size_seconds)))
+    return rows.where("_n >= 3").drop("_n").withColumn("start", start).where("start is not null")
 
 
-def event_time_signup_windows(spark: SparkSession, base: str, size: str = "10 seconds") -> DataFrame:
+def _per_window(signups: DataFrame) -> DataFrame:
+    return signups.groupBy(F.timestamp_seconds("start").alias("window_start"), "country").agg(F.count(F.lit(1)).alias("count"))
+
+
+def event_time_signup_windows(spark: SparkSession, base: str, size_seconds: int = 10) -> DataFrame:
     """Signups per country in event-time windows."""
-    s = signup_event_times(stream_source(spark, base, "signups"))
-    return s.groupBy(F.window("event_time", size).start.alias("window_start"), "country").agg(
-        F.count(F.lit(1)).alias("count"))
+    return _per_window(signup_event_times(stream_source(spark, base, "signups"), size_seconds))
 
 
-def late_signups(lines: DataFrame, size: str = "10 seconds") -> DataFrame:
+def late_signups(lines: DataFrame, size_seconds: int = 10) -> DataFrame:
     """Each signup against a zero-delay watermark that follows every row: the greatest
     event time of the lines before it.  ``is_late`` when that watermark has reached the
     end of the line's window."""
-    s = signup_event_times(lines).withColumn("w", F.window("event_time", size))
-    s = running_aggregates(s, by=[], order=ARRIVAL, bucket=arrival_bucket(),
-                           measures={"watermark": ("max", F.col("event_time"))}, inclusive=False)
-    late = F.coalesce(F.col("watermark") >= F.col("w.end"), F.lit(False))
-    return s.select(*ARRIVAL, "country", "event_time", F.col("w.start").alias("window_start"),
-                    "watermark", late.alias("is_late"))
+    s = running_aggregates(signup_event_times(lines, size_seconds), by=[], order=ARRIVAL, bucket=arrival_bucket(),
+                           measures={"watermark": ("max", F.col("epoch"))}, inclusive=False)
+    late = F.coalesce(F.col("watermark") >= F.col("start") + size_seconds, F.lit(False))
+    return s.select(*ARRIVAL, "country", "epoch", "start", "watermark", late.alias("is_late"))
 
 
 def late_signup_drop(spark: SparkSession, base: str) -> DataFrame:
     """Event-time signup windows with late rows dropped."""
     marked = late_signups(stream_source(spark, base, "signups"))
-    return marked.where(~F.col("is_late")).groupBy("window_start", "country").agg(
-        F.count(F.lit(1)).alias("count"))
+    return _per_window(marked.where(~F.col("is_late")))
 
 
 def dropped_late_signups(spark: SparkSession, base: str) -> DataFrame:

@@ -111,12 +111,10 @@ def publish_records(records: DataFrame, path: str, quarantine_path: str) -> None
 # --- ride messages ---------------------------------------------------------------
 
 def _text_of(v: Column, name: str) -> Column:
-    """A string field's text.  Parsing drops how a number was written (1.50, 1e3), so that is
-    read from the message: the last number under this name that has the field's value."""
-    text = F.try_variant_get(v, f"$.{name}", "string")
-    written = F.regexp_extract_all("msg_value", F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(written, lambda w: w.try_cast("double") == text.try_cast("double"))
-    return F.when(is_number_type(json_type(v, f"$.{name}")), F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)
+    """A string field's text.  Parsing to a variant drops how a number was written (1.50, 1e3), so
+    numbers are read from ``_texts``, the fields of the message with such numbers put in quotes."""
+    return F.when(is_number_type(json_type(v, f"$.{name}")), F.col(f"_texts.{name}")).otherwise(
+        F.try_variant_get(v, f"$.{name}", "string"))
 
 
 def decode_ride_values(records: DataFrame) -> DataFrame:
@@ -127,7 +125,9 @@ def decode_ride_values(records: DataFrame) -> DataFrame:
     their text; number fields take JSON numbers only.  Absent fields and JSON null give
     null; unknown fields are ignored.
     """
-    d = records.select("line_id", "msg_value", parsed_once(F.col("msg_value")).alias("_v"))
+    quoted = F.regexp_replace("msg_value", rf'"({"|".join(RIDE_STRING_FIELDS)})"\s*:\s*(-?[0-9][0-9.eE+-]*)', '"$1":"$2"')
+    texts = F.from_json(quoted, ", ".join(f"{f} string" for f in RIDE_STRING_FIELDS))
+    d = records.select("line_id", "msg_value", parsed_once(F.col("msg_value")).alias("_v"), texts.alias("_texts"))
     vv = F.col("_v")
     bad_number = F.lit(False)
     for f in RIDE_NUMBER_FIELDS:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import decimal_or_null, integer_or_null, split_dropping_trailing_empty
 from kestrel.plans.batch import apply_partner_load, load_location_table
-from kestrel.plans.lines import signup_event_times
+from kestrel.plans.lines import late_signups, signup_event_times
 from kestrel.session import scratch_path
 from kestrel.sources.producer import producer_records
 
@@ -50,3 +50,12 @@ def test_a_location_table_of_any_size_loads(spark):
                                       F.lit(None).cast("string").alias("country"))
     table = load_location_table(spark, rows, "many_locations", scratch_path(spark, "locations"))
     assert table.where("city = \"it's \\\\ here\" AND country IS NULL").count() == 20_000
+
+
+def test_signup_times_at_the_ends_of_the_range(spark):
+    """Invented times that a timestamp, its window's start or its window's end can just hold, or not."""
+    times = [-9223372036855, -9223372036853, -9223372036850, 9223372036854, 9223372036855]
+    rows = spark.createDataFrame([(k, dt.datetime(2025, 3, 1), f"c, US, {t}") for k, t in enumerate(times)],
+                                 "line_id long, arrival_time timestamp, line string")
+    found = late_signups(rows).orderBy("line_id").select("line_id", "start", "is_late").collect()
+    assert [tuple(r) for r in found] == [(2, -9223372036850, False), (3, 9223372036850, False)]

@@ -31,10 +31,11 @@ def test_a_missing_user_field_stops_the_load(spark, tmp_path):
 def test_ride_messages_keep_number_text_and_the_last_of_repeated_fields(spark):
     session_defaults(spark)
     values = ['{"ride_id": 1.50, "rider_id": 1e3, "driver_id": "7", "x": {"ride_id": 2}}',
-              '{"ride_id": "a", "ride_id": "b"}']
+              '{"ride_id": "a", "ride_id": "b"}', '{"ride_id": 1.50, "x": {"ride_id": 1.5}}']
     rows = spark.createDataFrame(list(enumerate(values)), "line_id long, msg_value string")
     found = decode_ride_values(rows).orderBy("line_id").select("ride_id", "rider_id", "driver_id", "reject_reason")
-    assert [tuple(r) for r in found.collect()] == [("1.50", "1e3", "7", None), ("b", None, None, None)]
+    assert [tuple(r) for r in found.collect()] == [("1.50", "1e3", "7", None), ("b", None, None, None),
+                                                   ("1.50", None, None, None)]
 
 
 def test_sessions_of_a_busy_key_span_buckets(spark):

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from kestrel.plans import batch, calendar, lines, logs, rides
+from kestrel.plans import batch, calendar, dimensions, graph, lines, logs, replay, rides
 from kestrel.sources import producer
 from tests.conftest import data_dir
 
@@ -31,6 +31,8 @@ JOBS = [
     lines.session_country_count, lines.tumbling_word_count, lines.count_window_histogram,
     lines.event_time_signup_windows, lines.late_signup_drop, lines.first_seen_dedup,
     lines.post_location_windows, lines.dropped_late_signups, lines.signup_rejects_table,
+    dimensions.dimension_history, dimensions.enrichment_corrections, replay.kpi_history, replay.driver_busy_time,
+    replay.city_demand_forecast, graph.vertex_separation,
 ]
 
 BANNED = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
