@@ -7,7 +7,6 @@ open sequences is at its limit, the fullest closes to make place for a new one.
 
 from __future__ import annotations
 
-import os
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -16,16 +15,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from kestrel.llm.store import in_batches
+from kestrel.llm.word_tokens import default_tokenizer, word_tokens
 from kestrel.llm.words import slices
 from kestrel.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 512
-#: Words whose ids a task remembers before it starts anew, and new ones tokenized at once.
-CACHED_WORDS, ENCODED_WORDS = 1_000_000, 8_192
+#: Texts of about so many bytes are tokenized at once.
+SLICE_BYTES = 2 << 20
 PACKED_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
@@ -63,33 +62,6 @@ class BestFit:
         return sequence, self.capacity - room
 
 
-class WordIds(dict):
-    """Token ids of text as little-endian unsigned 32-bit bytes, remembered for each word.
-
-    Only for tokenizers that never join across white space and ignore the case of A-Z.
-    """
-
-    def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def of(self, texts: list[str]) -> list[bytes]:
-        split = [t.encode().lower().split() for t in texts]
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        new = list(set().union(*split) - self.keys())
-        for low in range(0, len(new), ENCODED_WORDS):
-            part = new[low:low + ENCODED_WORDS]
-            self.update(zip(part, self.encode([w.decode() for w in part])))
-        # a special token's name may be written in any case, which only the whole text shows
-        return [self.encode([t])[0] if "<|" in t else b"".join(map(self.__getitem__, w))
-                for t, w in zip(texts, split)]
-
-
 def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0,
          open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
     """One row per piece of each document (doc_id, text), with its token ids and its place.
@@ -99,36 +71,29 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
     packed on its own, longest pieces of a slice first; sequence ids are unique over all
     partitions.  Repeated rows are packed as often as they occur; other columns are dropped.
     """
-    end = np.array([end_id], "<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = word_tokens(tokenizer)
         bins = BestFit(capacity, open_sequences, TaskContext.get().partitionId() << 40)
-        for batch in slices(batches, "text"):
-            ids = words.of([t or "" for t in batch.column("text").to_pylist()])
-            pieces = []
-            for doc, own in zip(batch.column("doc_id").to_pylist(), ids):
-                own += end
-                for k, low in enumerate(range(0, len(own), 4 * capacity)):
-                    pieces.append((doc, k, low // 4, own[low:low + 4 * capacity]))
-            pieces.sort(key=lambda p: -len(p[3]))
-            placed = [bins.place(len(p[3]) // 4) for p in pieces]
+        for batch in slices(batches, "text", SLICE_BYTES):
+            ids, offsets = words.of(batch.column("text"), end_id)
+            pieces = -(-np.diff(offsets) // capacity)
+            rows = np.repeat(np.arange(batch.num_rows), pieces)
+            number = np.arange(len(rows)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            starts = offsets[rows] + number * capacity
+            lengths = np.minimum(starts + capacity, offsets[rows + 1]) - starts
+            placed = np.zeros((len(rows), 2), np.int64)
+            for k in np.argsort(-lengths, kind="stable"):
+                placed[k] = bins.place(int(lengths[k]))
+            data = pa.Array.from_buffers(pa.binary(), len(rows), [
+                None, pa.py_buffer((4 * np.r_[starts, offsets[-1]]).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([p[0] for p in pieces], pa.int64()), pa.array([p[1] for p in pieces], pa.int32()),
-                 pa.array([p[2] for p in pieces], pa.int64()),
-                 pa.array([len(p[3]) // 4 for p in pieces], pa.int64()),
-                 pa.array([p[3] for p in pieces], pa.binary()), pa.array([p[0] for p in placed], pa.int64()),
-                 pa.array([p[1] for p in placed], pa.int64())],
+                [batch.column("doc_id").take(pa.array(rows)), pa.array(number.astype(np.int32)), pa.array(number * capacity),
+                 pa.array(lengths), data, pa.array(placed[:, 0].copy()), pa.array(placed[:, 1].copy())],
                 ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").transform(in_batches, run, PACKED_SCHEMA)
 
 
-def default_tokenizer() -> str:
-    """The lower-casing word tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-
-
 def packed_digest(packed: DataFrame) -> DataFrame:
     """Packed pieces with a CRC-32 in place of their ids."""
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),

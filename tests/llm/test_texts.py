@@ -9,6 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tokenizers import Tokenizer
+
 from kestrel.llm import decontaminate, language_model, licenses, near_copies, packing, passages, shards, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row_key string"
@@ -76,7 +78,7 @@ def test_large_group_of_near_copies_is_connected(spark):
 
 def test_packing_is_an_exact_round_trip(docs):
     rows = packing.pack(docs, packing.default_tokenizer(), capacity=64, open_sequences=4).collect()
-    plain = packing.Tokenizer.from_file(packing.default_tokenizer())
+    plain = Tokenizer.from_file(packing.default_tokenizer())
     want = Counter(tuple([*plain.encode(t or "", add_special_tokens=False).ids, 0]) for _, t in odd_texts())
     by_doc, got = {}, Counter()
     for r in sorted(rows, key=lambda r: (str(r.doc_id), r.piece)):
@@ -104,12 +106,6 @@ def test_best_fit_takes_the_tightest_and_closes_the_fullest():
     assert bins.place(9) == (2, 0) and bins.place(9) == (3, 0) and bins.n_open == 2
 
 
-def test_word_ids_equal_those_of_whole_texts():
-    ids = packing.WordIds(packing.default_tokenizer())
-    texts = ["Á\x1cb É x <|ENDOFTEXT|> q", " ΑΣ ΣΑΣ. İi\tx\x0by", "a b\x85c", "<|endoftext|> Hi", "don't I'LL 'S", ""]
-    assert ids.of(texts) == ids.encode(texts)
-
-
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     rng = random.Random(1)
     rows = [(i, "x" * rng.randint(0, 900) if i % 3 else "same text") for i in range(3000)] + [(-1, None), (5, "again")]
