@@ -29,6 +29,8 @@ def plain(texts):
 def test_ids_from_words_equal_ids_of_whole_texts(monkeypatch, cached):
     monkeypatch.setattr(word_tokens, "CACHED_WORDS", cached)
     draw, words = random.Random(2), WordTokens(default_tokenizer())
+    odd = ["Á\x1cb É x <|ENDOFTEXT|> q", " ΑΣ ΣΑΣ. İi\tx\x0by", "a b\x85c", "<|endoftext|> Hi", "don't I'LL 'S", ""]
+    assert words.of(pa.array(odd))[0].tolist() == [i for ids in plain(odd) for i in ids]
     for _ in range(20):
         texts = [None, "", *("".join(draw.choices(PIECES, k=draw.randint(0, 40))) for _ in range(40))]
         ids, offsets = words.of(pa.array(texts, pa.string()), end_id=1)
