@@ -8,7 +8,6 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
-
 from tokenizers import Tokenizer
 
 from kestrel.llm import decontaminate, language_model, licenses, near_copies, packing, passages, shards, toxicity
