@@ -1,8 +1,10 @@
 """Dimension histories and late corrections against SQL, on given and on small odd tables."""
 
 import datetime as dt
+import os
 import random
 
+import duckdb
 import pytest
 
 from kestrel.plans.dimensions import dimension_history, enrichment_corrections, write_history
@@ -37,9 +39,6 @@ def shuffled_logs(spark, tmp_path_factory):
 
 
 def duck_over(base):
-    import os
-
-    import duckdb
     con = duckdb.connect()
     for table in os.listdir(base):
         con.execute(f"CREATE VIEW {table.split('.')[0]} AS SELECT * FROM read_parquet('{base}/{table}/*.parquet')")
