@@ -1,10 +1,10 @@
 """Passages that recur in other documents, also where a few words differ.
 
 Texts are sampled to seeds: in any SPREAD successive runs of SEED_WORDS words, the one with the
-smallest hash.  Every seed is joined with its first occurrence, so a passage in a million
-documents makes a million rows and no pairs among them.  Seeds of one passage may first occur
-in different texts, so whole runs of the least length are joined with their first occurrence
-too: an exact passage is always found in the first text that holds it.  What two texts share is
+smallest hash.  Seeds that only one text holds go first.  Each other seed is linked with its first
+occurrence and with the text before it, so a passage in a million documents makes two million rows
+and no pairs among them.  Seeds of one passage may still lead to different texts, so whole runs of
+the least length are linked in the same way: an exact passage is always found.  What two texts share is
 chained in order, with a cost for gaps; a Fenwick tree finds the best chain before each run.
 Chains long enough are aligned word by word, with the words around them, and split where these
 do not agree.
@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.store import in_batches, stored
+from kestrel.llm.store import in_batches, passing_tables, stored
 from kestrel.llm.words import Words, runs, slices, text_bytes, words_of
 from kestrel.sources.tables import read_table
 
@@ -36,6 +36,9 @@ GAP_COST = 0.05
 MARGIN_BYTES = 512
 
 
+#: Rows of one seed that are linked in one group; more are split.
+GROUP_ROWS = 1_000_000
+
 _PLACES = "seed long, text_key long, word int, byte int, size int"
 
 
@@ -51,57 +54,98 @@ def _placed(batch: pa.RecordBatch, words: Words, found: np.ndarray, at: np.ndarr
         ["seed", "text_key", "word", "byte", "size"])
 
 
-def _seeds(texts: DataFrame, n_words: int, spread: int) -> DataFrame:
-    """(seed, text_key, word, byte, size) of the sampled runs of each text; size is in bytes."""
+def sampled(words: Words, found: np.ndarray) -> np.ndarray:
+    """Which runs have the smallest hash of some SPREAD successive ones of their text.
+
+    Only the words of those runs decide, so a passage has the same seeds wherever it stands.
+    """
+    chosen, n = np.zeros(len(found), bool), len(found) - SPREAD + 1
+    if n > 0:
+        lows = np.minimum.reduce([found[k:n + k] for k in range(SPREAD)])
+        within = words.rows[:n] == words.rows[SEED_WORDS + SPREAD - 2:]
+        for k in range(SPREAD):
+            chosen[k:n + k] |= within & (found[k:n + k] == lows)
+    return chosen
+
+
+def _known_shared(seeds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which seeds two of these rows hold, and one place of each such seed."""
+    order = np.argsort(seeds, kind="stable")
+    new = np.flatnonzero(np.r_[True, np.diff(seeds[order]) != 0])
+    ends = np.r_[new[1:], len(seeds)]
+    many = rows[order[new]] < rows[order[ends - 1]]
+    known = np.zeros(len(seeds), bool)
+    known[order] = np.repeat(many, ends - new)
+    return known, order[new[many]]
+
+
+def _shared_seeds(texts: DataFrame) -> DataFrame:
+    """The seeds that two texts or more hold, as _PLACES; equal texts may repeat theirs.
+
+    Seeds that meet another text in their own batch are known to be shared.  They are spread
+    by text, and one of them stands for the batch, so no group grows with a common phrase.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
+            keys = np.asarray(batch.column("text_key"))
+            batch = batch.take(pa.array(np.sort(np.unique(keys, return_index=True)[1])))
             words = words_of(batch.column("text"))
-            found, whole = runs(words, n_words)
-            if not whole.any():
-                continue
-            found = np.where(whole, found, np.uint64(2**64 - 1))
-            chosen = np.zeros(len(found), bool)
-            n = max(len(found) - spread + 1, 1)
-            lows = np.minimum.reduce([found[k:n + k] for k in range(min(spread, len(found)))])
-            for k in range(min(spread, len(found))):
-                chosen[k:n + k] |= found[k:n + k] == lows
-            yield _placed(batch, words, found, np.flatnonzero(chosen & whole), n_words)
-    return texts.transform(in_batches, run, _PLACES)
+            found, _ = runs(words, SEED_WORDS)
+            at = np.flatnonzero(sampled(words, found))
+            if len(at):
+                known, heads = _known_shared(found[at], words.rows[at])
+                group = np.where(known, 1 + (np.asarray(batch.column("text_key"))[words.rows[at]] & 255), 0)
+                places = _placed(batch, words, found, np.r_[at, at[heads]], SEED_WORDS)
+                yield places.append_column("spread", pa.array(np.r_[group, np.zeros(len(heads), np.int64)].astype(np.int32)))
+
+    same = Window.partitionBy("seed", "spread")
+    return (texts.transform(in_batches, run, _PLACES + ", spread int")
+            .select("*", F.min("text_key").over(same).alias("low"), F.max("text_key").over(same).alias("high"))
+            .where("spread > 0 OR low < high").drop("spread", "low", "high"))
 
 
-def _whole_runs(texts: DataFrame, min_words: int) -> DataFrame:
-    """All runs of ``min_words`` words that may recur, as _PLACES.
+def _whole_runs(texts: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
+    """All runs of ``min_words`` words that may recur, as _PLACES: those with no seed of one text only.
 
-    Each holds ``spread`` successive shorter runs and so a sampled one, which recurs with it.
+    Seeds near the ends of a run may be chosen for words outside it, so they do not count.
     """
-    size = max(2 * min_words // 3, 1)
-    spread = min_words - size + 1
-    marks = stored(_seeds(texts, size, spread).select("seed", "text_key", "word"), "marks")
-    shared = marks.groupBy("seed").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
-    places = marks.join(shared, "seed", "left_semi").groupBy("text_key").agg(F.collect_set("word").alias("marked"))
+    inner = max(min_words - SEED_WORDS + 1 - 2 * (SPREAD - 1), 0)
+    places = (shared.groupBy("text_key").agg(F.collect_set("word").alias("marked"))
+              .where(F.size("marked") >= max(inner // SPREAD, 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = words_of(batch.column("text"))
             found, whole = runs(words, min_words)
             marked, heads = batch.column("marked"), np.searchsorted(words.rows, np.arange(batch.num_rows))
-            at = np.asarray(marked.flatten()) + np.repeat(heads, np.asarray(marked.value_lengths()))
-            at = np.unique(np.maximum(at[:, None] - np.arange(spread), heads[words.rows[at]][:, None]))
-            at = at[at < len(found)]
-            at = at[whole[at]]
+            alone = sampled(words, runs(words, SEED_WORDS)[0])
+            alone[np.asarray(marked.flatten()) + np.repeat(heads, np.asarray(marked.value_lengths()))] = False
+            before = np.r_[0, np.cumsum(alone)]
+            first = np.arange(len(found)) + SPREAD - 1
+            at = np.flatnonzero(whole & (before[np.minimum(first + inner, len(alone))] == before[np.minimum(first, len(alone))]))
             if len(at):
                 yield _placed(batch, words, found, at, min_words)
     return texts.join(places, "text_key").dropDuplicates(["text_key"]).transform(in_batches, run, _PLACES)
 
 
-def _hits(places: DataFrame, n_words: int) -> DataFrame:
-    """Each run of ``n_words`` words beside its first occurrence, the one in the text with the smallest key."""
-    first = (places.groupBy("seed").agg(F.min(F.struct("text_key", "word", "byte", "size")).alias("first"), F.max("text_key").alias("last"))
-             .where("first.text_key < last").select("seed", "first"))
-    return places.join(first, "seed").where("text_key > first.text_key").select(
-        "text_key", F.col("first.text_key").alias("source_key"), "word", F.col("first.word").alias("source_word"),
-        F.lit(n_words).alias("n_words"), "byte", F.expr("byte + size").alias("last_byte"), F.col("first.byte").alias("source_byte"),
-        F.expr("first.byte + first.size").alias("source_last")).distinct()
+def _hits(places: DataFrame, n_words: int, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Each run of ``n_words`` words beside the same run in the first text that holds it and in the one before.
+
+    Runs with over ``group_rows`` rows are linked within groups of texts, and the first text of
+    each group with the first of all.
+    """
+    place = F.struct("text_key", "word", "byte", "size")
+    busy = (places.groupBy("seed").agg(F.count("*").alias("n"), F.min(place).alias("lowest")).where(F.col("n") > group_rows)
+            .select("seed", "lowest", F.ceil(F.col("n") / group_rows).alias("groups")))
+    before = (Window.partitionBy("seed", "part").orderBy("text_key")
+              .rangeBetween(Window.unboundedPreceding, -1))
+    linked = (places.join(busy, "seed", "left").withColumn("part", F.expr("pmod(text_key, coalesce(groups, 1))"))
+              .select("*", F.coalesce(F.min(place).over(before), "lowest").alias("first"), F.max(place).over(before).alias("previous")))
+    return (linked.withColumn("source", F.explode(F.array_distinct(F.array_compact(F.array("first", "previous")))))
+            .where("text_key > source.text_key").select(
+        "text_key", F.col("source.text_key").alias("source_key"), "word", F.col("source.word").alias("source_word"),
+        F.lit(n_words).alias("n_words"), "byte", F.expr("byte + size").alias("last_byte"), F.col("source.byte").alias("source_byte"),
+        F.expr("source.byte + source.size").alias("source_last")))
 
 
 def chain(a: np.ndarray, b: np.ndarray, lengths: np.ndarray) -> list[list[int]]:
@@ -308,23 +352,25 @@ def recurring(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     source_from and source_to the one in the source.  Null, empty and short texts have none.
     """
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
-    seeds = stored(_seeds(texts, SEED_WORDS, SPREAD), "seeds")
-    hits = _hits(seeds, SEED_WORDS).union(_hits(stored(_whole_runs(texts, min_words), "whole-runs"), min_words))
-    hits = hits.repartition("text_key", "source_key").sortWithinPartitions("text_key", "source_key")
-    chains = stored(_chains(hits, max(min_words // 5, 1)), "chains")
-
-    wanted = chains.select("text_key").union(chains.select("source_key")).distinct()
-    bodies = stored(texts.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
-                    .select("text_key", F.col("text").cast("binary").alias("body")), "passage-texts")
-    def around(body, low, high):
-        start = F.greatest(F.lit(0), F.col(low) - MARGIN_BYTES)
-        return start, F.substring(body, start + 1, F.col(high) - start + MARGIN_BYTES)
-    low, x = around(F.col("body"), "byte", "last_byte")
-    left = chains.join(bodies, "text_key").select(*chains.columns, low.alias("x_from"), x.alias("x"))
-    low, y = around(F.col("body"), "source_byte", "source_last")
-    both = left.join(bodies.withColumnRenamed("text_key", "source_key"), "source_key").select(
-        *left.columns, low.alias("y_from"), y.alias("y"))
-    return stored(_aligned(both, min_words).distinct(), "passages")
+    with passing_tables() as passing:
+        shared = passing(_shared_seeds(texts), "shared-seeds")
+        hits = _hits(shared, SEED_WORDS).union(_hits(passing(_whole_runs(texts, shared, min_words), "whole-runs"), min_words))
+        hits = hits.repartition("text_key", "source_key").sortWithinPartitions("text_key", "source_key")
+        chains = passing(_chains(hits, max(min_words // 5, 1)), "chains")
+
+        wanted = chains.select("text_key").union(chains.select("source_key")).distinct()
+        bodies = passing(texts.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
+                         .select("text_key", F.col("text").cast("binary").alias("body")), "passage-texts")
+
+        def around(body, low, high):
+            start = F.greatest(F.lit(0), F.col(low) - MARGIN_BYTES)
+            return start, F.substring(body, start + 1, F.col(high) - start + MARGIN_BYTES)
+        low, x = around(F.col("body"), "byte", "last_byte")
+        left = chains.join(bodies, "text_key").select(*chains.columns, low.alias("x_from"), x.alias("x"))
+        low, y = around(F.col("body"), "source_byte", "source_last")
+        both = left.join(bodies.withColumnRenamed("text_key", "source_key"), "source_key").select(
+            *left.columns, low.alias("y_from"), y.alias("y"))
+        return stored(_aligned(both, min_words).distinct(), "passages")
 
 
 def _copies(docs: DataFrame, min_words: int) -> DataFrame:

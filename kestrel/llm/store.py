@@ -3,7 +3,8 @@ Arrow batches small enough for long texts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,25 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A ``stored`` whose tables are removed at the end of the block, when their results are written."""
+    made = []
+
+    def passing(rows: DataFrame, name: str) -> DataFrame:
+        spark, path = rows.sparkSession, scratch_path(rows.sparkSession, name)
+        made.append((spark, path))
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield passing
+    finally:
+        for spark, path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def in_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``rows.mapInArrow`` with batches of about BATCH_BYTES; sets that limit for the session."""
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
