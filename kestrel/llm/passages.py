@@ -37,7 +37,9 @@ MARGIN_BYTES = 512
 
 
 #: Rows of one seed that are linked in one group; more are split.
-GROUP_ROWS = 1_000_000
+GROUP_ROWS = 100_000
+#: Most seeds with over that many rows; with more, groups get larger, as all tasks hold these seeds.
+BUSY_SEEDS = 100_000
 
 _PLACES = "seed long, text_key long, word int, byte int, size int"
 
@@ -128,21 +130,22 @@ def _whole_runs(texts: DataFrame, shared: DataFrame, min_words: int) -> DataFram
     return texts.join(places, "text_key").dropDuplicates(["text_key"]).transform(in_batches, run, _PLACES)
 
 
-def _hits(places: DataFrame, n_words: int, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """Each run of ``n_words`` words beside the same run in the first text that holds it and in the one before.
+def _hits(places: DataFrame, n_words: int, previous: bool, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Each run of ``n_words`` words beside the same run in the first text that holds it.
 
-    Runs with over ``group_rows`` rows are linked within groups of texts, and the first text of
-    each group with the first of all.
+    With ``previous``, also beside that in the text before.  Runs with over ``group_rows`` rows are
+    linked within groups of texts, and all texts of these with the first of all.
     """
+    group_rows = max(group_rows, places.count() // BUSY_SEEDS)
     place = F.struct("text_key", "word", "byte", "size")
     busy = (places.groupBy("seed").agg(F.count("*").alias("n"), F.min(place).alias("lowest")).where(F.col("n") > group_rows)
             .select("seed", "lowest", F.ceil(F.col("n") / group_rows).alias("groups")))
     before = (Window.partitionBy("seed", "part").orderBy("text_key")
               .rangeBetween(Window.unboundedPreceding, -1))
-    linked = (places.join(busy, "seed", "left").withColumn("part", F.expr("pmod(text_key, coalesce(groups, 1))"))
-              .select("*", F.coalesce(F.min(place).over(before), "lowest").alias("first"), F.max(place).over(before).alias("previous")))
-    return (linked.withColumn("source", F.explode(F.array_distinct(F.array_compact(F.array("first", "previous")))))
-            .where("text_key > source.text_key").select(
+    sources = [F.coalesce("lowest", F.min(place).over(before))] + [F.max(place).over(before)] * previous
+    linked = (places.join(F.broadcast(busy), "seed", "left").withColumn("part", F.expr("pmod(text_key, coalesce(groups, 1))"))
+              .withColumn("sources", F.array_distinct(F.array_compact(F.array(*sources)))))
+    return (linked.withColumn("source", F.explode("sources")).where("text_key > source.text_key").select(
         "text_key", F.col("source.text_key").alias("source_key"), "word", F.col("source.word").alias("source_word"),
         F.lit(n_words).alias("n_words"), "byte", F.expr("byte + size").alias("last_byte"), F.col("source.byte").alias("source_byte"),
         F.expr("source.byte + source.size").alias("source_last")))
@@ -345,6 +348,34 @@ def _aligned(pairs: DataFrame, min_words: int) -> DataFrame:
     return pairs.transform(in_batches, run, ", ".join(f"{n} long" for n in names))
 
 
+def _with_cover(chains: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``chains`` with covered: whether another of ``ranges`` (text_key, byte, last_byte) holds all its bytes.
+
+    Of equal chains in ``ranges`` itself, one is not covered.
+    """
+    own = chains is ranges
+    rows = chains.withColumn("covers", F.lit(own))
+    if not own:
+        rows = rows.unionByName(ranges.withColumn("covers", F.lit(True)), allowMissingColumns=True)
+    before = (Window.partitionBy("text_key").orderBy("byte", F.desc("last_byte"), F.asc_nulls_first("source_key"), "source_byte")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max(F.when(F.col("covers"), F.col("last_byte"))).over(before)
+    return (rows.withColumn("covered", F.coalesce(reached >= F.col("last_byte"), F.lit(False)))
+            .where("source_key IS NOT NULL").drop("covers"))
+
+
+def _with_texts(chains: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Chains with the bytes of both texts (text_key, body) there and MARGIN_BYTES around."""
+    def around(low, high):
+        start = F.greatest(F.lit(0), F.col(low) - MARGIN_BYTES)
+        return start, F.substring("body", start + 1, F.col(high) - start + MARGIN_BYTES)
+    for key, low, high, side in (("text_key", "byte", "last_byte", "x"), ("source_key", "source_byte", "source_last", "y")):
+        start, part = around(low, high)
+        chains = chains.join(bodies.withColumnRenamed("text_key", key), key).select(
+            *chains.columns, start.alias(f"{side}_from"), part.alias(side))
+    return chains
+
+
 def recurring(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``docs`` (text) that a text with a smaller key holds too, by text_key and source_key.
 
@@ -354,7 +385,8 @@ def recurring(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
     with passing_tables() as passing:
         shared = passing(_shared_seeds(texts), "shared-seeds")
-        hits = _hits(shared, SEED_WORDS).union(_hits(passing(_whole_runs(texts, shared, min_words), "whole-runs"), min_words))
+        whole = passing(_whole_runs(texts, shared, min_words), "whole-runs")
+        hits = _hits(shared, SEED_WORDS, previous=True).union(_hits(whole, min_words, previous=False))
         hits = hits.repartition("text_key", "source_key").sortWithinPartitions("text_key", "source_key")
         chains = passing(_chains(hits, max(min_words // 5, 1)), "chains")
 
@@ -362,15 +394,11 @@ def recurring(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         bodies = passing(texts.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
                          .select("text_key", F.col("text").cast("binary").alias("body")), "passage-texts")
 
-        def around(body, low, high):
-            start = F.greatest(F.lit(0), F.col(low) - MARGIN_BYTES)
-            return start, F.substring(body, start + 1, F.col(high) - start + MARGIN_BYTES)
-        low, x = around(F.col("body"), "byte", "last_byte")
-        left = chains.join(bodies, "text_key").select(*chains.columns, low.alias("x_from"), x.alias("x"))
-        low, y = around(F.col("body"), "source_byte", "source_last")
-        both = left.join(bodies.withColumnRenamed("text_key", "source_key"), "source_key").select(
-            *left.columns, low.alias("y_from"), y.alias("y"))
-        return stored(_aligned(both, min_words).distinct(), "passages")
+        chains = passing(_with_cover(chains, chains), "covered-chains")
+        found = passing(_aligned(_with_texts(chains.where("NOT covered"), bodies), min_words), "longest-passages")
+        ranges = found.select("text_key", F.col("from_byte").alias("byte"), F.col("to_byte").alias("last_byte"))
+        rest = _with_cover(chains.where("covered").drop("covered"), ranges).where("NOT covered")
+        return stored(found.union(_aligned(_with_texts(rest, bodies), min_words)).distinct(), "passages")
 
 
 def _copies(docs: DataFrame, min_words: int) -> DataFrame:
@@ -405,24 +433,26 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with each recurring passage cut from all texts but the first that holds it.
 
     Texts that occur several times keep their first row.  A document whose whole text is cut
-    goes; all others stay, with all their columns.
+    goes; all others stay, with all their columns, whatever their names.  Null, empty and short
+    texts stay as they are.
     """
     spans = recurring(docs, min_words).groupBy("text_key").agg(
         F.array_sort(F.collect_set(F.struct("from_byte", "to_byte"))).alias("spans"))
     texts = _copies(docs, min_words).where("copies > 1").select(F.col("text_key").alias("copied"), "first_id")
-    key = F.xxhash64("text")
-    joined = docs.join(spans, key == F.col("text_key"), "left").join(texts, key == F.col("copied"), "left")
-    joined = joined.where(F.col("copied").isNull() | F.col("doc_id").eqNullSafe(F.col("first_id")))
-    body = F.col("text").cast("binary")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("text").alias("key"), F.col("doc_id").alias("id"),
+                       F.col("text").alias("whole"))
+    joined = rows.join(spans, F.col("key") == F.col("text_key"), "left").join(texts, F.col("key") == F.col("copied"), "left")
+    joined = joined.where(F.col("copied").isNull() | F.col("id").eqNullSafe(F.col("first_id")))
+    body = F.col("whole").cast("binary")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit(b"").alias("kept"))
     cut = F.aggregate("spans", start, lambda s, p: F.struct(
         F.greatest(s["at"], p["to_byte"]).alias("at"),
         F.concat(s["kept"], F.substring(body, (s["at"] + 1).cast("int"),
                                         F.greatest(F.lit(0).cast("long"), p["from_byte"] - s["at"]).cast("int"))).alias("kept")),
         lambda s: F.concat(s["kept"], F.substring(body, (s["at"] + 1).cast("int"), F.octet_length(body))))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut.cast("string"))
-    return (joined.withColumn("text", text).where(F.col("spans").isNull() | (F.trim("text") != ""))
-            .select(docs.columns))
+    text = F.when(F.col("spans").isNull(), F.col("whole")).otherwise(cut.cast("string"))
+    return (joined.withColumn("whole", text).where(F.col("spans").isNull() | (F.trim("whole") != ""))
+            .select(F.col("doc").withField("text", F.col("whole")).alias("doc")).select("doc.*"))
 
 
 def document_passages(spark: SparkSession, base: str) -> DataFrame:

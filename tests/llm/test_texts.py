@@ -200,6 +200,39 @@ def test_passages_with_scattered_edits_are_found(spark):
     assert found <= {frozenset((2 * k, 2 * k + 1)) for k in range(40)} and len(found) >= 39
 
 
+def test_edited_passages_whose_parts_occur_elsewhere_are_found(spark):
+    rng, rows, pairs = random.Random(8), [], set()
+    for k in range(60):
+        passage = words(60, 2000 + k)
+        edited = list(passage)
+        for at in rng.sample(range(60), 6):
+            edited[at] = f"other{k}x{at}"
+        first = len(rows)
+        for part in (passage, edited, passage[:30], passage[30:]):
+            rows.append((len(rows), " ".join(words(30, 3000 + len(rows)) + part + words(30, 4000 + len(rows)))))
+        pairs.add(frozenset((first, first + 1)))
+    found = {frozenset((r.doc_id, r.source_id)) for r in passages.repeated_passages(table(spark, rows)).collect()}
+    assert found <= pairs and len(found) >= 0.9 * len(pairs)
+
+
+def test_seeds_of_many_texts_are_linked_in_groups(spark):
+    rows = [(7, key, 0, 0, 9) for key in range(40)] + [(8, key, 3, 20, 9) for key in (5, 6)]
+    places = spark.createDataFrame(rows, "seed long, text_key long, word int, byte int, size int")
+    links = [{(r.text_key, r.source_key) for r in passages._hits(places, 5, previous=True, group_rows=n).collect()}
+             for n in (10, 100)]
+    assert links[1] == {(k, 0) for k in range(1, 40)} | {(k, k - 1) for k in range(1, 40)}
+    assert links[0] == {(k, 0) for k in range(1, 40)} | {(k, k - 4) for k in range(4, 40)} | {(6, 5)}
+
+
+def test_cut_passages_leave_columns_with_any_name(spark):
+    passage = words(60, 90)
+    rows = [(k, " ".join(words(30, 91 + k) + passage), "a", "b", "c", "d", "e") for k in range(2)] + [(2, None, *"abcde")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_key string, spans string, first_id string, copied string, whole string")
+    left = passages.without_repeats(docs)
+    assert left.columns == docs.columns
+    assert sorted(tuple(r)[2:] for r in left.collect()) == [tuple("abcde")] * 3
+
+
 def test_chain_keeps_order_and_pays_for_gaps():
     import numpy as np
     a, b = np.array([0, 20, 40, 60]), np.array([0, 500, 40, 60])
