@@ -140,6 +140,15 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, share: int = 20) -> Dat
             .withColumn("contaminated", F.expr(f"n_hit > 0 AND {share} * n_hit >= n_words")))
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, share: int = 20) -> DataFrame:
+    """``docs`` without the contaminated rows; all columns stay as they are, whatever their names.
+
+    Null and empty texts are clean.
+    """
+    rows = docs.select("text", F.struct(*docs.columns).alias("doc"))
+    return decontaminate(rows, benchmark, share).where("NOT contaminated").select("doc.*")
+
+
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
     """How much of each row of ``documents`` comes from ``benchmark``."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")

@@ -167,13 +167,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 def keep_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near copies, that with the smallest doc_id.
 
-    Rows without words are in no group; of equal ones, one stays.
+    Rows without words (null or empty texts) are in no group; of equal ones, one stays.  Of rows
+    with equal ids, null ones last, any may stay.  All columns stay as they are, whatever their names.
     """
     groups = similar_groups(docs, size, percent)
     first = (groups.where("n_shingles > 0").groupBy("group_key")
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key"))
     kept = first.union(groups.where("n_shingles = 0").select("row_key")).distinct()
-    return docs.withColumn("row_key", row_key()).join(kept, "row_key").dropDuplicates(["row_key"]).select(docs.columns)
+    rows = docs.select(row_key().alias("row_key"), F.struct(*docs.columns).alias("doc"))
+    return rows.join(kept, "row_key").dropDuplicates(["row_key"]).select("doc.*")
 
 
 def near_copy_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -233,6 +233,18 @@ def test_cut_passages_leave_columns_with_any_name(spark):
     assert sorted(tuple(r)[2:] for r in left.collect()) == [tuple("abcde")] * 3
 
 
+def test_filters_leave_columns_with_any_name(spark):
+    names = ["row_key", "text_key", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "doc"]
+    item = " ".join(words(20, 95))
+    rows = [(1, item, *names), (2, " ".join(words(40, 96)), *names), (2, " ".join(words(40, 96)), *names), (3, None, *names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    for left, ids in ((near_copies.keep_first(docs), [1, 2, 3]), (decontaminate.without_contaminated(docs, benchmark), [2, 2, 3])):
+        assert left.columns == docs.columns
+        found = left.collect()
+        assert sorted(r.doc_id for r in found) == ids and {tuple(r)[2:] for r in found} == {tuple(names)}
+
+
 def test_chain_keeps_order_and_pays_for_gaps():
     import numpy as np
     a, b = np.array([0, 20, 40, 60]), np.array([0, 500, 40, 60])
