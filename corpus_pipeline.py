@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kestrel.llm import decontaminate, near_copies, packing, passages, toxicity
 from kestrel.llm.store import stored
@@ -31,8 +30,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the documents of which less than a twentieth comes from ``benchmark``."""
-    marked = decontaminate.decontaminate(docs, read_table(spark, base, "benchmark"))
-    return marked.where(~F.col("contaminated")).select(docs.columns)
+    return decontaminate.without_contaminated(docs, read_table(spark, base, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
