@@ -1,99 +1,64 @@
-"""Alerts on open rides that have gone silent, as a stream with a timer per ride."""
+"""Alerts on open rides that have gone silent, from session windows over a stream of ride events."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.session import scratch_path, session_defaults
 from kestrel.streaming.tables import landed_table, use_rocksdb
 
 OPEN = ("Booked", "In Progress")
-#: What is known of an event: its place among the ride's events first, times in microseconds.
-EVENT_COLUMNS = ["requested_us", "landed_us", "log_offset", "log_partition", "rider_id", "driver_id", "ride_status"]
-STATE_COLUMNS = [*EVENT_COLUMNS, "silent_us", "alerted"]
-STATE_SCHEMA = ("requested_us long, landed_us long, log_offset long, log_partition int, rider_id string, driver_id string, "
-                "ride_status string, silent_us long, alerted boolean")
+#: An event replaces another of its ride if it is greater in these.
+ORDER = ["request_time", "ingested_at", "log_offset", "log_partition"]
 ALERT_SCHEMA = "ride_id string, silent_since timestamp, rider_id string, driver_id string, ride_status string"
-_FOUND_SCHEMA = ALERT_SCHEMA.replace("silent_since timestamp", "silent_us long")
 
 
-class RideSilence(StatefulProcessor):
-    """Keeps each ride's newest event and when its last one landed.
+def silent_ride_alerts(events: DataFrame, timeout: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """(ride_id, silent_since, event) for each silence in a stream of ride events, once ``timeout`` has passed.
 
-    A ride's timer fires once ``timeout`` has passed on the clock without another event.  Events
-    of one micro-batch are taken in the order in which they landed, so silences between them
-    are found too.  State never expires, since a late event may be older than the current one.
+    ``event`` is the newest one since the ride's silence before.  The clock is the greatest
+    ``ingested_at`` seen, to the millisecond.
     """
+    # a session ends where its gap is reached, and an event after exactly the timeout still belongs to it
+    gap = f"{timeout // dt.timedelta(microseconds=1) + 1} microseconds"
+    return (events.withWatermark("ingested_at", "0 seconds").groupBy("ride_id", F.session_window("ingested_at", gap))
+            .agg(F.max("ingested_at").alias("silent_since"),
+                 F.max(F.struct(*ORDER, "rider_id", "driver_id", "ride_status")).alias("event"))
+            .select("ride_id", "silent_since", "event"))
 
-    def __init__(self, timeout: dt.timedelta):
-        self.timeout = timeout // dt.timedelta(microseconds=1)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.ride = handle.getValueState("ride", STATE_SCHEMA)
-
-    def _alert(self, key, state: dict) -> Iterator[Row]:
-        if state["ride_status"] in OPEN:
-            yield Row(ride_id=key[0], silent_us=state["silent_us"], rider_id=state["rider_id"],
-                      driver_id=state["driver_id"], ride_status=state["ride_status"])
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        known = self.ride.get()
-        state = None if known is None else dict(zip(STATE_COLUMNS, known))
-        if state and not state["alerted"]:
-            self.handle.deleteTimer(self._due(state))
-        for row in sorted(rows, key=lambda r: r.landed_us):
-            event = {c: row[c] for c in EVENT_COLUMNS}
-            if state is None:
-                state = event | {"silent_us": row.landed_us}
-            else:
-                if not state["alerted"] and row.landed_us - state["silent_us"] > self.timeout:
-                    yield from self._alert(key, state)
-                order = lambda e: tuple(e[c] for c in EVENT_COLUMNS[:4])
-                state |= event if order(event) > order(state) else {}
-                state["silent_us"] = max(state["silent_us"], row.landed_us)
-            state["alerted"] = False
-        self.ride.update(tuple(state.values()))
-        self.handle.registerTimer(self._due(state))
-
-    def _due(self, state: dict) -> int:
-        return (state["silent_us"] + self.timeout) // 1000 + 1
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        state = dict(zip(STATE_COLUMNS, self.ride.get()))
-        if not state["alerted"]:
-            self.ride.update(tuple((state | {"alerted": True}).values()))
-            yield from self._alert(key, state)
 
-    def close(self) -> None:
-        pass
+def write_alerts(silences: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Append alerts for all that has landed to Parquet files, each once, also across restarts.
 
-
-def silent_ride_alerts(events: DataFrame, timeout: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
-    """One row per silence of a booked or running ride in a stream of ride events.
-
-    The clock is the greatest ``ingested_at`` seen, to the millisecond.  Events that land later
-    never revise an alert.
+    A silence is an alert if the newest event of its ride so far, earlier silences included, is
+    of an open ride.  Each micro-batch keeps its silences and alerts in folders under its number,
+    so one that runs again replaces its own.
     """
-    rows = events.select("ride_id", "ingested_at", F.unix_micros("request_time").alias("requested_us"),
-                         F.unix_micros("ingested_at").alias("landed_us"), *EVENT_COLUMNS[2:]).withWatermark("ingested_at", "0 seconds")
-    alerts = rows.groupBy("ride_id").transformWithState(
-        statefulProcessor=RideSilence(timeout), outputStructType=StructType.fromDDL(_FOUND_SCHEMA), outputMode="Append",
-        timeMode="EventTime")
-    return alerts.select("ride_id", F.timestamp_micros("silent_us").alias("silent_since"), "rider_id", "driver_id", "ride_status")
-
-
-def write_alerts(alerts: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Append alerts for all that has landed to Parquet files, each once, also across restarts."""
-    use_rocksdb(alerts.sparkSession)
-    return (alerts.writeStream.outputMode("append").format("parquet").option("path", path)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    spark = silences.sparkSession
+    use_rocksdb(spark)
+    kept, found = f"{checkpoint}/silences", f"{checkpoint}/alerts"
+
+    def write(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{kept}/batch={number}")
+        known = session.read.schema(batch.schema).parquet(kept)
+        new = known.where(F.col("batch") == number)
+        rides = new.select(F.col("ride_id").alias("id"))
+        before = known.where(F.col("batch") < number).join(rides, F.col("ride_id").eqNullSafe(F.col("id")), "left_semi")
+        so_far = Window.partitionBy("ride_id").orderBy("silent_since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        alerts = (new.union(before).withColumn("event", F.max("event").over(so_far))
+                  .where((F.col("batch") == number) & F.col("event.ride_status").isin(*OPEN)))
+        alerts.select("ride_id", "silent_since", "event.rider_id", "event.driver_id", "event.ride_status").write.mode(
+            "overwrite").parquet(f"{found}/{number}")
+
+    (silences.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", f"{checkpoint}/events")
+     .trigger(availableNow=True).start().awaitTermination())
+    return (spark.readStream.schema(ALERT_SCHEMA).parquet(f"{found}/*").writeStream.outputMode("append").format("parquet")
+            .option("path", path).option("checkpointLocation", f"{checkpoint}/written").trigger(availableNow=True).start())
 
 
 def silent_rides(spark: SparkSession, base: str) -> DataFrame:

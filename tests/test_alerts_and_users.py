@@ -37,3 +37,25 @@ def test_users_whatever_the_order_and_repeats(spark, tmp_path):
         part.coalesce(1).write.mode("append").parquet(f"{base}/profile_updates.parquet")
         maintain_users(landed_table(spark, base, "profile_updates", 1), f"{base}/users", f"{base}/progress").awaitTermination()
     assert_same(read_users(spark, f"{base}/users"), duck(data_dir("sf0.001")), USERS_TABLE_SQL)
+
+
+def test_silence_alerts_keep_what_was_known_before_and_run_without_python(spark, tmp_path):
+    base, at = str(tmp_path), lambda minutes: dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minutes)
+    schema = "ride_id string, rider_id string, driver_id string, ride_status string, request_time timestamp, ingested_at timestamp, log_offset long, log_partition int"
+
+    def land(*events):  # made-up events: ride, status, minutes of request and landing
+        rows = [(r, "u", "d", s, at(q), at(t), t, 0) for r, s, q, t in events]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/ride_events.parquet")
+        alerts = silent_ride_alerts(landed_table(spark, base, "ride_events"))
+        assert "Python" not in (plan := alerts._jdf.queryExecution().analyzed().toString()) and "TransformWithState" not in plan
+        write_alerts(alerts, f"{base}/alerts", f"{base}/progress").awaitTermination()
+        return sorted((r.ride_id, r.silent_since, r.ride_status) for r in spark.read.schema(ALERT_SCHEMA).parquet(f"{base}/alerts").collect())
+
+    # b's second event lands after exactly an hour, and c's current one is not the last to land
+    first = land(("a", "Booked", 0, 0), ("b", "Booked", 0, 0), ("b", "In Progress", 1, 60), ("c", "Completed", 9, 1), ("c", "Booked", 2, 2),
+                 ("clock", "Completed", 120, 120))
+    naive = lambda minutes: at(minutes).replace(tzinfo=None)  # as Spark returns it in UTC
+    assert first == [("a", naive(0), "Booked")]
+    # an older event of a finished ride raises no alert, a newer one does
+    second = land(("c", "Booked", 3, 130), ("a", "In Progress", 5, 131), ("clock", "Completed", 400, 400))
+    assert second == [("a", naive(0), "Booked"), ("a", naive(131), "In Progress"), ("b", naive(60), "In Progress")]
