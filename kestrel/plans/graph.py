@@ -11,9 +11,6 @@ from kestrel.functions.text import integer_or_null
 from kestrel.operators.storage import stored
 from kestrel.sources.tables import stream_source
 
-#: Rounds that one job does before it writes its state.
-ROUNDS = 4
-
 
 def edge_rows(lines: DataFrame) -> DataFrame:
     """(src, dst) of each valid ``src,dst,number`` line."""
@@ -47,17 +44,16 @@ def rank_vertices(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     shares = edges.groupBy("src", "dst").agg(F.count("*").alias("n"))
     out = shares.groupBy("src").agg(F.sum("n").alias("out"))
     shares = stored(shares.join(out, "src").select("src", "dst", (F.col("n") * damping / F.col("out")).alias("share")), "graph-edges")
-    weight = stored(vertices.select("vertex_id", F.lit(1.0).alias("weight"), F.lit(0).alias("round")), "graph-weights")
+    # the rounds are many, and a broadcast in each would pass all weights through the driver as often
+    shares = shares.hint("merge")
+    weight = stored(vertices.select("vertex_id", F.lit(1.0).alias("weight")), "graph-weights")
     weights, left = [weight], float("inf")
     while left > error / 4:
-        rounds, last = [], weight.where(F.col("round") == (ROUNDS if len(weights) > 1 else 0))
-        for k in range(1, ROUNDS + 1):
-            last = (last.select(F.col("vertex_id").alias("src"), "weight").join(shares, "src").groupBy(F.col("dst").alias("vertex_id"))
-                    .agg(F.sum(F.col("weight") * F.col("share")).alias("weight")).withColumn("round", F.lit(k)))
-            rounds.append(last)
-        weight = stored(reduce(DataFrame.union, rounds), "graph-weights")
+        sent = weight.withColumnRenamed("vertex_id", "src").join(shares, "src")
+        weight = stored(sent.groupBy(F.col("dst").alias("vertex_id")).agg(F.sum(F.col("weight") * F.col("share")).alias("weight")),
+                        "graph-weights")
         weights.append(weight)
-        left = (weight.where(F.col("round") == ROUNDS).agg(F.sum("weight")).first()[0] or 0.0) * damping / (1 - damping)
+        left = (weight.agg(F.sum("weight")).first()[0] or 0.0) * damping / (1 - damping)
     summed = stored(reduce(DataFrame.union, weights).groupBy("vertex_id").agg(F.sum("weight").alias("weight")), "graph-ranks")
     return summed.select("vertex_id", (F.col("weight") / summed.agg(F.sum("weight")).scalar()).alias("rank"))
 

@@ -6,6 +6,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
+from kestrel.plans import graph
 from kestrel.plans.graph import edge_rows, rank_vertices, separate_vertices, vertex_ids, vertex_rank, vertex_separation
 from kestrel.sources.tables import stream_source
 from tests.conftest import data_dir
@@ -69,3 +70,12 @@ def test_given_graph(spark):
     rows = edge_rows(stream_source(spark, base, "edges"))
     ids = [r.vertex_id for r in vertex_ids(stream_source(spark, base, "vertices"), rows).collect()]
     check(vertex_rank(spark, base), vertex_separation(spark, base), ids, [tuple(r) for r in rows.collect()])
+
+
+def test_rounds_broadcast_no_weights(spark, monkeypatch):
+    plans, keep = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda rows, name: plans.append((name, rows._jdf.queryExecution().executedPlan().toString())) or keep(rows, name))
+    ids, edges = GRAPHS["ring"]
+    rank_vertices(spark.createDataFrame([(v,) for v in ids], "vertex_id long"), spark.createDataFrame(edges, "src long, dst long"), error=0.9)
+    rounds = [plan for name, plan in plans if name == "graph-weights" and "Join" in plan]
+    assert rounds and not any("Broadcast" in plan for plan in rounds)
