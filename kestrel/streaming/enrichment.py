@@ -180,13 +180,19 @@ class EnrichmentJob:
 
 
 def start_enrichment_stream(job: EnrichmentJob, rides_path: str, riders_path: str, drivers_path: str,
-                            checkpoint: str, files_per_trigger: int = 1,
+                            checkpoint: str, files_per_trigger: int | None = 1,
                             available_now: bool = True) -> StreamingQuery:
-    """Run the enrichment over Parquet files landing in three folders."""
+    """Run the enrichment over Parquet files landing in three folders.
+
+    A micro-batch takes up to ``files_per_trigger`` files of each, or all that have landed if that is None.
+    """
     spark = job.spark
 
     def src(schema: str, path: str) -> DataFrame:
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+        reader = spark.readStream.schema(schema)
+        if files_per_trigger is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        return reader.parquet(path)
 
     stream = tagged_inputs(src(RIDE_SCHEMA, rides_path), src(RIDER_SCHEMA, riders_path),
                            src(DRIVER_SCHEMA, drivers_path))
