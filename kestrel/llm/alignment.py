@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from kestrel.llm.store import in_batches, stored
+from kestrel.llm.store import LARGE_ROWS, in_batches, stored
 from kestrel.llm.word_tokens import gather
 from kestrel.llm.words import encode_ranges, slices, text_bytes
 from kestrel.sources.tables import read_table
@@ -378,7 +378,7 @@ def align_texts(docs: DataFrame, byte_level: str, pieces: str, range_bytes: int
     whole = texts.where(~long).select(F.lit(None).cast("long").alias("text_key"), "doc_id",
                                       F.lit(None).cast("long").alias("start"), "text")
     parts = _long_parts(texts.where(long), range_bytes)
-    found = stored(_slices_of(whole.unionByName(parts), byte_level, pieces), "token-slices")
+    found = stored(_slices_of(whole.unionByName(parts), byte_level, pieces), "token-slices", LARGE_ROWS)
 
     # one changed part takes the tokens of its whole text
     changed = stored(found.where(F.col("text_key").isNotNull() & F.col("changed"))

@@ -12,12 +12,15 @@ from kestrel.session import scratch_path
 
 #: Most bytes that Spark hands to Python at once; its own limit of 64 MB is held several times over.
 BATCH_BYTES = 4 << 20
+#: Parquet options for rows of megabytes.  Without them a writer gathers 100 rows before it looks at
+#: their size, and a reader takes as many at once.
+LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write the rows as Parquet below the checkpoint folder and read them again."""
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,11 +5,13 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from kestrel.llm.alignment import Aligner, align_texts, alignment_digest, fragment
+from kestrel.llm.store import LARGE_ROWS, stored
 from kestrel.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -130,3 +132,12 @@ def test_groups_end_where_both_tokenizers_do():
     text = found.text.tobytes().decode()
     assert [int(t) for g in text.split(";")[:-1] for t in g.split("|")[0].split(",")] == a.tolist()
     assert [int(t) for g in text.split(";")[:-1] for t in g.split("|")[1].split(",")] == b.tolist()
+
+
+def test_large_rows_are_written_in_small_groups(spark):
+    rows = spark.createDataFrame([(bytearray(os.urandom(1 << 20)),) for _ in range(48)], "data binary").coalesce(1)  # made-up bytes
+    groups = []
+    for file in stored(rows, "large-rows", LARGE_ROWS).inputFiles():
+        about = pq.ParquetFile(file.removeprefix("file://")).metadata
+        groups += [about.row_group(k).num_rows for k in range(about.num_row_groups)]
+    assert sum(groups) == 48 and max(groups) <= 20
