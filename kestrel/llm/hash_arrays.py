@@ -1,7 +1,8 @@
-"""Sorted arrays of 64-bit keys and their values in files that workers map into memory.
+"""Arrays of 32-bit integers: packed small for a shuffle or a shared file, and by 64-bit key in
+files that workers map into memory.
 
 Keys are dealt to buckets by their top bits, so one task sorts one bucket and a lookup
-knows its bucket.  Values are 32-bit floats.
+knows its bucket.
 """
 
 from __future__ import annotations
@@ -10,25 +11,49 @@ import tempfile
 import uuid
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
 
-def bucket_bits(rows: int, rows_per_bucket: int = 1 << 20) -> int:
-    """Top bits that spread so many keys over buckets of about ``rows_per_bucket``; 1 at least."""
-    return max(1, int(np.ceil(np.log2(max(rows, 1) / rows_per_bucket))))
+def packed(columns: list[np.ndarray]) -> bytes:
+    """Columns of equal length, compressed.  The first may be sorted, which makes it smallest."""
+    table = np.stack([column.astype("<u4") for column in columns])
+    table[0] = np.diff(table[0], prepend=np.uint32(0))
+    planes = table.view(np.uint8).reshape(*table.shape, 4).transpose(0, 2, 1)
+    return np.uint64(planes.size).tobytes() + pa.Codec("zstd", 1).compress(planes.tobytes(), asbytes=True)
 
 
-def write_bucket(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
-    """Write sorted keys and their rows of values; a task that runs again writes another file."""
+def unpacked(data: bytes, width: int) -> np.ndarray:
+    """The ``width`` columns of ``packed`` as rows of an array."""
+    size = int(np.frombuffer(data, np.uint64, 1)[0])
+    planes = np.frombuffer(pa.Codec("zstd").decompress(data[8:], size), np.uint8).reshape(width, 4, size // (4 * width))
+    table = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0]
+    table[0] = np.cumsum(table[0], dtype=np.uint32)
+    return table
+
+
+def write_file(folder: str, *parts: bytes) -> str:
+    """Write a new file in a shared folder; a task that runs again writes another one."""
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}.arrays"
     with store.open_output_stream(f"{path}/{name}", compression=None) as out:
-        out.write(np.ascontiguousarray(keys, "<u8").tobytes())
-        out.write(np.ascontiguousarray(values, "<f4").tobytes())
+        for part in parts:
+            out.write(part)
     return f"{folder.rstrip('/')}/{name}"
 
 
+def read_file(uri: str) -> bytes:
+    store, path = fs.FileSystem.from_uri(uri)
+    with store.open_input_stream(path, compression=None) as source:
+        return source.read()
+
+
+def write_bucket(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
+    """Write sorted keys and their rows of values."""
+    return write_file(folder, np.ascontiguousarray(keys, "<u8").tobytes(), np.ascontiguousarray(values, "<u4").tobytes())
+
+
 class HashArrays:
     """Buckets of one table, mapped on first use.  ``files``: bucket to (path, number of keys)."""
 
@@ -51,12 +76,12 @@ class HashArrays:
                         local.write(part)
                     local.flush()
                     data = np.memmap(local, np.uint8, "r")
-            self.open[number] = data[:8 * n].view("<u8"), data[8 * n:].view("<f4").reshape(n, self.width)
+            self.open[number] = data[:8 * n].view("<u8"), data[8 * n:].view("<u4").reshape(n, self.width)
         return self.open[number]
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The values of each key; zeros where it is missing."""
-        out = np.zeros((len(keys), self.width), np.float32)
+        out = np.zeros((len(keys), self.width), np.uint32)
         order = np.argsort(keys)
         ordered = keys[order]
         edges = np.searchsorted(ordered >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1, dtype=np.uint64))

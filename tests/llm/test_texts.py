@@ -1,6 +1,7 @@
 """Operators on texts against plain Python versions, over small rows made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 import zlib
@@ -301,6 +302,46 @@ def test_language_model_beats_single_words_on_held_out_text(spark):
     assert sum(r.score for r in found) > 0.6 * sum(r.base_score for r in found)
 
 
+def kneser_ney(texts, order):
+    """log10 probability of a text by the model of ``texts``, worked out with plain dictionaries."""
+    def grams(text):
+        w = ["<s>"] * (order - 1) + text.split() + ["</s>"]
+        return [tuple(w[k:k + order]) for k in range(len(w) - order + 1)]
+
+    levels = [Counter(g for t in texts for g in grams(t))]
+    while len(levels[0]) and len(next(iter(levels[0]))) > 1:
+        levels.insert(0, Counter(g[1:] for g in levels[0]))
+    off = [[0, *language_model.discounts([list(c.values()).count(k) for k in range(1, 5)])] for c in levels]
+    followers = [{} for _ in levels]
+    for c, by in zip(levels, followers):
+        for g, n in c.items():
+            by.setdefault(g[:-1], []).append(n)
+
+    def p(gram):
+        k = len(gram) - 1
+        shorter = p(gram[1:]) if k else 1 / (len(levels[0]) + 1)
+        if gram[:-1] not in followers[k]:
+            return shorter
+        own, total = levels[k][gram], sum(followers[k][gram[:-1]])
+        left = sum(off[k][min(n, 3)] for n in followers[k][gram[:-1]])
+        return (max(own - off[k][min(own, 3)], 0) + left * shorter) / total
+
+    return lambda text: sum(math.log10(p(g)) for g in grams(text))
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_in_many_buckets_equals_plain_counts(spark, order):
+    """Frequent words have several buckets of n-grams here, and others share some."""
+    rng, known = random.Random(5), words(60, 6)
+    texts = [" ".join(rng.choices(known, [1 / (k + 1) for k in range(60)], k=30)) for _ in range(120)]
+    model = language_model.train(table(spark, list(enumerate(texts[:100]))), order, bucket_tokens=200)
+    assert len(model.grams) > 10 and (order < 3 or max(model.parts) > 3)
+    asked = [*texts[90:], "", "never seen " + texts[0]]
+    expected = kneser_ney(texts[:100], order)
+    found = {r.doc_id: r.score for r in language_model.score(table(spark, list(enumerate(asked))), model).collect()}
+    assert found == {k: pytest.approx(expected(t), rel=1e-6) for k, t in enumerate(asked)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Insults here are made-up words."""
     rng, common = random.Random(4), words(300, 40)
