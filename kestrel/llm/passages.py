@@ -12,7 +12,10 @@ do not agree.
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -158,34 +161,36 @@ def chain(a: np.ndarray, b: np.ndarray, lengths: np.ndarray) -> list[list[int]]:
     ends before a segment has the largest score plus GAP_COST * (end in a + end in b), so a
     Fenwick tree of prefix maxima over the ends in b finds it.
     """
-    ends_a, ends_b = a + lengths, b + lengths
-    ranks = np.unique(ends_b)
-    tree = [(-np.inf, -1)] * (len(ranks) + 1)
-    score, before = np.zeros(len(a)), np.full(len(a), -1)
-    waiting = iter(np.argsort(ends_a, kind="stable"))
+    order = np.argsort(a + lengths, kind="stable").tolist()
+    a, b, lengths = a.tolist(), b.tolist(), lengths.tolist()
+    ends_a, ends_b = [x + n for x, n in zip(a, lengths)], [x + n for x, n in zip(b, lengths)]
+    ranks = sorted(set(ends_b))
+    tree = [(-math.inf, -1)] * (len(ranks) + 1)
+    score, before = [0.0] * len(a), [-1] * len(a)
+    waiting = iter(order)
     nearest = next(waiting, None)
     for k in range(len(a)):
         while nearest is not None and ends_a[nearest] <= a[k]:
-            entry = (score[nearest] + GAP_COST * (ends_a[nearest] + ends_b[nearest]), int(nearest))
-            i = int(np.searchsorted(ranks, ends_b[nearest])) + 1
+            entry = (score[nearest] + GAP_COST * (ends_a[nearest] + ends_b[nearest]), nearest)
+            i = bisect_left(ranks, ends_b[nearest]) + 1
             while i < len(tree):
                 tree[i] = max(tree[i], entry)
                 i += i & -i
             nearest = next(waiting, None)
-        best, i = (-np.inf, -1), int(np.searchsorted(ranks, b[k], side="right"))
+        best, i = (-math.inf, -1), bisect_right(ranks, b[k])
         while i:
             best = max(best, tree[i])
             i -= i & -i
         gained = best[0] - GAP_COST * (a[k] + b[k])
         score[k] = lengths[k] + max(gained, 0)
         before[k] = best[1] if gained > 0 else -1
-    used, chains = np.zeros(len(a), bool), []
-    for k in np.argsort(-score, kind="stable"):
-        path, k = [], int(k)
+    used, chains = [False] * len(a), []
+    for k in sorted(range(len(a)), key=lambda k: -score[k]):
+        path = []
         while k >= 0 and not used[k]:
             used[k] = True
             path.append(k)
-            k = int(before[k])
+            k = before[k]
         if path:
             chains.append(path[::-1])
     return chains
@@ -293,27 +298,51 @@ def align(x: np.ndarray, y: np.ndarray, starts: np.ndarray, source_starts: np.nd
     Between two segments the words are matched along the first one's diagonal up to some word
     and along the second one's from there on, wherever that matches most.
     """
+    starts, source_starts, lengths = (np.asarray(c).tolist() for c in (starts, source_starts, lengths))
+    lines: list[list[int]] = []  # from, source from, words and source words
+
+    def go_on(n: int, m: int) -> None:
+        """Add a line after the last one; on the same diagonal, both are one."""
+        a, b, size, source_size = lines[-1]
+        if size == source_size and n == m:
+            lines[-1][2:] = size + n, size + n
+        else:
+            lines.append([a + size, b + source_size, n, m])
+
     n = min(starts[0], source_starts[0])
-    lines = [(starts[0] - n, source_starts[0] - n, n, n)]  # from, source from, words and source words
+    lines.append([starts[0] - n, source_starts[0] - n, n, n])
     for k, (a, b, size) in enumerate(zip(starts, source_starts, lengths)):
-        lines.append((a, b, size, size))
+        go_on(size, size)
         p, q = a + size, b + size
-        if k + 1 < len(starts):
-            to, source_to = starts[k + 1], source_starts[k + 1]
-            n = int(min(to - p, source_to - q))
-            ahead = np.r_[0, np.cumsum(x[p:p + n] == y[q:q + n])]
-            back = np.r_[0, np.cumsum((x[to - n:to] == y[source_to - n:source_to])[::-1])]
-            turn = int((ahead + back[::-1]).argmax())
-            rest = n - turn
-            lines += [(p, q, turn, turn), (p + turn, q + turn, to - rest - p - turn, source_to - rest - q - turn),
-                      (to - rest, source_to - rest, rest, rest)]
-        else:
+        if k + 1 == len(starts):
             n = min(len(x) - p, len(y) - q)
-            lines.append((p, q, n, n))
+            go_on(n, n)
+            continue
+        to, source_to = starts[k + 1], source_starts[k + 1]
+        n = min(to - p, source_to - q)
+        if to - p == source_to - q:
+            go_on(n, n)
+            continue
+        ahead = np.r_[0, np.cumsum(x[p:p + n] == y[q:q + n])]
+        back = np.r_[0, np.cumsum((x[to - n:to] == y[source_to - n:source_to])[::-1])]
+        turn = int((ahead + back[::-1]).argmax())
+        go_on(turn, turn)
+        go_on(to - p - n, source_to - q - n)
+        go_on(n - turn, n - turn)
     same = np.concatenate([x[a:a + n] == y[b:b + m] if n == m else np.zeros(max(n, m), bool) for a, b, n, m in lines])
-    at, source_at = (np.concatenate([line[k] + np.minimum(np.arange(max(line[2:])), line[k + 2]) for line in lines]) for k in (0, 1))
-    return [(int(at[a]), int(at[b - 1]) + 1, int(source_at[a]), int(source_at[b - 1]) + 1, int(same[a:b].sum()))
-            for a, b in alike_parts(same, least) if at[b - 1] + 1 - at[a] >= least]
+    heads = [0, *accumulate(max(n, m) for _, _, n, m in lines)]
+
+    def places(at: int) -> tuple[int, int]:
+        k = bisect_right(heads, at) - 1
+        a, b, n, m = lines[k]
+        return a + min(at - heads[k], n), b + min(at - heads[k], m)
+
+    found = []
+    for first, end in alike_parts(same, least):
+        (a, b), (last, source_last) = places(first), places(end - 1)
+        if last + 1 - a >= least:
+            found.append((a, last + 1, b, source_last + 1, int(same[first:end].sum())))
+    return found
 
 
 def _whole(words: Words, first: int, end: int, low: int, high: int) -> slice:
