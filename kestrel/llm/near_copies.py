@@ -10,6 +10,9 @@ Only groups are asked for, so links inside a group that is already connected are
 looked for.  Every posting list first links its members to one pivot, the document with the
 fewest rarer shingles, which is nearest to what a group has in common.  Then pairs that a
 list joins across two groups are compared, all of them.
+
+Comparing needs the whole sets, and so the texts.  An outline of each set, about one bit a
+shingle, first rules out the pairs that differ too much, and only texts of the others are moved.
 """
 
 from __future__ import annotations
@@ -62,13 +65,26 @@ def _prefix(own: np.ndarray, counts: np.ndarray, usual: float, percent: int) ->
     return own[order[:least + matches]], matches, int((met[order[:least + 1]] <= usual).sum())
 
 
+def outline(own: np.ndarray) -> bytes:
+    """Whether an even or odd number of a set's shingles falls on each bit of a bitmap about as long as the set."""
+    size = 1 << max(6, (len(own) - 1).bit_length())
+    return np.packbits(np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size) % 2 == 1).tobytes()
+
+
+def apart(x: bytes, y: bytes) -> int:
+    """At least so many shingles are in only one of the two sets that have these outlines."""
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(np.frombuffer(bits, np.uint8).reshape(-1, size)) for bits in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def row_key() -> Column:
     """Rows with equal doc_id and text have equal keys."""
     return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
 
 def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, text_key, set_key, n, prefix, matches) of every row."""
+    """(doc_id, text_key, row_key, set_key, n, outline, prefix, matches, rare) of every row."""
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
                         row_key().alias("row_key"), "text")
     counts = count_sketch(texts.select("text"), lambda batches: (
@@ -81,23 +97,58 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             found = [_prefix(own, shared.value, usual, percent) for own in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), batch.column("row_key"), pa.array([set_key(s) for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([len(s) for s in sets], pa.int64()), pa.array([outline(s) for s in sets], pa.binary()),
                  pa.array([p.view(np.int64) for p, _, _ in found], pa.list_(pa.int64())),
                  pa.array([m for _, m, _ in found], pa.int32()), pa.array([r for _, _, r in found], pa.int32())],
-                ["doc_id", "text_key", "row_key", "set_key", "n", "prefix", "matches", "rare"])
+                ["doc_id", "text_key", "row_key", "set_key", "n", "outline", "prefix", "matches", "rare"])
+
+    return stored(texts.transform(in_batches, run, "doc_id long, text_key long, row_key long, set_key long, n long, outline binary, "
+                                                   "prefix array<long>, matches int, rare int"), "shingle-sets")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+
+
+def _alike(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose outlines in ``known`` (set_key, n, outline) do not rule out a link."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most, x, y = (batch.column(c).to_pylist() for c in ("most", "x", "y"))
+            yield batch.select(["a", "b"]).filter(pa.array([apart(*xy) <= m for m, *xy in zip(most, x, y)], pa.bool_()))
+
+    left = known.select(F.col("set_key").alias("a"), F.col("n").alias("n"), F.col("outline").alias("x"))
+    right = known.select(F.col("set_key").alias("b"), F.col("n").alias("m"), F.col("outline").alias("y"))
+    most = F.floor((100 - percent) * (F.col("n") + F.col("m")) / (100 + percent))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", most.alias("most"), "x", "y").transform(
+        in_batches, run, "a long, b long")
+
+
+def _texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """(text_key, text) of each distinct text whose key is in ``keys`` (text_key).
+
+    Every task knows which cells the keys fall into and drops texts of other cells where it reads
+    them, so that few texts are moved to meet their keys.
+    """
+    as_hashes = lambda batch: batch.column("text_key").to_numpy().view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(count_sketch(keys, lambda batches: map(as_hashes, batches)) > 0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value[cells(as_hashes(batch))]))
 
-    return stored(texts.transform(in_batches, run, "doc_id long, text_key long, row_key long, set_key long, n long, prefix array<long>, matches int, rare int"),
-                  "shingle-sets")
+    near = docs.select(F.xxhash64("text").alias("text_key"), "text").transform(in_batches, run, "text_key long, text string")
+    return near.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"])
 
 
 def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose whole sets are similar enough."""
     pairs = stored(pairs.distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    keys = stored(sets.select("set_key", "text_key").join(wanted, "set_key", "left_semi")
-                  .groupBy("set_key").agg(F.min("text_key").alias("text_key")), "wanted")
-    texts = (docs.select(F.xxhash64("text").alias("text_key"), "text")
-             .join(keys.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"]))
+    known = stored(sets.select("set_key", "text_key", "n", "outline").join(_ends(pairs), "set_key", "left_semi")
+                   .groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.first("n").alias("n"),
+                                           F.first("outline").alias("outline")), "outlines")
+    pairs = stored(_alike(pairs, known, percent), "alike")
+    keys = stored(known.join(_ends(pairs), "set_key", "left_semi").select("text_key"), "wanted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in text_sets(batches, size):
@@ -105,7 +156,7 @@ def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, perce
                 [pa.array([set_key(s) for s in found], pa.int64()),
                  pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], ["set_key", "own"])
 
-    whole = stored(texts.transform(in_batches, run, "set_key long, own array<long>"), "whole-sets")
+    whole = stored(_texts(docs, keys).transform(in_batches, run, "set_key long, own array<long>"), "whole-sets")
     left = whole.select(F.col("set_key").alias("a"), F.col("own").alias("x"))
     right = whole.select(F.col("set_key").alias("b"), F.col("own").alias("y"))
     common = F.size(F.array_intersect("x", "y"))

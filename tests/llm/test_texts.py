@@ -76,6 +76,35 @@ def test_large_group_of_near_copies_is_connected(spark):
     assert {r.component_id for r in found} == {0} and len(found) == 120
 
 
+def test_only_texts_that_may_link_are_compared_whole(spark, monkeypatch):
+    """Texts that share a passage meet in many posting lists, but their outlines differ too much."""
+    whole, stored = [], near_copies.stored
+
+    def counted(rows, name):
+        found = stored(rows, name)
+        if name == "whole-sets":
+            whole.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_copies, "stored", counted)
+    passage = words(30, 6)
+    texts = [words(90, 100 + k) + passage for k in range(40)]
+    texts.append(texts[7][:50] + ["edited"] + texts[7][51:])
+    found = near_copies.similar_groups(table(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(40)} | {40: 7}
+    assert sum(whole) == 2
+
+
+@pytest.mark.parametrize("n,m,shared", [(1, 1, 0), (64, 65, 60), (300, 300, 285), (900, 120, 100), (5000, 4700, 4650), (40, 40, 40)])
+def test_outlines_never_overstate_a_difference(n, m, shared):
+    import numpy as np
+    hashes = np.random.default_rng(n).integers(0, 1 << 64, n + m - shared, np.uint64)
+    x, y = hashes[:n], hashes[n - shared:]
+    least = near_copies.apart(near_copies.outline(x), near_copies.outline(y))
+    assert least == near_copies.apart(near_copies.outline(y), near_copies.outline(x))
+    assert 0 <= least <= n + m - 2 * shared
+
+
 def test_packing_is_an_exact_round_trip(docs):
     rows = packing.pack(docs, packing.default_tokenizer(), capacity=64, open_sequences=4).collect()
     plain = Tokenizer.from_file(packing.default_tokenizer())
